@@ -9,6 +9,8 @@ _EDGE_WS = r"^[ \t\r\n]+|[ \t\r\n]+$"
 # A JSON number or numeric text: optional sign, digits with an optional
 # fraction, optional exponent.
 _NUMBER = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
+# A whole number: up to 18 digits, optionally followed by a point and zeros.
+_WHOLE = r"^[+-]?[0-9]{1,18}(\.0*)?$"
 
 
 def trim_ws(col: Column) -> Column:
@@ -27,10 +29,9 @@ def is_number_text(text: Column) -> Column:
 
 
 def is_whole_text(text: Column) -> Column:
-    """True when a leaf's text is a whole number that fits in a BIGINT."""
-    value = F.trim(text).try_cast("decimal(38,9)")
-    return is_number_text(text) & value.isNotNull() & (value == F.floor(value)) & \
-        (F.abs(value) <= F.lit(9223372036854775807))
+    """True when a leaf's text is a whole number of at most 18 digits
+    (``12`` or ``12.0``), so it fits in a BIGINT."""
+    return F.trim(text).rlike(_WHOLE)
 
 
 def number_value(text: Column) -> Column:
@@ -40,4 +41,4 @@ def number_value(text: Column) -> Column:
 
 def whole_value(text: Column) -> Column:
     """The BIGINT a whole-number leaf holds; NULL when absent or not whole."""
-    return F.when(is_whole_text(text), F.trim(text).try_cast("decimal(38,9)").cast("bigint"))
+    return F.when(is_whole_text(text), F.regexp_extract(F.trim(text), r"^[+-]?[0-9]+", 0).cast("bigint"))

@@ -15,7 +15,9 @@ from clickweave.functions import (
     number_value, parse_event_time, trim_ws, weekday_name, whole_value,
 )
 from clickweave.functions.text import is_number_text, is_whole_text
+from clickweave.functions.plan import select_once
 from clickweave.operators.messages import with_wire
+from clickweave.schemas import WIRE_SCHEMA
 from clickweave.schemas import (
     ECOMMERCE_FIELDS, EVENT_FIELDS, PURCHASE_FIELDS, PURCHASE_ITEM_FIELDS, VIEW_ITEM_FIELDS,
 )
@@ -85,23 +87,33 @@ def with_conformed(df: DataFrame, text_col: str = "data", prefix: str = "") -> D
     """Adds ``reject_reason`` and the typed event columns (NULL when refused).
 
     ``prefix`` names the typed columns (``prefix + 'event'`` ...) so the
-    input's own columns can stay beside them.
+    input's own columns can stay beside them. Shared pieces (the trimmed
+    body, the parsed event, the raw nested objects, the parsed time) are
+    computed once, in separate projections, and referenced by name.
     """
-    wired = with_wire(df, text_col)
-    body = trim_ws(F.col(text_col))
+    inputs = [F.col(c) for c in df.columns]
+    step1 = df.select(*inputs, trim_ws(F.col(text_col)).alias("_body"))
+    body = F.col("_body")
+    keys = F.json_object_keys(body)
+    step2 = select_once(step1, df.columns, {
+        "_keys": keys,
+        "wire": F.when(keys.isNotNull(), F.from_json(body, WIRE_SCHEMA)),
+        "_raw_ec": F.from_json(body, _RAW_TOP)["ecommerce"],
+    })
     w = F.col("wire")
-    ec = w["ecommerce"]
-
-    raw_ec = F.from_json(body, _RAW_TOP)["ecommerce"]
-    raw_parts = F.from_json(raw_ec, _RAW_ECOMMERCE)
-    raw_purchase = raw_parts["purchase"]
+    step3 = select_once(step2, df.columns + ["_keys", "wire", "_raw_ec"], {
+        "_raw_parts": F.from_json(F.col("_raw_ec"), _RAW_ECOMMERCE),
+        "_ts": parse_event_time(w["event_datetime"]),
+    })
+    raw_purchase = F.col("_raw_parts")["purchase"]
     raw_purchase_items = F.from_json(raw_purchase, _RAW_PURCHASE)["items"]
-
+    ec = w["ecommerce"]
     unknown = (
-        _extra_keys(F.json_object_keys(body), EVENT_FIELDS)
-        | _extra_keys(F.json_object_keys(raw_ec), ECOMMERCE_FIELDS)
+        _extra_keys(F.col("_keys"), EVENT_FIELDS)
+        | _extra_keys(F.json_object_keys(F.col("_raw_ec")), ECOMMERCE_FIELDS)
         | _extra_keys(F.json_object_keys(raw_purchase), PURCHASE_FIELDS)
-        | _any(raw_parts["items"], lambda t: _extra_keys(F.json_object_keys(t), VIEW_ITEM_FIELDS))
+        | _any(F.col("_raw_parts")["items"],
+               lambda t: _extra_keys(F.json_object_keys(t), VIEW_ITEM_FIELDS))
         | _any(raw_purchase_items,
                lambda t: _extra_keys(F.json_object_keys(t), PURCHASE_ITEM_FIELDS))
     )
@@ -113,25 +125,23 @@ def with_conformed(df: DataFrame, text_col: str = "data", prefix: str = "") -> D
         | _bad_number(ec["purchase"]["tax"]) | _bad_number(ec["purchase"]["shipping"])
         | _bad_number(ec["purchase"]["value"])
     )
-    ts = parse_event_time(w["event_datetime"])
-    reason = (F.when(~F.col("is_object"), F.lit("bad_json"))
+    reason = (F.when(F.col("_keys").isNull(), F.lit("bad_json"))
                .when(w["event"].isNull() | w["user_id"].isNull(), F.lit("missing_required"))
-               .when(ts.isNull(), F.lit("bad_datetime"))
+               .when(F.col("_ts").isNull(), F.lit("bad_datetime"))
                .when(bad_type, F.lit("bad_type"))
                .when(unknown, F.lit("unknown_field")))
-
-    out = wired.withColumn("reject_reason", reason).withColumn("_ts", ts)
+    step4 = step3.select(*inputs, "wire", "_ts", reason.alias("reject_reason"))
     ok = F.col("reject_reason").isNull()
+    ts = F.col("_ts")
     typed = {
-        "event_datetime": F.col("_ts"),
+        "event_datetime": ts,
         "event": w["event"], "user_id": w["user_id"], "client_id": w["client_id"],
         "page": w["page"], "page_previous": w["page_previous"],
-        "weekday": weekday_name(F.col("_ts")),
+        "weekday": weekday_name(ts),
         "ecommerce": _typed_ecommerce(ec),
     }
-    for name in TYPED_COLUMNS:
-        out = out.withColumn(prefix + name, F.when(ok, typed[name]))
-    return out.drop("wire", "is_object", "_ts")
+    return step4.select(*inputs, "reject_reason",
+                        *[F.when(ok, typed[name]).alias(prefix + name) for name in TYPED_COLUMNS])
 
 
 def conform_events(messages: DataFrame, text_col: str = "data") -> DataFrame:

@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, functions as F
 from clickweave.functions import (
     is_json_object, number_value, parse_event_time_ntz, trim_ws,
 )
+from clickweave.functions.plan import select_once
 from clickweave.schemas import ITEM_VIEW_ITEM_FIELDS, WIRE_SCHEMA
 
 WIRE_COLUMNS = ["event_datetime", "event", "user_id", "client_id", "page", "page_previous",
@@ -17,11 +18,12 @@ WIRE_COLUMNS = ["event_datetime", "event", "user_id", "client_id", "page", "page
 def with_wire(df: DataFrame, text_col: str = "data") -> DataFrame:
     """Adds ``is_object`` (the trimmed body is a JSON object) and ``wire``, the
     body parsed with every leaf as text (NULL unless it is an object)."""
-    body = trim_ws(F.col(text_col))
-    return (df.withColumn("_body", body)
-              .withColumn("is_object", is_json_object(F.col("_body")))
-              .withColumn("wire", F.when(F.col("is_object"), F.from_json(F.col("_body"), WIRE_SCHEMA)))
-              .drop("_body"))
+    with_body = df.select("*", trim_ws(F.col(text_col)).alias("_body"))
+    is_object = is_json_object(F.col("_body"))
+    return select_once(with_body, df.columns, {
+        "is_object": is_object,
+        "wire": F.when(is_object, F.from_json(F.col("_body"), WIRE_SCHEMA)),
+    })
 
 
 def wire_columns(keep: list[str] | None = None) -> list[Column]:

@@ -51,17 +51,15 @@ def is_number(v):
     return v is None or _num_text(v) is not None
 
 
+WHOLE_RE = re.compile(r"^[+-]?\d{1,18}(\.0*)?$", re.ASCII)
+
+
 def is_whole(v):
+    """A whole number of at most 18 digits, written with or without '.0'."""
     if v is None:
         return True
     t = _num_text(v)
-    if t is None:
-        return False
-    try:
-        f = float(t)
-    except ValueError:
-        return False
-    return f == int(f) and abs(f) < 2 ** 63
+    return t is not None and WHOLE_RE.match(t) is not None
 
 
 def load_object(data):
