@@ -273,3 +273,13 @@ def anomaly_detection_chain(spark: SparkSession, root: str) -> DataFrame:
         F.count(F.when(is_test, F.lit(1))).alias("n_test"),
         F.avg(F.when(is_test, (F.col("anomaly") == F.col("predicted")).cast("double"))).alias("accuracy"),
     )
+
+
+# Reference SQL (DuckDB dialect) for the repeatable split: the md5 of
+# '42|<purchase_id>', its first 13 hex digits as a fraction of 16^13.
+TRAIN_TEST_SPLIT_SQL = """
+SELECT purchase_id,
+       CASE WHEN CAST(('0x' || substr(md5('42|' || CAST(purchase_id AS VARCHAR)), 1, 13)) AS BIGINT)
+                 / 4503599627370496.0 < 0.25 THEN 'test' ELSE 'train' END AS split
+FROM anomaly_labels
+"""

@@ -81,3 +81,74 @@ def weekday_backfill(spark: SparkSession, root: str) -> DataFrame:
     path = fresh_dir(spark, "events_weekday") + "/table"
     rp.weekday_backfill(c.stored(spark, root)).write.mode("errorifexists").parquet(path)
     return c.events_with_json(spark.read.parquet(path))
+
+
+# Reference SQL (DuckDB dialect, tables as views under their names), used by
+# the tests as an independent statement of what the reports return.
+_CENTS = "ROUND(CAST(CAST({v} AS VARCHAR) AS DECIMAL(38,10)), 2)"
+_UTC_DATE = "CAST(timezone('UTC', event_datetime) AS DATE)"
+
+PURCHASE_FEATURES_SQL = """
+SELECT ecommerce.purchase.tax AS tax, ecommerce.purchase.shipping AS shipping,
+       ecommerce.purchase.value AS value
+FROM stored_events WHERE event = 'purchase'
+"""
+
+PURCHASES_PER_MINUTE_SQL = f"""
+SELECT date_trunc('minute', event_datetime) AS window_start, COUNT(*) AS n_purchases,
+       CAST(SUM({_CENTS.format(v='ecommerce.purchase.value')}) AS DOUBLE) AS summed_value
+FROM stored_events
+WHERE event = 'purchase' AND ecommerce.purchase.value IS NOT NULL
+GROUP BY 1
+"""
+
+INGEST_RATE_PER_MINUTE_SQL = """
+SELECT date_trunc('minute', publish_time) AS minute_start, COUNT(*) AS n_rows,
+       COUNT(DISTINCT message_id) AS n_messages
+FROM event_messages GROUP BY 1
+"""
+
+PURCHASE_VALUE_HISTOGRAM_SQL = """
+SELECT CAST(FLOOR(ecommerce.purchase.value / 1000.0) AS BIGINT) AS bucket,
+       CAST(FLOOR(ecommerce.purchase.value / 1000.0) AS BIGINT) * 1000.0 AS bucket_start,
+       COUNT(*) AS n
+FROM stored_events
+WHERE event = 'purchase' AND ecommerce.purchase.value IS NOT NULL
+GROUP BY 1, 2
+"""
+
+EVENTS_PER_TYPE_DAILY_SQL = f"""
+SELECT {_UTC_DATE} AS event_date, event, COUNT(*) AS n_events, COUNT(DISTINCT user_id) AS n_users
+FROM stored_events GROUP BY 1, 2
+"""
+
+WEEKDAY_SPEND_PROFILE_SQL = f"""
+SELECT dayname(timezone('UTC', event_datetime)) AS weekday, COUNT(*) AS n_purchases,
+       CAST(SUM({_CENTS.format(v='ecommerce.purchase.value')}) AS DOUBLE) AS summed_value
+FROM stored_events
+WHERE event = 'purchase' AND ecommerce.purchase.value IS NOT NULL
+GROUP BY 1
+"""
+
+FUNNEL_COUNTS_PER_USER_SQL = """
+SELECT user_id,
+       COUNT(*) FILTER (WHERE event = 'view_item') AS n_views,
+       COUNT(*) FILTER (WHERE event = 'add_to_cart') AS n_carts,
+       COUNT(*) FILTER (WHERE event = 'purchase') AS n_purchases
+FROM stored_events GROUP BY user_id
+"""
+
+CART_ADDS_PER_ITEM_SQL = """
+SELECT it.item_id AS item_id, COUNT(*) AS n_adds, CAST(COALESCE(SUM(it.quantity), 0) AS BIGINT) AS units
+FROM (SELECT UNNEST(ecommerce.items) AS it FROM stored_events WHERE event = 'add_to_cart')
+GROUP BY 1
+"""
+
+USER_DAILY_ACTIVITY_SQL = f"""
+SELECT user_id, {_UTC_DATE} AS event_date, COUNT(*) AS n_events,
+       COUNT(*) FILTER (WHERE event = 'purchase') AS n_purchases,
+       CAST(COALESCE(SUM(CASE WHEN event = 'purchase'
+                              THEN {_CENTS.format(v='ecommerce.purchase.value')} END), 0) AS DOUBLE)
+         AS summed_value
+FROM stored_events GROUP BY 1, 2
+"""

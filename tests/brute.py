@@ -143,3 +143,44 @@ def decode_body(body):
 def weekday(text):
     t = parse_time(text)
     return t.strftime("%A") if t else None
+
+
+def leaf_text(v):
+    """Text of a JSON leaf as the wire form keeps it."""
+    if v is None:
+        return None
+    if isinstance(v, bool):
+        return "true" if v else "false"
+    if isinstance(v, float):
+        return repr(v)
+    if isinstance(v, (int, str)):
+        return str(v)
+    return json.dumps(v, separators=(",", ":"), ensure_ascii=False)
+
+
+def first_deliveries(rows):
+    """rows of (seq, message_id, ...) -> rows of the smallest seq per message id."""
+    best = {}
+    for r in rows:
+        if r[1] not in best or r[0] < best[r[1]][0]:
+            best[r[1]] = r
+    return sorted(best.values())
+
+
+def cents(v):
+    from decimal import ROUND_HALF_UP, Decimal
+    return int(Decimal(repr(float(v))).quantize(Decimal("0.01"), rounding=ROUND_HALF_UP) * 100)
+
+
+def purchase_of(data):
+    """(user_id, value) of a valid purchase body, else None."""
+    obj = load_object(data)
+    if obj is None or obj.get("event") != "purchase" or not isinstance(obj.get("user_id"), str):
+        return None
+    ec = obj.get("ecommerce")
+    p = ec.get("purchase") if isinstance(ec, dict) else None
+    v = p.get("value") if isinstance(p, dict) else None
+    t = _num_text(v) if v is not None else None
+    if t is None:
+        return None
+    return obj["user_id"], float(t)
