@@ -4,8 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import Column, functions as F
 
-# Leading and trailing spaces, tabs, carriage returns and line feeds.
-_EDGE_WS = r"^[ \t\r\n]+|[ \t\r\n]+$"
+# Characters stripped from both ends of a body: space, tab, CR, LF.
+_EDGE_CHARS = " \t\r\n"
 # A JSON number or numeric text: optional sign, digits with an optional
 # fraction, optional exponent.
 _NUMBER = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
@@ -15,7 +15,7 @@ _WHOLE = r"^[+-]?[0-9]{1,18}(\.0*)?$"
 
 def trim_ws(col: Column) -> Column:
     """Strip spaces, tabs, CR and LF at both ends (``trim`` keeps newlines)."""
-    return F.regexp_replace(col, _EDGE_WS, "")
+    return F.btrim(col, F.lit(_EDGE_CHARS))
 
 
 def is_json_object(text: Column) -> Column:

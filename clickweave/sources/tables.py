@@ -14,8 +14,19 @@ def table_path(root: str, name: str) -> str:
 
 
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
-    """A table stored as ``<root>/<name>.parquet``."""
-    return spark.read.parquet(table_path(root, name))
+    """A table stored as ``<root>/<name>.parquet``, spread over the cluster."""
+    return spread(spark.read.parquet(table_path(root, name)))
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """Spreads an input that arrives in fewer splits than there are cores
+    (a small file with one row group) round-robin over all cores, so parsing
+    runs in parallel. A large table already has many splits and is left
+    alone, so no shuffle is added at scale."""
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
 
 
 def with_event_date(events: DataFrame) -> DataFrame:
