@@ -13,6 +13,7 @@ from clickweave.operators.kmeans import FEATURES, ClusterModel, clustering_cost,
 from clickweave.operators.spend import purchase_features as stored_purchase_features
 from clickweave.plans import common as c
 from clickweave.session import fresh_dir
+from clickweave.sources.sinks import read_current, write_new_version
 from clickweave.sources.tables import scan_events_by_day
 from clickweave.streaming import jobs
 from clickweave.streaming.common import await_all
@@ -65,15 +66,12 @@ def labelled_purchases(spark: SparkSession, root: str) -> DataFrame:
                     "tax", "shipping", "value"))
 
 
-def write_labelled(df: DataFrame, path: str) -> None:
-    """Stores the training table, replacing an older table at the same path."""
-    df.write.mode("overwrite").parquet(path)
-
-
-def label_anomalies(spark: SparkSession, root: str) -> DataFrame:
-    path = fresh_dir(spark, "labelled_purchases") + "/table"
-    write_labelled(labelled_purchases(spark, root), path)
-    return spark.read.parquet(path)
+def label_anomalies(spark: SparkSession, root: str, table_dir: str | None = None) -> DataFrame:
+    """Stores the labelled training table as a new version that replaces the
+    older one for readers, and returns the stored rows."""
+    table_dir = table_dir or fresh_dir(spark, "labelled_purchases")
+    write_new_version(labelled_purchases(spark, root), table_dir)
+    return read_current(spark, table_dir)
 
 
 def kmeans_training_job(spark: SparkSession, root: str, version: str = "v20260316") -> DataFrame:
@@ -259,8 +257,8 @@ def anomaly_detection_chain(spark: SparkSession, root: str) -> DataFrame:
     75/25 split keyed by each row's values, and hold-out accuracy is reported.
     The labelled table and the tree are written for later scoring."""
     base = fresh_dir(spark, "anomaly_chain")
-    write_labelled(labelled_purchases(spark, root), f"{base}/labelled")
-    labelled = complete_rows(spark.read.parquet(f"{base}/labelled"))
+    write_new_version(labelled_purchases(spark, root), f"{base}/labelled")
+    labelled = complete_rows(read_current(spark, f"{base}/labelled"))
     keys = [F.col(x) for x in ("anomaly", *FEATURES)]
     split = labelled.withColumn("split", tr.split_side(SEED, 0.25, *keys))
     is_test = F.col("split") == "test"

@@ -6,9 +6,7 @@ from pyspark.sql import DataFrame, SparkSession, functions as F, types as T
 
 
 def table_exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    hpath, fs = _fs(spark, path)
     return fs.exists(hpath)
 
 
@@ -23,3 +21,40 @@ def append_rows(df: DataFrame, path: str, schema: T.StructType) -> None:
     declared order; rows already in the table are never touched."""
     cols = [F.col(f.name).cast(f.dataType).alias(f.name) for f in schema]
     df.select(*cols).write.mode("append").parquet(path)
+
+
+def _fs(spark: SparkSession, path: str):
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    return hpath, hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+
+
+def table_versions(spark: SparkSession, table_dir: str) -> list[int]:
+    """Version numbers written under ``table_dir`` (``version=<n>`` folders)."""
+    hpath, fs = _fs(spark, table_dir)
+    if not fs.exists(hpath):
+        return []
+    out = []
+    for st in fs.listStatus(hpath):
+        name = st.getPath().getName()
+        if st.isDirectory() and name.startswith("version=") and name[8:].isdigit():
+            out.append(int(name[8:]))
+    return sorted(out)
+
+
+def write_new_version(df: DataFrame, table_dir: str) -> str:
+    """Writes a table as a new version that replaces the previous one for
+    readers, without deleting anything; returns the version's path."""
+    spark = df.sparkSession
+    versions = table_versions(spark, table_dir)
+    path = f"{table_dir}/version={(versions[-1] + 1) if versions else 1}"
+    df.write.mode("errorifexists").parquet(path)
+    return path
+
+
+def read_current(spark: SparkSession, table_dir: str) -> DataFrame:
+    """The newest version of a table written with :func:`write_new_version`."""
+    versions = table_versions(spark, table_dir)
+    if not versions:
+        raise FileNotFoundError(f"no version of {table_dir}")
+    return spark.read.parquet(f"{table_dir}/version={versions[-1]}")

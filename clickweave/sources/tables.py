@@ -38,10 +38,13 @@ def write_events_by_day(events: DataFrame, path: str, mode: str = "append") -> N
     """Writes events partitioned by ``event_date`` (one folder per UTC day).
 
     Appends add files to a day's folder and never rewrite existing ones.
-    The rows are clustered by day first so each task writes few folders.
+    Rows are range-partitioned by day and time first, so each task writes
+    few day folders and a busy day is split over several tasks instead of
+    landing in one.
     """
     df = events if "event_date" in events.columns else with_event_date(events)
-    (df.repartition("event_date").write.mode(mode).partitionBy("event_date").parquet(path))
+    (df.repartitionByRange("event_date", "event_datetime")
+       .write.mode(mode).partitionBy("event_date").parquet(path))
 
 
 def scan_events_by_day(spark: SparkSession, path: str, start_day: date | str | None = None,

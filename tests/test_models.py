@@ -111,3 +111,11 @@ def test_agreement_and_chain(spark, sf001):
     assert chain.n_labelled == feats.count()
     if chain.n_test >= 100:
         assert chain.accuracy >= 0.99
+
+
+def test_labelled_table_is_replaced(spark, sf001):
+    import tempfile
+    table = tempfile.mkdtemp(prefix="labelled-") + "/t"
+    first = anomaly.label_anomalies(spark, sf001, table).count()
+    second = anomaly.label_anomalies(spark, sf001, table)
+    assert second.count() == first
