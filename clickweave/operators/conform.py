@@ -16,8 +16,7 @@ from clickweave.functions import (
 )
 from clickweave.functions.text import is_number_text, is_whole_text
 from clickweave.functions.plan import select_once
-from clickweave.operators.messages import with_wire
-from clickweave.schemas import WIRE_SCHEMA
+from clickweave.operators.messages import wire_from_top, with_wire
 from clickweave.schemas import (
     ECOMMERCE_FIELDS, EVENT_FIELDS, PURCHASE_FIELDS, PURCHASE_ITEM_FIELDS, VIEW_ITEM_FIELDS,
 )
@@ -27,7 +26,6 @@ TYPED_COLUMNS = ["event_datetime", "event", "user_id", "client_id", "page", "pag
 
 # The raw JSON text of each nested object, so that keys the schema does not
 # declare can be found at every depth.
-_RAW_TOP = "ecommerce STRING"
 _RAW_ECOMMERCE = "items ARRAY<STRING>, purchase STRING"
 _RAW_PURCHASE = "items ARRAY<STRING>"
 
@@ -92,13 +90,12 @@ def with_conformed(df: DataFrame, text_col: str = "data", prefix: str = "") -> D
     computed once, in separate projections, and referenced by name.
     """
     inputs = [F.col(c) for c in df.columns]
-    step1 = df.select(*inputs, trim_ws(F.col(text_col)).alias("_body"))
-    body = F.col("_body")
-    keys = F.json_object_keys(body)
+    step1 = select_once(df, df.columns, {"_top": F.from_json(trim_ws(F.col(text_col)), "MAP<STRING, STRING>")})
+    top = F.col("_top")
     step2 = select_once(step1, df.columns, {
-        "_keys": keys,
-        "wire": F.when(keys.isNotNull(), F.from_json(body, WIRE_SCHEMA)),
-        "_raw_ec": F.from_json(body, _RAW_TOP)["ecommerce"],
+        "_keys": F.map_keys(top),
+        "wire": wire_from_top(top),
+        "_raw_ec": top["ecommerce"],
     })
     w = F.col("wire")
     step3 = select_once(step2, df.columns + ["_keys", "wire", "_raw_ec"], {

@@ -6,23 +6,32 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, functions as F
 
 from clickweave.functions import (
-    is_json_object, number_value, parse_event_time_ntz, trim_ws,
+    number_value, parse_event_time_ntz, trim_ws,
 )
 from clickweave.functions.plan import select_once
-from clickweave.schemas import ITEM_VIEW_ITEM_FIELDS, WIRE_SCHEMA
+from clickweave.schemas import ITEM_VIEW_ITEM_FIELDS, WIRE_ECOMMERCE
 
 WIRE_COLUMNS = ["event_datetime", "event", "user_id", "client_id", "page", "page_previous",
                 "weekday"]
 
 
+_TOP_LEVEL = "MAP<STRING, STRING>"
+
+
+def wire_from_top(top: Column) -> Column:
+    """The wire struct (every leaf text) built from the top-level map."""
+    fields = [top[c].alias(c) for c in WIRE_COLUMNS]
+    fields.append(F.from_json(top["ecommerce"], WIRE_ECOMMERCE).alias("ecommerce"))
+    return F.when(top.isNotNull(), F.struct(*fields))
+
+
 def with_wire(df: DataFrame, text_col: str = "data") -> DataFrame:
     """Adds ``is_object`` (the trimmed body is a JSON object) and ``wire``, the
     body parsed with every leaf as text (NULL unless it is an object)."""
-    with_body = df.select("*", trim_ws(F.col(text_col)).alias("_body"))
-    is_object = is_json_object(F.col("_body"))
-    return select_once(with_body, df.columns, {
-        "is_object": is_object,
-        "wire": F.when(is_object, F.from_json(F.col("_body"), WIRE_SCHEMA)),
+    top = select_once(df, df.columns, {"_top": F.from_json(trim_ws(F.col(text_col)), _TOP_LEVEL)})
+    return select_once(top, df.columns, {
+        "is_object": F.col("_top").isNotNull(),
+        "wire": wire_from_top(F.col("_top")),
     })
 
 
