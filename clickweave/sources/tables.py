@@ -23,10 +23,12 @@ def spread(df: DataFrame) -> DataFrame:
     (a small file with one row group) round-robin over all cores, so parsing
     runs in parallel. A large table already has many splits and is left
     alone, so no shuffle is added at scale."""
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
-    return df
+    try:
+        cores = df.sparkSession.sparkContext.defaultParallelism
+        splits = df.rdd.getNumPartitions()
+    except Exception:
+        return df
+    return df.repartition(cores) if splits < cores else df
 
 
 def with_event_date(events: DataFrame) -> DataFrame:
