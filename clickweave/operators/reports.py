@@ -115,3 +115,41 @@ def item_views_per_item(item_views: DataFrame) -> DataFrame:
 def weekday_backfill(events: DataFrame) -> DataFrame:
     """The events with weekday recomputed from event time on every row."""
     return events.withColumn("weekday", weekday_name(F.col("event_datetime")))
+
+
+def conversion_funnel_daily(events: DataFrame) -> DataFrame:
+    """Per UTC day: distinct users who viewed a product, added to cart and
+    bought, and the share of viewers who bought (NULL with no viewers)."""
+    def users(name: str):
+        return F.countDistinct(F.when(F.col("event") == name, F.col("user_id")))
+    return (events.groupBy(utc_date(F.col("event_datetime")).alias("event_date"))
+                  .agg(users("view_item").alias("n_viewers"), users("add_to_cart").alias("n_carters"),
+                       users("purchase").alias("n_buyers"))
+                  .withColumn("view_to_purchase",
+                              F.when(F.col("n_viewers") > 0, F.col("n_buyers") / F.col("n_viewers"))))
+
+
+def top_viewed_items(item_views: DataFrame, k: int = 10) -> DataFrame:
+    """The ``k`` most viewed items of each item_category (ties by item_id).
+
+    Views are counted per (category, item) first, so the ranking window only
+    sees one row per item, however many views a popular item has.
+    """
+    from pyspark.sql import Window
+    per_item = item_views.groupBy("item_category", "item_id").agg(F.count(F.lit(1)).alias("n_views"))
+    rank = F.row_number().over(Window.partitionBy("item_category")
+                               .orderBy(F.col("n_views").desc(), F.col("item_id").asc_nulls_last()))
+    return (per_item.withColumn("rank", rank).where(F.col("rank") <= k)
+                    .select("item_category", F.col("rank").cast("bigint").alias("rank"), "item_id", "n_views"))
+
+
+def topic_quality_daily(messages: DataFrame) -> DataFrame:
+    """Per UTC day of publish time: deliveries, distinct message ids, distinct
+    bodies (client resends share a body under a new id) and bodies that are
+    not JSON objects."""
+    from clickweave.functions import is_json_object, trim_ws
+    return (messages.groupBy(utc_date(F.col("publish_time")).alias("publish_date"))
+                    .agg(F.count(F.lit(1)).alias("n_rows"),
+                         F.countDistinct("message_id").alias("n_messages"),
+                         F.countDistinct(F.sha2(F.col("data"), 256)).alias("n_bodies"),
+                         F.count(F.when(~is_json_object(trim_ws(F.col("data"))), F.lit(1))).alias("n_not_object")))

@@ -152,3 +152,38 @@ SELECT user_id, {_UTC_DATE} AS event_date, COUNT(*) AS n_events,
          AS summed_value
 FROM stored_events GROUP BY 1, 2
 """
+
+
+def conversion_funnel_daily(spark: SparkSession, root: str) -> DataFrame:
+    return rp.conversion_funnel_daily(c.stored(spark, root))
+
+
+def top_viewed_items(spark: SparkSession, root: str, k: int = 10) -> DataFrame:
+    """Most viewed items per category over the first deliveries of the topic."""
+    views = msg.flatten_item_views(msg.with_wire(msg.first_deliveries(c.messages(spark, root))))
+    return rp.top_viewed_items(views, k)
+
+
+def topic_quality_daily(spark: SparkSession, root: str) -> DataFrame:
+    return rp.topic_quality_daily(c.messages(spark, root))
+
+
+CONVERSION_FUNNEL_DAILY_SQL = f"""
+SELECT {_UTC_DATE} AS event_date,
+       COUNT(DISTINCT user_id) FILTER (WHERE event = 'view_item') AS n_viewers,
+       COUNT(DISTINCT user_id) FILTER (WHERE event = 'add_to_cart') AS n_carters,
+       COUNT(DISTINCT user_id) FILTER (WHERE event = 'purchase') AS n_buyers,
+       CASE WHEN COUNT(DISTINCT user_id) FILTER (WHERE event = 'view_item') > 0
+            THEN COUNT(DISTINCT user_id) FILTER (WHERE event = 'purchase')
+                 / COUNT(DISTINCT user_id) FILTER (WHERE event = 'view_item') END AS view_to_purchase
+FROM stored_events GROUP BY 1
+"""
+
+TOPIC_QUALITY_DAILY_SQL = """
+SELECT CAST(timezone('UTC', publish_time) AS DATE) AS publish_date, COUNT(*) AS n_rows,
+       COUNT(DISTINCT message_id) AS n_messages, COUNT(DISTINCT data) AS n_bodies,
+       COUNT(*) FILTER (WHERE json_type(CASE WHEN json_valid(body) THEN body END) IS DISTINCT FROM 'OBJECT')
+         AS n_not_object
+FROM (SELECT *, trim(data, ' ' || chr(9) || chr(13) || chr(10)) AS body FROM event_messages)
+GROUP BY 1
+"""

@@ -19,6 +19,8 @@ CASES = [
     (reports.cart_adds_per_item, reports.CART_ADDS_PER_ITEM_SQL),
     (reports.user_daily_activity, reports.USER_DAILY_ACTIVITY_SQL),
     (anomaly.train_test_split, anomaly.TRAIN_TEST_SPLIT_SQL),
+    (reports.conversion_funnel_daily, reports.CONVERSION_FUNNEL_DAILY_SQL),
+    (reports.topic_quality_daily, reports.TOPIC_QUALITY_DAILY_SQL),
 ]
 
 
@@ -29,3 +31,31 @@ def test_matches_reference_sql(spark, data_root, folder, job, sql):
     df = job(spark, root)
     cols = df.columns
     assert_same(spark_rows(df, cols), sql_rows(root, sql, cols))
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_top_viewed_items_brute(spark, data_root, folder):
+    """Top items per category against counting the first deliveries in Python."""
+    import collections
+    import brute
+    from clickweave.sources.tables import read_table
+    root = f"{data_root}/{folder}"
+    rows = read_table(spark, root, "event_messages").collect()
+    counts = collections.Counter()
+    for _, _, data in brute.first_deliveries([(r.seq, r.message_id, r.data) for r in rows]):
+        obj = brute.load_object(data)
+        if not obj or obj.get("event") != "view_item":
+            continue
+        ec = obj.get("ecommerce") if isinstance(obj.get("ecommerce"), dict) else {}
+        items = ec.get("items") or []
+        if items:
+            counts[(brute.leaf_text(items[0].get("item_category")), brute.leaf_text(items[0].get("item_id")))] += 1
+    by_cat = collections.defaultdict(list)
+    for (cat, item), n in counts.items():
+        by_cat[cat].append((-n, item is None, item or "", item, n))
+    want = set()
+    for cat, lst in by_cat.items():
+        for rank, (_, _, _, item, n) in enumerate(sorted(lst)[:10], 1):
+            want.add((cat, rank, item, n))
+    got = {tuple(r) for r in reports.top_viewed_items(spark, root).collect()}
+    assert got == want
