@@ -187,3 +187,9 @@ SELECT CAST(timezone('UTC', publish_time) AS DATE) AS publish_date, COUNT(*) AS
 FROM (SELECT *, trim(data, ' ' || chr(9) || chr(13) || chr(10)) AS body FROM event_messages)
 GROUP BY 1
 """
+
+
+def sessions_per_user_daily(spark: SparkSession, root: str) -> DataFrame:
+    """Sessions (30 minutes idle ends one) per user and day over the stored events."""
+    from clickweave.operators.sessions import sessions_per_user_daily as sessions
+    return sessions(c.stored(spark, root))

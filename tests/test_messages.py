@@ -103,11 +103,12 @@ def test_filters_are_exact(spark, sf001, name):
     assert got == want
 
 
-def test_events_round_trip(spark, sf001):
+@pytest.mark.parametrize("folder", FOLDERS)
+def test_events_round_trip(spark, data_root, folder):
     """Serialised stored events are accepted and give back the same rows."""
     from pyspark.sql import functions as F
     from clickweave.operators.serialize import events_to_messages
-    stored = read_table(spark, sf001, "stored_events")
+    stored = read_table(spark, f"{data_root}/{folder}", "stored_events")
     bodies = events_to_messages(stored).withColumn("seq", F.monotonically_increasing_id())
     back = cf.accepted_events(bodies)
     assert back.count() == stored.count()
