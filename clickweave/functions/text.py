@@ -8,9 +8,9 @@ from pyspark.sql import Column, functions as F
 _EDGE_CHARS = " \t\r\n"
 # A JSON number or numeric text: optional sign, digits with an optional
 # fraction, optional exponent.
-_NUMBER = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
+NUMBER_PATTERN = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
 # A whole number: up to 18 digits, optionally followed by a point and zeros.
-_WHOLE = r"^[+-]?[0-9]{1,18}(\.0*)?$"
+WHOLE_PATTERN = r"^[+-]?[0-9]{1,18}(\.0*)?$"
 
 
 def trim_ws(col: Column) -> Column:
@@ -25,13 +25,13 @@ def is_json_object(text: Column) -> Column:
 
 def is_number_text(text: Column) -> Column:
     """True when a leaf's text is a number; NULL stays NULL (absent is allowed)."""
-    return F.trim(text).rlike(_NUMBER)
+    return F.trim(text).rlike(NUMBER_PATTERN)
 
 
 def is_whole_text(text: Column) -> Column:
     """True when a leaf's text is a whole number of at most 18 digits
     (``12`` or ``12.0``), so it fits in a BIGINT."""
-    return F.trim(text).rlike(_WHOLE)
+    return F.trim(text).rlike(WHOLE_PATTERN)
 
 
 def number_value(text: Column) -> Column:

@@ -38,10 +38,13 @@ RAW_VIEW_NAME = "raw_events_typed"
 
 def register_raw_view(spark: SparkSession, raw_table: str, name: str = RAW_VIEW_NAME) -> str:
     """A temporary view of typed events computed from the raw table at read
-    time; rows landed later show up on the next read."""
-    raw = spark.read.parquet(raw_table)
-    typed = cf.accepted_events(raw, "data")
-    c.events_with_json(typed).createOrReplaceTempView(name)
+    time. Both views are SQL text, so every read lists the raw table again
+    and validates what it finds: rows landed later show up on the next read,
+    and no typed copy is stored."""
+    raw_view = f"{name}_raw"
+    location = raw_table.replace("`", "``")
+    spark.sql(f"CREATE OR REPLACE TEMPORARY VIEW {raw_view} AS SELECT data FROM parquet.`{location}`")
+    spark.sql(f"CREATE OR REPLACE TEMPORARY VIEW {name} AS {cf.conformed_sql(raw_view)}")
     return name
 
 
