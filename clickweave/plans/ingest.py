@@ -22,7 +22,7 @@ def stream_source(spark: SparkSession, root: str) -> DataFrame:
     """The topic read as a stream with its declared schema, archived through a
     checkpointed sink and read back."""
     out = fresh_dir(spark, "topic_archive")
-    await_all([jobs.copy_stream(spark, c.message_stream(spark, root), f"{out}/table", f"{out}/_checkpoint")])
+    await_all([jobs.copy_stream(c.message_stream(spark, root), f"{out}/table", f"{out}/_checkpoint")])
     return spark.read.parquet(f"{out}/table")
 
 

@@ -11,7 +11,7 @@ from clickweave.operators import spend as sp
 from clickweave.plans import common as c
 from clickweave.session import fresh_dir
 from clickweave.streaming import jobs
-from clickweave.streaming.common import await_all, latest_versions
+from clickweave.streaming.common import await_all, latest_versions, read_versions
 
 
 def purchase_features(spark: SparkSession, root: str) -> DataFrame:
@@ -26,7 +26,7 @@ def purchases_per_minute_stream(spark: SparkSession, root: str) -> DataFrame:
     out = fresh_dir(spark, "purchases_per_minute")
     await_all([jobs.purchases_per_minute_query(c.message_stream(spark, root), f"{out}/table",
                                                f"{out}/_checkpoint")])
-    return latest_versions(spark.read.parquet(f"{out}/table"), ["window_start"])
+    return latest_versions(read_versions(spark, f"{out}/table"), ["window_start"])
 
 
 def ingest_rate_per_minute(spark: SparkSession, root: str) -> DataFrame:

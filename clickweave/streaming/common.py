@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, functions as F
@@ -50,16 +51,56 @@ def await_all(queries: Iterable[StreamingQuery]) -> None:
                 q.stop()
 
 
-def versioned_writer(path: str, key_cols: list[str]):
+def _fs(spark, path: str):
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    return hpath, hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+
+
+def _complete_attempts(spark, path: str) -> dict[int, str]:
+    """batch id -> folder of its first attempt that finished (has _SUCCESS)."""
+    root, fs = _fs(spark, path)
+    out: dict[int, str] = {}
+    if not fs.exists(root):
+        return out
+    for batch in fs.listStatus(root):
+        name = batch.getPath().getName()
+        if not (batch.isDirectory() and name.startswith("batch_id=") and name[9:].isdigit()):
+            continue
+        for attempt in sorted(fs.listStatus(batch.getPath()), key=lambda st: st.getPath().getName()):
+            marker = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(attempt.getPath(), "_SUCCESS")
+            if attempt.isDirectory() and fs.exists(marker):
+                out[int(name[9:])] = attempt.getPath().toString()
+                break
+    return out
+
+
+def versioned_writer(path: str):
     """A foreachBatch writer for update-mode aggregations: each micro-batch's
-    changed rows go to their own ``batch_id=N`` folder, overwritten if the
-    batch is replayed after a failure, so a replay never doubles a row."""
+    changed rows go to ``batch_id=N/attempt=<id>``. A batch replayed after a
+    failure is skipped if an earlier attempt finished; an unfinished attempt
+    is left in place and ignored by readers. Nothing is overwritten."""
     def write(batch: DataFrame, batch_id: int) -> None:
-        (batch.write.mode("overwrite").parquet(f"{path}/batch_id={batch_id}"))
-    write.key_cols = key_cols
+        spark = batch.sparkSession
+        if batch_id in _complete_attempts(spark, path):
+            return
+        attempt = uuid.uuid4().hex[:12]
+        batch.write.mode("errorifexists").parquet(f"{path}/batch_id={batch_id}/attempt={attempt}")
     return write
 
 
+def read_versions(spark, path: str, schema=None) -> DataFrame:
+    """All finished micro-batch outputs written by :func:`versioned_writer`,
+    with their ``batch_id``."""
+    done = _complete_attempts(spark, path)
+    reader = spark.read.option("basePath", path)
+    if schema is not None:
+        reader = reader.schema(schema)
+    if not done:
+        raise FileNotFoundError(f"no finished batch under {path}")
+    return reader.parquet(*done.values()).drop("attempt")
+
+
 def latest_versions(df: DataFrame, key_cols: list[str]) -> DataFrame:
     """The newest row per key from a table written by :func:`versioned_writer`."""
     others = [c for c in df.columns if c not in key_cols and c != "batch_id"]

@@ -7,13 +7,11 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession, functions as F
+from pyspark.sql import DataFrame, functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
-from clickweave.functions import (
-    cents, cents_to_double, is_number_text, number_value, parse_event_time, utc_date,
-)
+from clickweave.functions import cents, is_number_text, number_value, parse_event_time, utc_date
 from clickweave.operators.conform import TYPED_COLUMNS, with_conformed
 from clickweave.operators.decode import with_decoded
 from clickweave.operators.messages import flatten_item_views, item_views_without_items, with_wire
@@ -102,7 +100,7 @@ def user_spend_query(messages: DataFrame, table: str, checkpoint: str,
                                       F.sum("cents").alias("cents"))
     out = totals.select("user_id", "n_purchases", (F.col("cents") / 100.0).alias("summed_value"))
     return start(out, checkpoint, trigger, mode="update",
-                 foreach_batch=versioned_writer(table, ["user_id"]))
+                 foreach_batch=versioned_writer(table))
 
 
 def purchases_per_minute_query(messages: DataFrame, table: str, checkpoint: str,
@@ -117,7 +115,7 @@ def purchases_per_minute_query(messages: DataFrame, table: str, checkpoint: str,
                    .select(F.col("window.start").alias("window_start"), "n_purchases",
                            (F.col("cents") / 100.0).alias("summed_value")))
     return start(per_minute, checkpoint, trigger, mode="update",
-                 foreach_batch=versioned_writer(table, ["window_start"]))
+                 foreach_batch=versioned_writer(table))
 
 
 # -------------------------------------------------------- push enrichment
@@ -189,7 +187,7 @@ def score_queries(envelopes: DataFrame, anomaly_flag, events_table: str, scored_
     ]
 
 
-def copy_stream(spark: SparkSession, messages: DataFrame, table: str, checkpoint: str,
+def copy_stream(messages: DataFrame, table: str, checkpoint: str,
                 trigger: dict | None = None) -> StreamingQuery:
     """Appends the stream unchanged (the topic's own archive)."""
     return start(messages, checkpoint, trigger, path=table)
@@ -198,5 +196,5 @@ def copy_stream(spark: SparkSession, messages: DataFrame, table: str, checkpoint
 __all__ = [
     "land_raw", "item_views_queries", "valid_purchases", "spend_panes_stream", "spend_panes_query",
     "user_spend_query", "purchases_per_minute_query", "decode_and_conform", "refused_deliveries",
-    "stored_events_of", "enrich_queries", "score_queries", "copy_stream", "cents_to_double",
+    "stored_events_of", "enrich_queries", "score_queries", "copy_stream",
 ]

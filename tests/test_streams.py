@@ -14,7 +14,7 @@ from clickweave.schemas import ENVELOPE_SCHEMA, ITEM_VIEW_SCHEMA, MESSAGE_SCHEMA
 from clickweave.sources.stream import envelope_source, stream_source
 from clickweave.sources.tables import read_table
 from clickweave.streaming import jobs
-from clickweave.streaming.common import await_all, latest_versions
+from clickweave.streaming.common import await_all, latest_versions, read_versions
 
 N_FILES = 4
 
@@ -112,7 +112,7 @@ def test_user_spend_stream(spark, topic):
     out = _out()
     await_all([jobs.user_spend_query(_src(spark, folder), f"{out}/t", f"{out}/ck")])
     got = {r.user_id: (r.n_purchases, round(r.summed_value, 2))
-           for r in latest_versions(spark.read.parquet(f"{out}/t"), ["user_id"]).collect()}
+           for r in latest_versions(read_versions(spark, f"{out}/t"), ["user_id"]).collect()}
     want = {}
     for _, _, data in _first(rows):
         p = brute.purchase_of(data)
@@ -127,7 +127,7 @@ def test_purchases_per_minute_stream(spark, topic):
     out = _out()
     await_all([jobs.purchases_per_minute_query(_src(spark, folder), f"{out}/t", f"{out}/ck")])
     got = {r.window_start: (r.n_purchases, round(r.summed_value, 2))
-           for r in latest_versions(spark.read.parquet(f"{out}/t"), ["window_start"])
+           for r in latest_versions(read_versions(spark, f"{out}/t"), ["window_start"])
            .select(F.date_format("window_start", "yyyy-MM-dd HH:mm:ss").alias("window_start"),
                    "n_purchases", "summed_value").collect()}
     want = {}
