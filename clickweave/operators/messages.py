@@ -65,6 +65,20 @@ def filter_purchases(parsed: DataFrame) -> DataFrame:
     return events_named(parsed, "purchase")
 
 
+def first_by_message(df: DataFrame) -> DataFrame:
+    """Batch: keeps, for each message_id, the row with the smallest seq.
+
+    Copies of a message carry the same body, so anything derived from the
+    body alone can be reduced to its rows of interest and projected first,
+    and deduplicated afterwards: the shuffle then moves a few typed columns
+    instead of whole raw bodies.
+    """
+    cols = [c for c in df.columns if c != "message_id"]
+    first = F.min_by(F.struct(*[F.col(c) for c in cols]), F.col("seq"))
+    return (df.groupBy("message_id").agg(first.alias("_first"))
+              .select("message_id", "_first.*").select(*df.columns))
+
+
 def first_deliveries(messages: DataFrame) -> DataFrame:
     """Batch: drops broker redeliveries, keeping for each message_id the row
     with the smallest seq. A message has only a few copies, so the grouping

@@ -101,8 +101,8 @@ def score_batch_kmeans(spark: SparkSession, root: str) -> DataFrame:
     """Backfill: each purchase message of the topic (first deliveries only)
     flagged by the stored-history clustering model."""
     model = clustering_model(spark, root)
-    events = cf.accepted_events(msg.first_deliveries(c.messages(spark, root)), keep=["seq"])
-    feats = _features_with(events, "seq")
+    events = cf.accepted_events(c.messages(spark, root), keep=["seq", "message_id"])
+    feats = msg.first_by_message(_features_with(events, "seq", "message_id")).drop("message_id")
     cid = _centroid(model)
     return feats.select("seq", *FEATURES, F.when(cid == 1, True).when(cid == 2, False).alias("anomaly"))
 

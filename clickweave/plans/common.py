@@ -72,12 +72,25 @@ def events_with_json(df: DataFrame, extra: list[str] | None = None) -> DataFrame
     return df.select(*EVENT_TEXT_COLUMNS, ecommerce_json(), *(extra or []))
 
 
+def _day_partitioned(spark: SparkSession, path: str) -> bool:
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(hpath) or not fs.getFileStatus(hpath).isDirectory():
+        return False
+    return any(st.getPath().getName().startswith("event_date=") for st in fs.listStatus(hpath))
+
+
 def events_by_day(spark: SparkSession, root: str) -> str:
-    """The stored events as a day-partitioned table (written once per
-    application under the shared folder); returns its path."""
+    """Path of the stored events as a day-partitioned table. A table already
+    stored with ``event_date=`` folders is used as it is; a flat file is
+    rewritten once per application under the shared folder."""
     hit, key = memo(spark, "events_by_day", root)
     if hit:
         return hit
+    stored_path = table_path(root, "stored_events")
+    if _day_partitioned(spark, stored_path):
+        return remember(key, stored_path)
     path = fresh_dir(spark, "stored_events_by_day") + "/table"
     write_events_by_day(stored(spark, root), path)
     return remember(key, path)

@@ -56,8 +56,8 @@ def funnel_counts_per_user(spark: SparkSession, root: str) -> DataFrame:
 def item_views_per_item(spark: SparkSession, root: str) -> DataFrame:
     """Item popularity over the product views the item-views job writes
     (redeliveries skipped), computed here in batch from the same operators."""
-    views = msg.flatten_item_views(msg.with_wire(msg.first_deliveries(c.messages(spark, root))))
-    return rp.item_views_per_item(views)
+    views = msg.flatten_item_views(msg.with_wire(c.messages(spark, root)), keep=["seq", "message_id"])
+    return rp.item_views_per_item(msg.first_by_message(views))
 
 
 def cart_adds_per_item(spark: SparkSession, root: str) -> DataFrame:
@@ -160,8 +160,8 @@ def conversion_funnel_daily(spark: SparkSession, root: str) -> DataFrame:
 
 def top_viewed_items(spark: SparkSession, root: str, k: int = 10) -> DataFrame:
     """Most viewed items per category over the first deliveries of the topic."""
-    views = msg.flatten_item_views(msg.with_wire(msg.first_deliveries(c.messages(spark, root))))
-    return rp.top_viewed_items(views, k)
+    views = msg.flatten_item_views(msg.with_wire(c.messages(spark, root)), keep=["seq", "message_id"])
+    return rp.top_viewed_items(msg.first_by_message(views), k)
 
 
 def topic_quality_daily(spark: SparkSession, root: str) -> DataFrame:
