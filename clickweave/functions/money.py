@@ -12,9 +12,10 @@ def cents(value: Column) -> Column:
     """A DOUBLE amount as an exact DECIMAL rounded half up to cents.
 
     The double is read by its shortest decimal form (35.425 is 35.425, not the
-    binary 35.42499..), then rounded half up.
+    binary 35.42499..), then rounded half up. Infinite, NaN or out-of-range
+    values give NULL instead of failing the job.
     """
-    return F.round(value.cast("decimal(38,10)"), 2).cast(CENTS_TYPE)
+    return F.round(value.try_cast("decimal(38,10)"), 2).cast(CENTS_TYPE)
 
 
 def cents_to_double(total: Column) -> Column:

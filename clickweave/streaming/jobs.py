@@ -57,7 +57,8 @@ def valid_purchases(messages: DataFrame) -> DataFrame:
                      F.col("wire.user_id").alias("user_id"),
                      number_value(value_text).alias("value"),
                      parse_event_time(F.col("wire.event_datetime")).alias("event_ts"))
-             .withColumn("cents", (cents(F.col("value")) * 100).cast("bigint")))
+             .withColumn("cents", (cents(F.col("value")) * 100).cast("bigint"))
+             .where(F.col("cents").isNotNull()))
 
 
 def _pane_emitter(every: int):

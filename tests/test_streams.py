@@ -141,8 +141,9 @@ def test_purchases_per_minute_stream(spark, topic):
     assert got == {k: (n, round(c / 100, 2)) for k, (n, c) in want.items()}
 
 
-def test_enrich_stream_once_per_message(spark, sf001):
-    env = read_table(spark, sf001, "push_envelopes").select(*[f.name for f in ENVELOPE_SCHEMA])
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_enrich_stream_once_per_message(spark, data_root, folder):
+    env = read_table(spark, f"{data_root}/{folder}", "push_envelopes").select(*[f.name for f in ENVELOPE_SCHEMA])
     folder = _split(spark, env, "seq", 3)
     out = _out()
     src = envelope_source(spark, folder + "/*", max_files_per_trigger=1)
@@ -160,3 +161,23 @@ def test_enrich_stream_once_per_message(spark, sf001):
     assert rejects.count() == refused
     events = spark.read.parquet(f"{out}/events")
     assert events.where(F.col("event_date") != F.to_date("event_datetime")).count() == 0
+
+
+def test_spend_panes_stream_odd_rows(spark, odd):
+    """The odd table (nulls, repeated rows and keys) goes through the stream
+    without failing, and panes follow the plain rules."""
+    from clickweave.plans import spend
+    got = collections.Counter((r.user_id, r.n_purchases, round(r.summed_value, 2))
+                              for r in spend.spend_panes_stream(spark, odd).collect())
+    rows = read_table(spark, odd, "event_messages").collect()
+    state, want = {}, collections.Counter()
+    for _, _, data in _first(rows):
+        p = brute.purchase_of(data)
+        if p is None:
+            continue
+        n, c = state.get(p[0], (0, 0))
+        n, c = n + 1, c + brute.cents(p[1])
+        state[p[0]] = (n, c)
+        if n % 10 == 0:
+            want[(p[0], n, round(c / 100, 2))] += 1
+    assert got == want
