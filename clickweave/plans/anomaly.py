@@ -273,7 +273,7 @@ def anomaly_detection_chain(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
-# Reference SQL (DuckDB dialect) for the repeatable split: the md5 of
+# Expected-result SQL (DuckDB dialect) for the repeatable split: the md5 of
 # '42|<purchase_id>', its first 13 hex digits as a fraction of 16^13.
 TRAIN_TEST_SPLIT_SQL = """
 SELECT purchase_id,

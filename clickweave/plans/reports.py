@@ -83,7 +83,7 @@ def weekday_backfill(spark: SparkSession, root: str) -> DataFrame:
     return c.events_with_json(spark.read.parquet(path))
 
 
-# Reference SQL (DuckDB dialect, tables as views under their names), used by
+# Expected-result SQL (DuckDB dialect, tables as views under their names), used by
 # the tests as an independent statement of what the reports return.
 _CENTS = "ROUND(CAST(CAST({v} AS VARCHAR) AS DECIMAL(38,10)), 2)"
 _UTC_DATE = "CAST(timezone('UTC', event_datetime) AS DATE)"

@@ -1,4 +1,4 @@
-"""Comparing Spark results with DuckDB reference SQL or Python rows."""
+"""Comparing Spark results with DuckDB expected-result SQL or Python rows."""
 
 from __future__ import annotations
 

@@ -1,4 +1,4 @@
-"""Reports compared with their reference SQL run by DuckDB on the same tables."""
+"""Reports compared with their expected-result SQL run by DuckDB on the same tables."""
 
 import pytest
 
@@ -26,7 +26,7 @@ CASES = [
 
 @pytest.mark.parametrize("job,sql", CASES, ids=[c[0].__name__ for c in CASES])
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
-def test_matches_reference_sql(spark, data_root, folder, job, sql):
+def test_matches_expected_sql(spark, data_root, folder, job, sql):
     root = f"{data_root}/{folder}"
     df = job(spark, root)
     cols = df.columns
