@@ -181,3 +181,38 @@ def test_spend_panes_stream_odd_rows(spark, odd):
         if n % 10 == 0:
             want[(p[0], n, round(c / 100, 2))] += 1
     assert got == want
+
+
+def _restart_equals_full(spark, folder, make_queries, read):
+    """Runs the job over all files at once, and again file by file with a
+    stop after the first and the last file; both must write the same rows."""
+    full = _out()
+    await_all(make_queries(folder + "/*", full))
+    partial_src = tempfile.mkdtemp(prefix="stream-src-")
+    out = _out()
+    names = sorted(os.listdir(folder))
+    for i, name in enumerate(names):
+        os.symlink(f"{folder}/{name}", f"{partial_src}/{name}")
+        if i in (0, len(names) - 1):
+            await_all(make_queries(partial_src + "/*", out))
+    a, b = read(full), read(out)
+    assert a.count() == b.count()
+    assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
+
+
+def test_item_views_restart(spark, topic):
+    folder, _ = topic
+    _restart_equals_full(
+        spark, folder,
+        lambda src, out: jobs.item_views_queries(stream_source(spark, src, 1), f"{out}/t", f"{out}/r", f"{out}/ck"),
+        lambda out: spark.read.schema(ITEM_VIEW_SCHEMA).parquet(f"{out}/t"))
+
+
+def test_enrich_restart(spark, sf001):
+    env = read_table(spark, sf001, "push_envelopes").select(*[f.name for f in ENVELOPE_SCHEMA])
+    folder = _split(spark, env, "seq", 3)
+    _restart_equals_full(
+        spark, folder,
+        lambda src, out: jobs.enrich_queries(envelope_source(spark, src, 1), f"{out}/e", f"{out}/r", f"{out}/ck"),
+        lambda out: spark.read.parquet(f"{out}/e").select("event_datetime", "event", "user_id",
+                                                          F.to_json("ecommerce").alias("e")))
