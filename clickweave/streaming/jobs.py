@@ -15,7 +15,7 @@ from clickweave.functions import cents, is_number_text, number_value, parse_even
 from clickweave.operators.conform import TYPED_COLUMNS, with_conformed
 from clickweave.operators.decode import with_decoded
 from clickweave.operators.messages import flatten_item_views, item_views_without_items, with_wire
-from clickweave.schemas import ITEM_VIEW_SCHEMA, SPEND_PANE_SCHEMA
+from clickweave.schemas import ITEM_VIEW_SCHEMA, REJECT_SCHEMA, SCORED_SCHEMA, SPEND_PANE_SCHEMA
 from clickweave.streaming.common import drop_redeliveries, start, versioned_writer
 
 # Events may arrive this late (event time behind the latest seen) and still
@@ -144,8 +144,8 @@ def decode_and_conform(envelopes: DataFrame) -> DataFrame:
 def refused_deliveries(checked: DataFrame) -> DataFrame:
     """seq, delivery_attempt, body and the first failing reason."""
     reason = F.coalesce(F.col("reject_reason"), F.col("c_reject_reason"))
-    return (checked.where(reason.isNotNull())
-                   .select("seq", "delivery_attempt", "body", reason.alias("reject_reason")))
+    refused = checked.where(reason.isNotNull()).withColumn("reject_reason", reason)
+    return refused.select(*[F.col(f.name).cast(f.dataType) for f in REJECT_SCHEMA])
 
 
 def stored_events_of(checked: DataFrame, horizon: str = "7 days") -> DataFrame:
@@ -180,7 +180,7 @@ def score_queries(envelopes: DataFrame, anomaly_flag, events_table: str, scored_
                        .select(F.col("ecommerce.purchase.tax").alias("tax"),
                                F.col("ecommerce.purchase.shipping").alias("shipping"),
                                F.col("ecommerce.purchase.value").alias("value")))
-    scored = anomaly_flag(purchases).select("tax", "shipping", "value", "anomaly")
+    scored = anomaly_flag(purchases).select(*[F.col(f.name).cast(f.dataType) for f in SCORED_SCHEMA])
     return [
         start(events, f"{checkpoints}/events", trigger, path=events_table, partition_by=["event_date"]),
         start(scored, f"{checkpoints}/scored", trigger, path=scored_table),

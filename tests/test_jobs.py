@@ -48,7 +48,9 @@ def test_quantiles_within_rank_bound(spark, sf001):
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
 def test_enrich_rejects_rules(spark, data_root, folder):
     root = f"{data_root}/{folder}"
+    from clickweave.schemas import REJECT_REASONS
     got = {r.seq: r.reject_reason for r in ingest.enrich_rejects(spark, root).collect()}
+    assert set(got.values()) <= set(REJECT_REASONS)
     want = {}
     for r in read_table(spark, root, "push_envelopes").collect():
         _, text, reason = brute.decode_body(r.body)
