@@ -16,7 +16,7 @@ from clickweave.session import fresh_dir
 from clickweave.sources.sinks import read_current, write_new_version
 from clickweave.sources.tables import scan_events_by_day
 from clickweave.streaming import jobs
-from clickweave.streaming.common import await_all
+from clickweave.streaming.common import run_stages
 
 FIT_SCHEMA = "centroid_id bigint, n_rows bigint, tax double, shipping double, value double"
 SEED = 42
@@ -115,7 +115,7 @@ def _kmeans_flag(model: ClusterModel | None):
 def score_stream_kmeans(spark: SparkSession, root: str) -> DataFrame:
     out = fresh_dir(spark, "score_kmeans")
     model = clustering_model(spark, root)
-    await_all(jobs.score_queries(c.envelope_stream(spark, root), _kmeans_flag(model), f"{out}/events",
+    run_stages(jobs.score_queries(c.envelope_stream(spark, root), _kmeans_flag(model), f"{out}/events",
                                  f"{out}/scored", f"{out}/rejects", f"{out}/_checkpoints"))
     return spark.read.parquet(f"{out}/scored")
 
@@ -233,7 +233,7 @@ def _tree_flag(model):
 def score_stream_tree(spark: SparkSession, root: str) -> DataFrame:
     out = fresh_dir(spark, "score_tree")
     model = anomaly_tree(spark, root)
-    await_all(jobs.score_queries(c.envelope_stream(spark, root), _tree_flag(model), f"{out}/events",
+    run_stages(jobs.score_queries(c.envelope_stream(spark, root), _tree_flag(model), f"{out}/events",
                                  f"{out}/scored", f"{out}/rejects", f"{out}/_checkpoints"))
     return spark.read.parquet(f"{out}/scored")
 

@@ -38,6 +38,13 @@ def start(df: DataFrame, checkpoint: str, trigger: dict | None = None, *, path:
     return writer.format(fmt).start(path)
 
 
+def run_stages(stages) -> None:
+    """Runs a staged job: each stage is a list of started queries or a
+    callable that starts them; a stage starts after the previous drained."""
+    for stage in stages:
+        await_all(stage() if callable(stage) else stage)
+
+
 def await_all(queries: Iterable[StreamingQuery]) -> None:
     """Waits for every query to finish (``availableNow`` drains the source and
     stops) and re-raises the first failure."""

@@ -7,7 +7,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, functions as F
+from pyspark.sql import DataFrame, SparkSession, functions as F, types as T
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
@@ -15,7 +15,9 @@ from clickweave.functions import cents, is_number_text, number_value, parse_even
 from clickweave.operators.conform import TYPED_COLUMNS, with_conformed
 from clickweave.operators.decode import with_decoded
 from clickweave.operators.messages import flatten_item_views, item_views_without_items, with_wire
-from clickweave.schemas import ITEM_VIEW_SCHEMA, REJECT_SCHEMA, SCORED_SCHEMA, SPEND_PANE_SCHEMA
+from clickweave.schemas import (
+    EVENT_SCHEMA, ITEM_VIEW_SCHEMA, REJECT_SCHEMA, SCORED_SCHEMA, SPEND_PANE_SCHEMA,
+)
 from clickweave.streaming.common import drop_redeliveries, start, versioned_writer
 
 # Events may arrive this late (event time behind the latest seen) and still
@@ -166,26 +168,45 @@ def enrich_queries(envelopes: DataFrame, events_table: str, rejects_table: str,
     ]
 
 
-def score_queries(envelopes: DataFrame, anomaly_flag, events_table: str, scored_table: str,
-                  rejects_table: str, checkpoints: str, trigger: dict | None = None) -> list[StreamingQuery]:
-    """The push scoring job: every accepted event to the events table, each
-    purchase scored into the anomaly table, refused deliveries quarantined.
+def events_table_stream(spark: SparkSession, events_table: str) -> DataFrame:
+    """The day-partitioned events table read as a stream. The file sink's
+    commit log makes the reader see only committed files, so a chain of
+    streams stays exactly-once."""
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(events_table)
+    hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).mkdirs(hpath)
+    schema = T.StructType(EVENT_SCHEMA.fields + [T.StructField("event_date", T.DateType())])
+    return spark.readStream.schema(schema).parquet(events_table)
 
-    ``anomaly_flag`` maps a DataFrame with tax, shipping and value columns to
-    the same DataFrame with a boolean ``anomaly`` column.
-    """
-    checked = decode_and_conform(envelopes)
-    events = stored_events_of(checked)
+
+def scored_purchases(events: DataFrame, anomaly_flag) -> DataFrame:
+    """tax, shipping, value and the model's flag for each purchase event."""
     purchases = (events.where(F.col("event") == "purchase")
                        .select(F.col("ecommerce.purchase.tax").alias("tax"),
                                F.col("ecommerce.purchase.shipping").alias("shipping"),
                                F.col("ecommerce.purchase.value").alias("value")))
-    scored = anomaly_flag(purchases).select(*[F.col(f.name).cast(f.dataType) for f in SCORED_SCHEMA])
-    return [
-        start(events, f"{checkpoints}/events", trigger, path=events_table, partition_by=["event_date"]),
-        start(scored, f"{checkpoints}/scored", trigger, path=scored_table),
-        start(refused_deliveries(checked), f"{checkpoints}/rejects", trigger, path=rejects_table),
-    ]
+    return anomaly_flag(purchases).select(*[F.col(f.name).cast(f.dataType) for f in SCORED_SCHEMA])
+
+
+def score_queries(envelopes: DataFrame, anomaly_flag, events_table: str, scored_table: str,
+                  rejects_table: str, checkpoints: str, trigger: dict | None = None) -> list[list[StreamingQuery]]:
+    """The push scoring job as two stages: deliveries are decoded and
+    validated once into the events table and the quarantine; purchases are
+    then scored from the events table as a second stream, which reads typed
+    rows and never parses a body again.
+
+    ``anomaly_flag`` maps a DataFrame with tax, shipping and value columns to
+    the same DataFrame with a boolean ``anomaly`` column. Returns the stages'
+    queries in order; with ``availableNow`` the second stage is started after
+    the first has drained.
+    """
+    spark = envelopes.sparkSession
+    first = enrich_queries(envelopes, events_table, rejects_table, checkpoints, trigger)
+
+    def second() -> list[StreamingQuery]:
+        scored = scored_purchases(events_table_stream(spark, events_table), anomaly_flag)
+        return [start(scored, f"{checkpoints}/scored", trigger, path=scored_table)]
+    return [first, second]
 
 
 def copy_stream(messages: DataFrame, table: str, checkpoint: str,
@@ -197,5 +218,6 @@ def copy_stream(messages: DataFrame, table: str, checkpoint: str,
 __all__ = [
     "land_raw", "item_views_queries", "valid_purchases", "spend_panes_stream", "spend_panes_query",
     "user_spend_query", "purchases_per_minute_query", "decode_and_conform", "refused_deliveries",
-    "stored_events_of", "enrich_queries", "score_queries", "copy_stream",
+    "stored_events_of", "enrich_queries", "score_queries", "copy_stream", "events_table_stream",
+    "scored_purchases",
 ]
