@@ -74,14 +74,16 @@ def label_anomalies(spark: SparkSession, root: str, table_dir: str | None = None
     return read_current(spark, table_dir)
 
 
-def kmeans_training_job(spark: SparkSession, root: str, version: str = "v20260316") -> DataFrame:
-    """Fits, saves under ``kmeans/<version>`` in the model folder (earlier
-    versions are left in place), reloads, and checks the reloaded model
-    assigns every stored purchase to the same cluster."""
+def kmeans_training_job(spark: SparkSession, root: str, version: str = "v20260316",
+                        model_dir: str | None = None) -> DataFrame:
+    """Fits, saves under ``<model_dir>/kmeans/<version>`` (earlier versions
+    are left in place and an existing version is never replaced), reloads,
+    and checks the reloaded model assigns every stored purchase to the same
+    cluster. Without ``model_dir`` a new folder under the shared folder is used."""
     model = fit_clusters(stored_purchase_features(c.stored(spark, root)))
     if model is None:
         return spark.createDataFrame([], FIT_SCHEMA + ", model_version string")
-    path = f"{fresh_dir(spark, 'models')}/kmeans/{version}"
+    path = f"{model_dir or fresh_dir(spark, 'models')}/kmeans/{version}"
     model.save(spark, path)
     reloaded = ClusterModel.load(spark, path)
     feats = stored_purchase_features(c.stored(spark, root))
@@ -200,9 +202,12 @@ def tree_confusion_matrix(spark: SparkSession, root: str) -> DataFrame:
     return tr.confusion_cells(_test_scored(spark, root), "anomaly", "predicted")
 
 
-def tree_training_job(spark: SparkSession, root: str, version: str = "v20260316") -> DataFrame:
+def tree_training_job(spark: SparkSession, root: str, version: str = "v20260316",
+                      model_dir: str | None = None) -> DataFrame:
     """Splits, fits, evaluates on the test side, saves model and metrics under
-    the version, reloads the model and checks it predicts the same classes."""
+    ``<model_dir>/tree/<version>``, reloads the model and checks it predicts
+    the same classes. Earlier versions are kept; an existing one is never
+    replaced."""
     from pyspark.ml import PipelineModel
     split = complete_rows(_split_labels(spark, root))
     is_test = F.col("split") == "test"
@@ -215,7 +220,7 @@ def tree_training_job(spark: SparkSession, root: str, version: str = "v20260316"
         F.avg(F.when(is_test, correct)).alias("accuracy"),
         F.avg(F.when(is_test & F.col("anomaly"), F.col("predicted").cast("double"))).alias("recall"),
     ).select(F.lit(version).alias("model_version"), "n_train", "n_test", "accuracy", "recall")
-    base = f"{fresh_dir(spark, 'models')}/tree/{version}"
+    base = f"{model_dir or fresh_dir(spark, 'models')}/tree/{version}"
     model.write().save(f"{base}/model")
     metrics.coalesce(1).write.mode("errorifexists").json(f"{base}/metrics")
     reloaded = PipelineModel.load(f"{base}/model")

@@ -70,9 +70,13 @@ def test_assign_label_and_rate_laws(spark, sf001):
     assert users == fit[1]
 
 
-def test_training_job_reloads(spark, sf001):
-    out = anomaly.kmeans_training_job(spark, sf001, "v1").collect()
+def test_training_job_reloads(spark, sf001, tmp_path):
+    out = anomaly.kmeans_training_job(spark, sf001, "v1", str(tmp_path)).collect()
     assert {r.model_version for r in out} == {"v1"} and len(out) == 2
+    anomaly.kmeans_training_job(spark, sf001, "v2", str(tmp_path)).collect()
+    assert sorted(p.name for p in (tmp_path / "kmeans").iterdir()) == ["v1", "v2"]
+    with pytest.raises(Exception):
+        anomaly.kmeans_training_job(spark, sf001, "v1", str(tmp_path))
 
 
 @pytest.mark.parametrize("folder", ["sf0.01", "sf0.1"])
