@@ -119,14 +119,22 @@ def weekday_backfill(events: DataFrame) -> DataFrame:
 
 def conversion_funnel_daily(events: DataFrame) -> DataFrame:
     """Per UTC day: distinct users who viewed a product, added to cart and
-    bought, and the share of viewers who bought (NULL with no viewers)."""
-    def users(name: str):
-        return F.countDistinct(F.when(F.col("event") == name, F.col("user_id")))
-    return (events.groupBy(utc_date(F.col("event_datetime")).alias("event_date"))
-                  .agg(users("view_item").alias("n_viewers"), users("add_to_cart").alias("n_carters"),
-                       users("purchase").alias("n_buyers"))
-                  .withColumn("view_to_purchase",
-                              F.when(F.col("n_viewers") > 0, F.col("n_buyers") / F.col("n_viewers"))))
+    bought, and the share of viewers who bought (NULL with no viewers).
+
+    Users are first reduced to one row per (day, user) with three flags, so
+    the day totals are plain sums and no distinct-count expansion is needed.
+    """
+    def did(name: str):
+        return F.max((F.col("event") == name).cast("int"))
+    per_user = (events.groupBy(utc_date(F.col("event_datetime")).alias("event_date"), "user_id")
+                      .agg(did("view_item").alias("v"), did("add_to_cart").alias("c"),
+                           did("purchase").alias("p")))
+    def users(flag: str):
+        return F.coalesce(F.sum(F.when(F.col("user_id").isNotNull(), F.col(flag))), F.lit(0)).cast("bigint")
+    return (per_user.groupBy("event_date")
+                    .agg(users("v").alias("n_viewers"), users("c").alias("n_carters"), users("p").alias("n_buyers"))
+                    .withColumn("view_to_purchase",
+                                F.when(F.col("n_viewers") > 0, F.col("n_buyers") / F.col("n_viewers"))))
 
 
 def top_viewed_items(item_views: DataFrame, k: int = 10) -> DataFrame:
