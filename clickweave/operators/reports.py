@@ -161,3 +161,27 @@ def topic_quality_daily(messages: DataFrame) -> DataFrame:
                          F.countDistinct("message_id").alias("n_messages"),
                          F.countDistinct(F.sha2(F.col("data"), 256)).alias("n_bodies"),
                          F.count(F.when(~is_json_object(trim_ws(F.col("data"))), F.lit(1))).alias("n_not_object")))
+
+
+def cart_abandonment_daily(events: DataFrame) -> DataFrame:
+    """Per UTC day: users who added items to the cart, those of them who did
+    not buy that day, and the cart value they left behind (sum of price times
+    quantity of their carted items, exact in cents; items without a price or
+    quantity add nothing)."""
+    zero = F.lit(0).cast("decimal(38,2)")
+    item_cents = F.coalesce(F.aggregate(
+        F.col("ecommerce.items"), zero,
+        lambda acc, it: (acc + F.coalesce(cents(it["price"]) * it["quantity"], zero)).cast("decimal(38,2)"),
+    ), zero)
+    is_cart = F.col("event") == "add_to_cart"
+    per_user = (events.groupBy(utc_date(F.col("event_datetime")).alias("event_date"), "user_id")
+                      .agg(F.max(is_cart.cast("int")).alias("carted"),
+                           F.max((F.col("event") == "purchase").cast("int")).alias("bought"),
+                           F.sum(F.when(is_cart, item_cents)).alias("cart_cents")))
+    carted = per_user.where(F.col("carted") == 1)
+    left = F.col("bought") == 0
+    return (carted.groupBy("event_date")
+                  .agg(F.count(F.lit(1)).alias("n_carters"),
+                       F.count(F.when(left, F.lit(1))).alias("n_abandoned"),
+                       cents_to_double(F.coalesce(F.sum(F.when(left, F.col("cart_cents"))),
+                                                  F.lit(0).cast("decimal(38,2)"))).alias("abandoned_value")))

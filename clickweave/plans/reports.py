@@ -193,3 +193,29 @@ def sessions_per_user_daily(spark: SparkSession, root: str) -> DataFrame:
     """Sessions (30 minutes idle ends one) per user and day over the stored events."""
     from clickweave.operators.sessions import sessions_per_user_daily as sessions
     return sessions(c.stored(spark, root))
+
+
+def cart_abandonment_daily(spark: SparkSession, root: str) -> DataFrame:
+    return rp.cart_abandonment_daily(c.stored(spark, root))
+
+
+CART_ABANDONMENT_DAILY_SQL = f"""
+WITH carts AS (
+  SELECT {_UTC_DATE} AS event_date, user_id,
+         MAX(CASE WHEN event = 'add_to_cart' THEN 1 ELSE 0 END) AS carted,
+         MAX(CASE WHEN event = 'purchase' THEN 1 ELSE 0 END) AS bought
+  FROM stored_events GROUP BY 1, 2
+), cart_value AS (
+  SELECT {_UTC_DATE} AS event_date, user_id,
+         SUM(COALESCE({_CENTS.format(v='it.price')} * it.quantity, 0)) AS cart_cents
+  FROM (SELECT event_datetime, user_id, UNNEST(ecommerce.items) AS it
+        FROM stored_events WHERE event = 'add_to_cart')
+  GROUP BY 1, 2
+)
+SELECT c.event_date, COUNT(*) AS n_carters,
+       COUNT(*) FILTER (WHERE c.bought = 0) AS n_abandoned,
+       CAST(COALESCE(SUM(CASE WHEN c.bought = 0 THEN v.cart_cents END), 0) AS DOUBLE) AS abandoned_value
+FROM carts c LEFT JOIN cart_value v ON c.event_date = v.event_date AND c.user_id = v.user_id
+WHERE c.carted = 1
+GROUP BY 1
+"""

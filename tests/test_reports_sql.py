@@ -21,6 +21,7 @@ CASES = [
     (anomaly.train_test_split, anomaly.TRAIN_TEST_SPLIT_SQL),
     (reports.conversion_funnel_daily, reports.CONVERSION_FUNNEL_DAILY_SQL),
     (reports.topic_quality_daily, reports.TOPIC_QUALITY_DAILY_SQL),
+    (reports.cart_abandonment_daily, reports.CART_ABANDONMENT_DAILY_SQL),
 ]
 
 
