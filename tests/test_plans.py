@@ -52,3 +52,20 @@ def test_day_range_prunes_partitions(spark, sf001):
     assert days and all("2026-02-02" <= d <= "2026-02-08" for d in days)
     everything = ingest.table_scan_days(spark, sf001, None, None)
     assert everything.count() == spark.read.parquet(f"{sf001}/stored_events.parquet").count()
+
+
+@pytest.mark.parametrize("job", [reports.events_per_type_daily, reports.weekday_spend_profile,
+                                 reports.user_daily_activity, ingest.enrich_weekday,
+                                 reports.conversion_funnel_daily, reports.cart_abandonment_daily])
+def test_results_do_not_depend_on_session_zone(spark, sf001, job):
+    """Days and weekdays are UTC whatever the session's time zone is."""
+    def rows():
+        df = job(spark, sf001)
+        return sorted(tuple(str(v) for v in r) for r in df.collect())
+    before = rows()
+    spark.conf.set("spark.sql.session.timeZone", "America/Los_Angeles")
+    try:
+        after = rows()
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
+    assert before == after
