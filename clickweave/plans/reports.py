@@ -57,7 +57,7 @@ def item_views_per_item(spark: SparkSession, root: str) -> DataFrame:
     """Item popularity over the product views the item-views job writes
     (redeliveries skipped), computed here in batch from the same operators."""
     views = msg.flatten_item_views(msg.with_wire(c.messages(spark, root)), keep=["seq", "message_id"])
-    return rp.item_views_per_item(msg.first_by_message(views))
+    return rp.item_views_per_item(msg.first_by_message(views.select("seq", "message_id", "item_id", "user_id")))
 
 
 def cart_adds_per_item(spark: SparkSession, root: str) -> DataFrame:
@@ -161,6 +161,7 @@ def conversion_funnel_daily(spark: SparkSession, root: str) -> DataFrame:
 def top_viewed_items(spark: SparkSession, root: str, k: int = 10) -> DataFrame:
     """Most viewed items per category over the first deliveries of the topic."""
     views = msg.flatten_item_views(msg.with_wire(c.messages(spark, root)), keep=["seq", "message_id"])
+    views = views.select("seq", "message_id", "item_category", "item_id")
     return rp.top_viewed_items(msg.first_by_message(views), k)
 
 
