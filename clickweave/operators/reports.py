@@ -185,3 +185,18 @@ def cart_abandonment_daily(events: DataFrame) -> DataFrame:
                        F.count(F.when(left, F.lit(1))).alias("n_abandoned"),
                        cents_to_double(F.coalesce(F.sum(F.when(left, F.col("cart_cents"))),
                                                   F.lit(0).cast("decimal(38,2)"))).alias("abandoned_value")))
+
+
+def sales_by_category_daily(events: DataFrame) -> DataFrame:
+    """Per UTC day and item category of purchased items: line items, units and
+    revenue (item price times quantity, exact in cents; a line without price
+    or quantity adds no revenue). Every item of every purchase counts."""
+    lines = (events.where(F.col("event") == "purchase")
+                   .select(utc_date(F.col("event_datetime")).alias("event_date"),
+                           F.explode("ecommerce.purchase.items").alias("it")))
+    revenue = cents(F.col("it.item_price")) * F.col("it.quantity")
+    return (lines.groupBy("event_date", F.col("it.item_category").alias("item_category"))
+                 .agg(F.count(F.lit(1)).alias("n_lines"),
+                      F.coalesce(F.sum("it.quantity"), F.lit(0)).cast("bigint").alias("units"),
+                      cents_to_double(F.coalesce(F.sum(revenue).cast("decimal(38,2)"),
+                                                 F.lit(0).cast("decimal(38,2)"))).alias("revenue")))

@@ -220,3 +220,17 @@ FROM carts c LEFT JOIN cart_value v ON c.event_date = v.event_date AND c.user_id
 WHERE c.carted = 1
 GROUP BY 1
 """
+
+
+def sales_by_category_daily(spark: SparkSession, root: str) -> DataFrame:
+    return rp.sales_by_category_daily(c.stored(spark, root))
+
+
+SALES_BY_CATEGORY_DAILY_SQL = f"""
+SELECT {_UTC_DATE} AS event_date, it.item_category AS item_category, COUNT(*) AS n_lines,
+       CAST(COALESCE(SUM(it.quantity), 0) AS BIGINT) AS units,
+       CAST(COALESCE(SUM({_CENTS.format(v='it.item_price')} * it.quantity), 0) AS DOUBLE) AS revenue
+FROM (SELECT event_datetime, UNNEST(ecommerce.purchase.items) AS it
+      FROM stored_events WHERE event = 'purchase')
+GROUP BY 1, 2
+"""

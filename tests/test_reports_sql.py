@@ -22,6 +22,7 @@ CASES = [
     (reports.conversion_funnel_daily, reports.CONVERSION_FUNNEL_DAILY_SQL),
     (reports.topic_quality_daily, reports.TOPIC_QUALITY_DAILY_SQL),
     (reports.cart_abandonment_daily, reports.CART_ABANDONMENT_DAILY_SQL),
+    (reports.sales_by_category_daily, reports.SALES_BY_CATEGORY_DAILY_SQL),
 ]
 
 
