@@ -2,7 +2,6 @@
 against plain-Python statements of the same rules."""
 
 import collections
-import datetime as dt
 import os
 import tempfile
 
