@@ -1,7 +1,6 @@
 """The remaining named jobs checked against exact counts, plain-Python rules,
 round trips and stated bounds."""
 
-
 import pytest
 from pyspark.sql import functions as F
 
