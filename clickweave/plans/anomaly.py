@@ -32,11 +32,15 @@ def _features_with(events: DataFrame, *extra: str) -> DataFrame:
 
 
 def clustering_model(spark: SparkSession, root: str) -> ClusterModel | None:
-    """The two-cluster model of the stored purchases (fitted once per application)."""
+    """The two-cluster model of the stored purchases, fitted once per
+    application and saved (standardisation, centres, numbering) under the
+    shared folder."""
     hit, key = c.memo(spark, "kmeans", root)
     if hit is not None:
         return hit or None
     model = fit_clusters(stored_purchase_features(c.stored(spark, root)))
+    if model is not None:
+        model.save(spark, f"{fresh_dir(spark, 'models')}/kmeans/current")
     c.remember(key, model if model is not None else False)
     return model
 
@@ -169,12 +173,15 @@ def _split_labels(spark: SparkSession, root: str) -> DataFrame:
 
 
 def anomaly_tree(spark: SparkSession, root: str):
-    """The tree fitted on the training side of the labelled table (once per application)."""
+    """The tree fitted on the training side of the labelled table, once per
+    application, and saved under the shared folder."""
     hit, key = c.memo(spark, "tree", root)
     if hit is not None:
         return hit
     train = _split_labels(spark, root).where(F.col("split") == "train")
-    return c.remember(key, tr.fit_tree(train))
+    model = tr.fit_tree(train)
+    model.write().save(f"{fresh_dir(spark, 'models')}/tree/current")
+    return c.remember(key, model)
 
 
 def tree_fit(spark: SparkSession, root: str) -> DataFrame:
