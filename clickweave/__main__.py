@@ -17,6 +17,7 @@ MODULES = (ingest, spend, reports, anomaly)
 
 
 def find_job(name: str):
+    """The job function of that name, or None."""
     for module in MODULES:
         fn = getattr(module, name, None)
         if callable(fn) and not name.startswith("_") and getattr(fn, "__module__", "") == module.__name__:
@@ -25,6 +26,7 @@ def find_job(name: str):
 
 
 def main(argv: list[str] | None = None) -> int:
+    """Runs one job; see the module docstring."""
     parser = argparse.ArgumentParser(prog="clickweave", description=__doc__.splitlines()[0])
     parser.add_argument("job")
     parser.add_argument("folder")

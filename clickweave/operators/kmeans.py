@@ -84,6 +84,7 @@ class ClusterModel:
 
 
 def complete_rows(df: DataFrame, features: tuple[str, ...] = FEATURES) -> DataFrame:
+    """Rows whose features are all non-NULL."""
     cond = F.lit(True)
     for c in features:
         cond = cond & F.col(c).isNotNull()

@@ -54,14 +54,17 @@ def events_named(parsed: DataFrame, name: str) -> DataFrame:
 
 
 def filter_item_views(parsed: DataFrame) -> DataFrame:
+    """Parsed events whose name is exactly 'view_item'."""
     return events_named(parsed, "view_item")
 
 
 def filter_add_to_cart(parsed: DataFrame) -> DataFrame:
+    """Parsed events whose name is exactly 'add_to_cart'."""
     return events_named(parsed, "add_to_cart")
 
 
 def filter_purchases(parsed: DataFrame) -> DataFrame:
+    """Parsed events whose name is exactly 'purchase'."""
     return events_named(parsed, "purchase")
 
 

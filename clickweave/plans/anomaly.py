@@ -54,10 +54,12 @@ def _centroid(model: ClusterModel | None):
 
 
 def kmeans_fit(spark: SparkSession, root: str) -> DataFrame:
+    """The two clusters of the stored purchases: sizes and centres in original units."""
     return _fit_rows(spark, clustering_model(spark, root))
 
 
 def kmeans_assign(spark: SparkSession, root: str) -> DataFrame:
+    """Each stored purchase with the id of its nearest cluster centre (1 is the anomaly cluster)."""
     model = clustering_model(spark, root)
     return (stored_purchase_features(c.stored(spark, root))
             .withColumn("centroid_id", _centroid(model)))
@@ -119,6 +121,7 @@ def _kmeans_flag(model: ClusterModel | None):
 
 
 def score_stream_kmeans(spark: SparkSession, root: str) -> DataFrame:
+    """Runs the push scoring job with the clustering model and returns the scored table."""
     out = fresh_dir(spark, "score_kmeans")
     model = clustering_model(spark, root)
     run_stages(jobs.score_queries(c.envelope_stream(spark, root), _kmeans_flag(model), f"{out}/events",
@@ -127,6 +130,7 @@ def score_stream_kmeans(spark: SparkSession, root: str) -> DataFrame:
 
 
 def anomaly_rate_daily(spark: SparkSession, root: str) -> DataFrame:
+    """Share of stored purchases in the anomaly cluster, per UTC day."""
     model = clustering_model(spark, root)
     feats = _features_with(c.stored(spark, root), "event_datetime")
     flagged = F.coalesce(_centroid(model) == 1, F.lit(False))
@@ -137,6 +141,7 @@ def anomaly_rate_daily(spark: SparkSession, root: str) -> DataFrame:
 
 
 def anomalous_users(spark: SparkSession, root: str) -> DataFrame:
+    """Users with purchases in the anomaly cluster, with counts and flagged value."""
     model = clustering_model(spark, root)
     feats = _features_with(c.stored(spark, root), "user_id")
     flagged = F.coalesce(_centroid(model) == 1, F.lit(False))
@@ -165,6 +170,7 @@ def kmeans_retrain_recent_days(spark: SparkSession, root: str, days: int = 7) ->
 # --------------------------------------------------------------------- tree
 
 def train_test_split(spark: SparkSession, root: str) -> DataFrame:
+    """The side, 'train' or 'test', of each labelled purchase, from a hash of its id."""
     return tr.train_test_split(c.labels(spark, root), 0.25, SEED).select("purchase_id", "split")
 
 
@@ -185,12 +191,14 @@ def anomaly_tree(spark: SparkSession, root: str):
 
 
 def tree_fit(spark: SparkSession, root: str) -> DataFrame:
+    """The tree's class for each training row, beside its label."""
     model = anomaly_tree(spark, root)
     train = complete_rows(_split_labels(spark, root).where(F.col("split") == "train"))
     return tr.predict(model, train).select("purchase_id", "anomaly", "predicted")
 
 
 def tree_predict(spark: SparkSession, root: str) -> DataFrame:
+    """The tree's class for every labelled purchase (NULL without all features)."""
     model = anomaly_tree(spark, root)
     return tr.predict(model, c.labels(spark, root)).select("purchase_id", "anomaly", "predicted")
 
@@ -202,10 +210,12 @@ def _test_scored(spark: SparkSession, root: str) -> DataFrame:
 
 
 def model_accuracy(spark: SparkSession, root: str) -> DataFrame:
+    """Hold-out accuracy of the tree on the test side."""
     return tr.accuracy(_test_scored(spark, root))
 
 
 def tree_confusion_matrix(spark: SparkSession, root: str) -> DataFrame:
+    """True and false positives and negatives of the tree on the test side."""
     return tr.confusion_cells(_test_scored(spark, root), "anomaly", "predicted")
 
 
@@ -243,6 +253,7 @@ def _tree_flag(model):
 
 
 def score_stream_tree(spark: SparkSession, root: str) -> DataFrame:
+    """Runs the push scoring job with the tree and returns its own scored table."""
     out = fresh_dir(spark, "score_tree")
     model = anomaly_tree(spark, root)
     run_stages(jobs.score_queries(c.envelope_stream(spark, root), _tree_flag(model), f"{out}/events",
@@ -251,12 +262,14 @@ def score_stream_tree(spark: SparkSession, root: str) -> DataFrame:
 
 
 def score_batch_tree(spark: SparkSession, root: str) -> DataFrame:
+    """Every stored purchase flagged by the tree trained on the labelled table."""
     model = anomaly_tree(spark, root)
     feats = stored_purchase_features(c.stored(spark, root))
     return tr.predict(model, feats, out="anomaly").select(*FEATURES, "anomaly")
 
 
 def model_agreement(spark: SparkSession, root: str) -> DataFrame:
+    """How often the clustering model and the tree agree on the stored purchases."""
     kmeans = clustering_model(spark, root)
     tree = anomaly_tree(spark, root)
     feats = complete_rows(stored_purchase_features(c.stored(spark, root)))

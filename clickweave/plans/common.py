@@ -22,6 +22,7 @@ def memo(spark: SparkSession, *key):
 
 
 def remember(full_key, value):
+    """Stores a value under a key made by :func:`memo`."""
     _memo[full_key] = value
     return value
 
@@ -36,30 +37,37 @@ def streamable(path: str) -> str:
 
 
 def messages(spark: SparkSession, root: str) -> DataFrame:
+    """The message topic table."""
     return read_table(spark, root, "event_messages")
 
 
 def envelopes(spark: SparkSession, root: str) -> DataFrame:
+    """The push deliveries table."""
     return read_table(spark, root, "push_envelopes")
 
 
 def stored(spark: SparkSession, root: str) -> DataFrame:
+    """The stored events table."""
     return read_table(spark, root, "stored_events")
 
 
 def labels(spark: SparkSession, root: str) -> DataFrame:
+    """The labelled purchases table."""
     return read_table(spark, root, "anomaly_labels")
 
 
 def message_stream(spark: SparkSession, root: str) -> DataFrame:
+    """The message topic table read as a stream."""
     return stream_source(spark, streamable(table_path(root, "event_messages")))
 
 
 def envelope_stream(spark: SparkSession, root: str) -> DataFrame:
+    """The push deliveries table read as a stream."""
     return envelope_source(spark, streamable(table_path(root, "push_envelopes")))
 
 
 def ecommerce_json(col: str = "ecommerce") -> Column:
+    """Nested ecommerce as JSON text."""
     return F.to_json(F.col(col)).alias("ecommerce_json")
 
 

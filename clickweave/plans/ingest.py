@@ -49,48 +49,59 @@ def register_raw_view(spark: SparkSession, raw_table: str, name: str = RAW_VIEW_
 
 
 def raw_elt_view(spark: SparkSession, root: str) -> DataFrame:
+    """Lands the topic into the raw table, then returns the typed events of the SQL view over it."""
     out = fresh_dir(spark, "raw_events")
     await_all([jobs.land_raw(c.message_stream(spark, root), f"{out}/table", f"{out}/_checkpoint")])
     return spark.table(register_raw_view(spark, f"{out}/table"))
 
 
 def decode_envelopes(spark: SparkSession, root: str) -> DataFrame:
+    """Each push delivery unwrapped: message id, decoded text or the reason it was refused."""
     return dec.decode_envelopes(c.envelopes(spark, root))
 
 
 def parse_events(spark: SparkSession, root: str) -> DataFrame:
+    """Each message body in its wire form (every leaf text), keyed by seq."""
     return msg.parse_events(c.messages(spark, root))
 
 
 def conform_events(spark: SparkSession, root: str) -> DataFrame:
+    """Each message validated against the events table: typed event or one refusal reason."""
     return cf.conform_events(c.messages(spark, root))
 
 
 def enrich_weekday(spark: SparkSession, root: str) -> DataFrame:
+    """For each JSON-object body, the sent time and its English day name."""
     return cf.enrich_weekday(c.messages(spark, root))
 
 
 def events_to_messages(spark: SparkSession, root: str) -> DataFrame:
+    """Each stored event written back as one compact JSON message body."""
     return serialize_events(c.stored(spark, root))
 
 
 def filter_item_views(spark: SparkSession, root: str) -> DataFrame:
+    """The product-view messages of the topic (event exactly 'view_item')."""
     return msg.filter_item_views(msg.parse_events(c.messages(spark, root)))
 
 
 def filter_add_to_cart(spark: SparkSession, root: str) -> DataFrame:
+    """The add-to-cart messages of the topic (event exactly 'add_to_cart')."""
     return msg.filter_add_to_cart(msg.parse_events(c.messages(spark, root)))
 
 
 def filter_purchases(spark: SparkSession, root: str) -> DataFrame:
+    """The purchase messages of the topic (event exactly 'purchase')."""
     return msg.filter_purchases(msg.parse_events(c.messages(spark, root)))
 
 
 def flatten_item_views(spark: SparkSession, root: str) -> DataFrame:
+    """Each product view as one flat row of six event fields and its first item."""
     return msg.flatten_item_views(msg.with_wire(c.messages(spark, root)), keep=["seq"])
 
 
 def purchase_values(spark: SparkSession, root: str) -> DataFrame:
+    """The value of each purchase message, keyed by user; currencies are not converted."""
     return msg.purchase_values(msg.with_wire(c.messages(spark, root)))
 
 
@@ -113,6 +124,7 @@ def enrich_rejects(spark: SparkSession, root: str) -> DataFrame:
 
 
 def item_views_stream(spark: SparkSession, root: str) -> DataFrame:
+    """Runs the product-view stream over the topic and returns the item-views table it wrote."""
     out = fresh_dir(spark, "item_views")
     await_all(jobs.item_views_queries(c.message_stream(spark, root), f"{out}/table",
                                       f"{out}/rejects", f"{out}/_checkpoints"))

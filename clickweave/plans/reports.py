@@ -15,14 +15,17 @@ from clickweave.streaming.common import await_all, latest_versions, read_version
 
 
 def purchase_features(spark: SparkSession, root: str) -> DataFrame:
+    """tax, shipping and value of every stored purchase, the model inputs."""
     return sp.purchase_features(c.stored(spark, root))
 
 
 def purchases_per_minute(spark: SparkSession, root: str) -> DataFrame:
+    """Purchases and their value per minute of event time, for a sales dashboard."""
     return rp.purchases_per_minute(c.stored(spark, root))
 
 
 def purchases_per_minute_stream(spark: SparkSession, root: str) -> DataFrame:
+    """Runs the per-minute sales stream over the topic and returns its final counts."""
     out = fresh_dir(spark, "purchases_per_minute")
     await_all([jobs.purchases_per_minute_query(c.message_stream(spark, root), f"{out}/table",
                                                f"{out}/_checkpoint")])
@@ -30,26 +33,32 @@ def purchases_per_minute_stream(spark: SparkSession, root: str) -> DataFrame:
 
 
 def ingest_rate_per_minute(spark: SparkSession, root: str) -> DataFrame:
+    """Deliveries and distinct messages per minute of publish time."""
     return rp.ingest_rate_per_minute(c.messages(spark, root))
 
 
 def purchase_value_histogram(spark: SparkSession, root: str, width: float = 1000.0) -> DataFrame:
+    """Stored purchases per fixed-width value bucket, to choose the number of clusters."""
     return rp.purchase_value_histogram(c.stored(spark, root), width)
 
 
 def purchase_value_quantiles(spark: SparkSession, root: str) -> DataFrame:
+    """Approximate quantiles of purchase value, where normal orders end and anomalies start."""
     return rp.purchase_value_quantiles(c.stored(spark, root))
 
 
 def events_per_type_daily(spark: SparkSession, root: str) -> DataFrame:
+    """Events and distinct users per UTC day and exact event name."""
     return rp.events_per_type_daily(c.stored(spark, root))
 
 
 def weekday_spend_profile(spark: SparkSession, root: str) -> DataFrame:
+    """Purchases and spend per day of the week, computed from event time."""
     return rp.weekday_spend_profile(c.stored(spark, root))
 
 
 def funnel_counts_per_user(spark: SparkSession, root: str) -> DataFrame:
+    """Per user, product views, cart additions and purchases."""
     return rp.funnel_counts_per_user(c.stored(spark, root))
 
 
@@ -61,18 +70,22 @@ def item_views_per_item(spark: SparkSession, root: str) -> DataFrame:
 
 
 def cart_adds_per_item(spark: SparkSession, root: str) -> DataFrame:
+    """Cart additions and units per item over every item of the stored cart events."""
     return rp.cart_adds_per_item(c.stored(spark, root))
 
 
 def approx_active_users_per_day(spark: SparkSession, root: str) -> DataFrame:
+    """Estimated distinct active users per UTC day, from mergeable sketches."""
     return rp.approx_active_users_per_day(c.stored(spark, root))
 
 
 def rejects_by_reason(spark: SparkSession, root: str) -> DataFrame:
+    """How many messages each refusal reason takes, with NULL for accepted ones."""
     return rp.rejects_by_reason(cf.conform_events(c.messages(spark, root)))
 
 
 def user_daily_activity(spark: SparkSession, root: str) -> DataFrame:
+    """Per user and UTC day: events, purchases and spend."""
     return rp.user_daily_activity(c.stored(spark, root))
 
 
@@ -155,6 +168,7 @@ FROM stored_events GROUP BY 1, 2
 
 
 def conversion_funnel_daily(spark: SparkSession, root: str) -> DataFrame:
+    """Per UTC day: viewers, cart users and buyers, and the share of viewers who bought."""
     return rp.conversion_funnel_daily(c.stored(spark, root))
 
 
@@ -166,6 +180,7 @@ def top_viewed_items(spark: SparkSession, root: str, k: int = 10) -> DataFrame:
 
 
 def topic_quality_daily(spark: SparkSession, root: str) -> DataFrame:
+    """Per UTC publish day: deliveries, distinct ids, distinct bodies and non-object bodies."""
     return rp.topic_quality_daily(c.messages(spark, root))
 
 
@@ -197,6 +212,7 @@ def sessions_per_user_daily(spark: SparkSession, root: str) -> DataFrame:
 
 
 def cart_abandonment_daily(spark: SparkSession, root: str) -> DataFrame:
+    """Per UTC day: users who carted, those who did not buy, and the value left in carts."""
     return rp.cart_abandonment_daily(c.stored(spark, root))
 
 
@@ -223,6 +239,7 @@ GROUP BY 1
 
 
 def sales_by_category_daily(spark: SparkSession, root: str) -> DataFrame:
+    """Per UTC day and item category: purchased lines, units and revenue."""
     return rp.sales_by_category_daily(c.stored(spark, root))
 
 

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession, functions as F, types as T
 
 
 def table_exists(spark: SparkSession, path: str) -> bool:
+    """True when a table folder exists at ``path``."""
     hpath, fs = _fs(spark, path)
     return fs.exists(hpath)
 

@@ -91,6 +91,7 @@ def spend_panes_stream(messages: DataFrame, every: int = 10) -> DataFrame:
 
 def spend_panes_query(messages: DataFrame, table: str, checkpoint: str, every: int = 10,
                       trigger: dict | None = None) -> StreamingQuery:
+    """Starts the spend-pane stream into an append-only table."""
     return start(spend_panes_stream(messages, every), checkpoint, trigger, path=table)
 
 
@@ -151,6 +152,7 @@ def refused_deliveries(checked: DataFrame) -> DataFrame:
 
 
 def stored_events_of(checked: DataFrame, horizon: str = "7 days") -> DataFrame:
+    """Accepted deliveries once per message id, as typed events with event_date."""
     once = _accepted_once(checked, horizon)
     typed = [F.col("t_" + c).alias(c) for c in TYPED_COLUMNS]
     return once.select(*typed).withColumn("event_date", utc_date(F.col("event_datetime")))
