@@ -64,24 +64,49 @@ def _fs(spark, path: str):
     return hpath, hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
 
 
-def _complete_attempts(spark, path: str) -> dict[int, str]:
-    """batch id -> folder of its first attempt that finished (has _SUCCESS)."""
+def _finished_attempt(spark, folder: str) -> str | None:
+    """The first attempt folder under ``folder`` that finished (has _SUCCESS)."""
+    root, fs = _fs(spark, folder)
+    if not fs.exists(root):
+        return None
+    for attempt in sorted(fs.listStatus(root), key=lambda st: st.getPath().getName()):
+        marker = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(attempt.getPath(), "_SUCCESS")
+        if attempt.isDirectory() and fs.exists(marker):
+            return attempt.getPath().toString()
+    return None
+
+
+def _numbered_folders(spark, path: str, prefix: str) -> list[int]:
     root, fs = _fs(spark, path)
-    out: dict[int, str] = {}
     if not fs.exists(root):
-        return out
-    for batch in fs.listStatus(root):
-        name = batch.getPath().getName()
-        if not (batch.isDirectory() and name.startswith("batch_id=") and name[9:].isdigit()):
-            continue
-        for attempt in sorted(fs.listStatus(batch.getPath()), key=lambda st: st.getPath().getName()):
-            marker = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(attempt.getPath(), "_SUCCESS")
-            if attempt.isDirectory() and fs.exists(marker):
-                out[int(name[9:])] = attempt.getPath().toString()
-                break
+        return []
+    out = []
+    for st in fs.listStatus(root):
+        name = st.getPath().getName()
+        if st.isDirectory() and name.startswith(prefix) and name[len(prefix):].isdigit():
+            out.append(int(name[len(prefix):]))
+    return sorted(out)
+
+
+def _complete_attempts(spark, path: str, after: int = -1) -> dict[int, str]:
+    """batch id -> its first finished attempt, for batches after ``after``."""
+    out = {}
+    for b in _numbered_folders(spark, path, "batch_id="):
+        if b > after:
+            done = _finished_attempt(spark, f"{path}/batch_id={b}")
+            if done:
+                out[b] = done
     return out
 
 
+def _latest_snapshot(spark, path: str) -> tuple[int, str] | None:
+    for upto in reversed(_numbered_folders(spark, f"{path}/_snapshots", "upto=")):
+        done = _finished_attempt(spark, f"{path}/_snapshots/upto={upto}")
+        if done:
+            return upto, done
+    return None
+
+
 def versioned_writer(path: str):
     """A foreachBatch writer for update-mode aggregations: each micro-batch's
     changed rows go to ``batch_id=N/attempt=<id>``. A batch replayed after a
@@ -89,27 +114,59 @@ def versioned_writer(path: str):
     is left in place and ignored by readers. Nothing is overwritten."""
     def write(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        if batch_id in _complete_attempts(spark, path):
+        if _finished_attempt(spark, f"{path}/batch_id={batch_id}"):
             return
         attempt = uuid.uuid4().hex[:12]
         batch.write.mode("errorifexists").parquet(f"{path}/batch_id={batch_id}/attempt={attempt}")
     return write
 
 
-def read_versions(spark, path: str, schema=None) -> DataFrame:
-    """All finished micro-batch outputs written by :func:`versioned_writer`,
-    with their ``batch_id``."""
-    done = _complete_attempts(spark, path)
-    reader = spark.read.option("basePath", path)
-    if schema is not None:
-        reader = reader.schema(schema)
-    if not done:
+def read_versions(spark, path: str) -> DataFrame:
+    """Every row written by :func:`versioned_writer` that readers still need,
+    with its ``batch_id``: the latest snapshot (see :func:`compact_versions`)
+    and the finished batches after it."""
+    snap = _latest_snapshot(spark, path)
+    upto = snap[0] if snap else -1
+    parts = []
+    done = _complete_attempts(spark, path, after=upto)
+    if done:
+        batches = spark.read.option("basePath", path).parquet(*done.values()).drop("attempt")
+        parts.append(batches.withColumn("batch_id", F.col("batch_id").cast("bigint")))
+    if snap:
+        parts.append(spark.read.parquet(snap[1]).withColumn("batch_id", F.col("batch_id").cast("bigint")))
+    if not parts:
         raise FileNotFoundError(f"no finished batch under {path}")
-    return reader.parquet(*done.values()).drop("attempt")
+    out = parts[0]
+    for extra in parts[1:]:
+        out = out.unionByName(extra)
+    return out
 
 
-def latest_versions(df: DataFrame, key_cols: list[str]) -> DataFrame:
-    """The newest row per key from a table written by :func:`versioned_writer`."""
+def _newest_rows(df: DataFrame, key_cols: list[str]) -> DataFrame:
     others = [c for c in df.columns if c not in key_cols and c != "batch_id"]
-    last = F.max_by(F.struct(*others), F.col("batch_id"))
+    last = F.max_by(F.struct(*others, "batch_id"), F.col("batch_id"))
     return df.groupBy(*key_cols).agg(last.alias("_v")).select(*key_cols, "_v.*")
+
+
+def compact_versions(spark, path: str, key_cols: list[str]) -> str | None:
+    """Writes the newest row per key over every finished batch as a snapshot
+    (``_snapshots/upto=N``), so later reads start from it instead of reading
+    every batch since the stream began. Runs beside the stream; nothing is
+    deleted, and a snapshot that did not finish is ignored."""
+    done = _complete_attempts(spark, path)
+    if not done:
+        return None
+    upto = max(done)
+    snap = _latest_snapshot(spark, path)
+    if snap and snap[0] >= upto:
+        return snap[1]
+    rows = _newest_rows(read_versions(spark, path), key_cols)
+    rows = rows.where(F.col("batch_id") <= upto)
+    out = f"{path}/_snapshots/upto={upto}/attempt={uuid.uuid4().hex[:12]}"
+    rows.write.mode("errorifexists").parquet(out)
+    return out
+
+
+def latest_versions(df: DataFrame, key_cols: list[str]) -> DataFrame:
+    """The newest row per key from :func:`read_versions` (without batch_id)."""
+    return _newest_rows(df, key_cols).drop("batch_id")

@@ -215,3 +215,26 @@ def test_enrich_restart(spark, sf001):
         lambda src, out: jobs.enrich_queries(envelope_source(spark, src, 1), f"{out}/e", f"{out}/r", f"{out}/ck"),
         lambda out: spark.read.parquet(f"{out}/e").select("event_datetime", "event", "user_id",
                                                           F.to_json("ecommerce").alias("e")))
+
+
+def test_user_spend_with_compaction(spark, topic):
+    """Compacting the per-batch totals between runs changes nothing that
+    readers see, and later batches still win over the snapshot."""
+    from clickweave.streaming.common import compact_versions
+    folder, _ = topic
+    full = _out()
+    await_all([jobs.user_spend_query(_src(spark, folder), f"{full}/t", f"{full}/ck")])
+    want = latest_versions(read_versions(spark, f"{full}/t"), ["user_id"])
+
+    partial_src = tempfile.mkdtemp(prefix="stream-src-")
+    out = _out()
+    names = sorted(os.listdir(folder))
+    for i, name in enumerate(names):
+        os.symlink(f"{folder}/{name}", f"{partial_src}/{name}")
+        if i == 1:
+            await_all([jobs.user_spend_query(_src(spark, partial_src), f"{out}/t", f"{out}/ck")])
+            assert compact_versions(spark, f"{out}/t", ["user_id"]) is not None
+    await_all([jobs.user_spend_query(_src(spark, partial_src), f"{out}/t", f"{out}/ck")])
+    got = latest_versions(read_versions(spark, f"{out}/t"), ["user_id"])
+    assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
+    assert os.path.isdir(f"{out}/t/_snapshots")
