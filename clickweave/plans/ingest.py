@@ -158,6 +158,11 @@ def table_scan_days(spark: SparkSession, root: str, start_day: str | None = "202
     return c.events_with_json(df, extra=["event_date"])
 
 
+def table_scan(spark: SparkSession, root: str) -> DataFrame:
+    """Every stored event, read through the day-partitioned table."""
+    return table_scan_days(spark, root, None, None)
+
+
 def stream_fan_out(spark: SparkSession, root: str) -> DataFrame:
     """One topic feeding the raw, item-view and spend sinks, each a query with
     its own checkpoint; returns the row count of each sink."""
