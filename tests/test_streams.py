@@ -238,3 +238,27 @@ def test_user_spend_with_compaction(spark, topic):
     got = latest_versions(read_versions(spark, f"{out}/t"), ["user_id"])
     assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
     assert os.path.isdir(f"{out}/t/_snapshots")
+
+
+@pytest.mark.parametrize("n,cuts", [(9, [4]), (10, [9]), (19, [3, 10]), (20, [10]), (25, [1, 2, 19])])
+def test_pane_counts_whatever_the_batches(spark, n, cuts):
+    """A user with n purchases gets floor(n / 10) panes, however the purchases
+    are cut into micro-batches, each with the running total so far."""
+    import datetime as dt
+    import json
+    # Made-up purchase messages for one user, values 1.10, 2.10, ...
+    rows = []
+    for i in range(n):
+        body = {"event_datetime": "2026-03-02 10:00:00", "event": "purchase", "user_id": "U1",
+                "ecommerce": {"purchase": {"value": round(i + 1.1, 2)}}}
+        rows.append((i, f"m{i}", dt.datetime(2026, 3, 2, 10, 0, i % 60), json.dumps(body)))
+    folder = tempfile.mkdtemp(prefix="stream-src-")
+    bounds = [0, *cuts, n]
+    for k in range(len(bounds) - 1):
+        part = rows[bounds[k]:bounds[k + 1]]
+        spark.createDataFrame(part, MESSAGE_SCHEMA).coalesce(1).write.parquet(f"{folder}/part-{k:03d}")
+    out = _out()
+    await_all([jobs.spend_panes_query(_src(spark, folder), f"{out}/t", f"{out}/ck")])
+    got = sorted((r.n_purchases, round(r.summed_value, 2)) for r in spark.read.parquet(f"{out}/t").collect())
+    want = [(m, round(sum(i + 1.1 for i in range(m)), 2)) for m in range(10, n + 1, 10)]
+    assert got == want
