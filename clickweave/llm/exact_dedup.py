@@ -8,7 +8,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import TaskContext
-from pyspark.sql import DataFrame, functions as F
+from pyspark.sql import Column, DataFrame, Window, functions as F
 
 from clickweave.session import stored
 
@@ -76,6 +76,10 @@ def _neighbour_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
         yield run(True)
 
 
+def _normal(text_col: str) -> Column:
+    return F.regexp_replace(F.coalesce(F.col(text_col), F.lit("")), WHITE_SPACE, "")
+
+
 def exact_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Names for every row the document that stays among those of equal text.
 
@@ -95,7 +99,7 @@ def exact_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
     """
     rows = docs.select(
         F.col(id_col).cast("long").alias("doc_id"),
-        F.regexp_replace(F.coalesce(F.col(text_col), F.lit("")), WHITE_SPACE, "").alias("norm"),
+        _normal(text_col).alias("norm"),
         F.char_length(F.coalesce(F.col(text_col), F.lit(""))).cast("long").alias("chars"))
     rows = rows.select("*", F.sha2("norm", 256).alias("text_sha256"),
                        F.substring("norm", 1, PREFIX_CHARS).alias("prefix"))
@@ -115,3 +119,12 @@ def exact_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
         F.coalesce("total", "group_size").alias("group_size"),
         (F.col("head") & F.coalesce(F.col("edge") == F.col("edge_best"), F.lit(True))).alias("kept"),
         "text_sha256")
+
+
+def drop_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """The rows of ``docs``, all columns, that stay by :func:`exact_duplicates`; of a repeated row, one."""
+    kept = exact_duplicates(docs, id_col, text_col).where("kept").select(
+        F.col("doc_id").alias(id_col), F.col("text_sha256").alias("_digest"))
+    rows = docs.withColumn("_digest", F.sha2(_normal(text_col), 256)).join(kept, [id_col, "_digest"], "left_semi")
+    copy = F.row_number().over(Window.partitionBy(id_col, "_digest").orderBy(F.desc(F.char_length(text_col))))
+    return rows.withColumn("_copy", copy).where("_copy = 1").select(*(F.col(f"`{c}`") for c in docs.columns))

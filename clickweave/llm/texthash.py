@@ -8,6 +8,8 @@ compiled code and their memory a small multiple of one batch.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
 import xxhash
@@ -20,6 +22,22 @@ _SPACE = np.zeros(256, dtype=bool)
 _SPACE[list(SPACES)] = True
 _LOWER = np.arange(256, dtype=np.uint8)
 _LOWER[65:91] += 32
+NOT_SPACE = ~_SPACE
+LETTER = np.zeros(256, dtype=bool)
+LETTER[[*range(65, 91), *range(97, 123), *range(128, 256)]] = True
+
+
+def small_batches(batches: Iterator[pa.RecordBatch], column: str = "text",
+                  limit: int = 1 << 22) -> Iterator[pa.RecordBatch]:
+    """The same rows in batches of about ``limit`` bytes of text, or of one longer row."""
+    for batch in batches:
+        if batch.num_rows:
+            ends = text_buffer(batch[column])[1]
+            at = 0
+            while at < batch.num_rows:
+                to = max(at + 1, int(np.searchsorted(ends, ends[at] + limit, "right")) - 1)
+                yield batch.slice(at, to - at)
+                at = to
 
 
 def text_buffer(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -45,9 +63,13 @@ def mix(h: np.ndarray) -> np.ndarray:
     return h ^ (h >> np.uint64(31))
 
 
-def word_bounds(raw: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Start and end of every word, and the number of words before each row."""
-    inner = ~_SPACE[raw]
+def word_bounds(raw: np.ndarray, offsets: np.ndarray,
+                inside: np.ndarray = NOT_SPACE) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Start and end of every word, and the number of words before each row.
+
+    ``inside`` says for each of the 256 bytes whether it belongs to words.
+    """
+    inner = inside[raw]
     first, last = inner.copy(), inner.copy()
     if len(raw):
         first[1:] &= ~inner[:-1]
