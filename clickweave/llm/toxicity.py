@@ -106,10 +106,12 @@ def _find_stems(sample: DataFrame, voters: int) -> np.ndarray:
     return np.sort(best["stem"].to_numpy().view(np.uint64))
 
 
-def _label_model(votes: np.ndarray, labels: np.ndarray, rounds: int = 15,
+def _label_model(votes: np.ndarray, labels: np.ndarray, docs: np.ndarray, rounds: int = 15,
                  annotator: float = 0.95) -> tuple[np.ndarray, np.ndarray]:
     """The probability that each document is toxic, and each voter's accuracy.
 
+    A row of ``votes`` and ``labels`` stands for as many documents as ``docs`` says.
+
     A hidden class generates all votes. Expectation maximisation estimates how
     often each voter fires in either class; the known label is one more voter,
     of accuracy ``annotator``. Voters whose votes go together within the
@@ -120,11 +122,11 @@ def _label_model(votes: np.ndarray, labels: np.ndarray, rounds: int = 15,
     p = np.where(labels > 0.5, annotator, 1 - annotator)
     votes = votes.astype(np.float32)
     for _ in range(rounds):
-        yes, no = p.sum(), (1 - p).sum()
-        a = (p @ votes + 0.1) / (yes + 0.2)
-        b = ((1 - p) @ votes + 0.1) / (no + 0.2)
+        yes, no = docs @ p, docs @ (1 - p)
+        a = ((docs * p) @ votes + 0.1) / (yes + 0.2)
+        b = ((docs * (1 - p)) @ votes + 0.1) / (no + 0.2)
         expected = np.outer(p, a) + np.outer(1 - p, b)
-        left = (votes - expected).astype(np.float32)
+        left = ((votes - expected) * np.sqrt(docs)[:, None]).astype(np.float32)
         size = np.sqrt((left ** 2).sum(axis=0)) + 1e-6
         together = (left.T @ left / np.outer(size, size)) ** 2
         say = 1 / np.maximum(together.sum(axis=1), 1)
@@ -132,17 +134,18 @@ def _label_model(votes: np.ndarray, labels: np.ndarray, rounds: int = 15,
         silent = say * np.log((1 - a) / (1 - b))
         logit = np.log(yes / no) + truth + votes @ (fired - silent) + silent.sum()
         p = 1 / (1 + np.exp(-np.clip(logit, -30, 30)))
-    prior = p.mean()
+    prior = docs @ p / docs.sum()
     return p, (prior * a + (1 - prior) * (1 - b))
 
 
-def _linear(votes: np.ndarray, target: np.ndarray, steps: int = 1500, rate: float = 0.1,
+def _linear(votes: np.ndarray, target: np.ndarray, docs: np.ndarray, steps: int = 1500, rate: float = 0.1,
             decay: float = 2e-5) -> tuple[np.ndarray, float]:
     """Logistic regression on the posterior labels by Adam."""
     x = np.column_stack([votes, np.ones(len(votes))]).astype(np.float32)
+    share = docs / docs.sum()
     w, m, v = (np.zeros(x.shape[1]) for _ in range(3))
     for step in range(1, steps + 1):
-        g = x.T @ ((1 / (1 + np.exp(-np.clip(x @ w, -30, 30))) - target) / len(x)) + decay * np.append(w[:-1], 0)
+        g = x.T @ ((1 / (1 + np.exp(-np.clip(x @ w, -30, 30))) - target) * share) + decay * np.append(w[:-1], 0)
         m, v = 0.9 * m + 0.1 * g, 0.999 * v + 0.001 * g * g
         w -= rate * (m / (1 - 0.9 ** step)) / (np.sqrt(v / (1 - 0.999 ** step)) + 1e-8)
     return w[:-1], float(w[-1])
@@ -165,15 +168,17 @@ def fit_toxicity(sample: DataFrame, voters: int = 768) -> ToxicityModel:
             yield pa.record_batch([batch["label"], pa.array(np.split(by, cuts), pa.list_(pa.int64()))],
                                   names=["label", "votes"])
 
-    table = sample.mapInArrow(cast, "label double, votes array<long>").orderBy("label", "votes").toArrow()
+    table = sample.mapInArrow(cast, "label double, votes array<long>").groupBy("label", "votes").agg(
+        F.count("*").alias("docs")).orderBy("label", "votes").toArrow()
+    docs = np.array(table["docs"].to_pylist(), dtype=float)
     labels, given = np.array(table["label"].to_pylist(), dtype=float), table["votes"].to_pylist()
     votes = np.zeros((len(labels), len(stems) + len(SHOUTS)), dtype=np.float32)
     for i, own in enumerate(given):
         votes[i, own] = 1
     if not len(labels):
         return ToxicityModel(stems, np.zeros(votes.shape[1]), 0.0, np.full(votes.shape[1], 0.5))
-    posterior, accuracies = _label_model(votes, labels)
-    return ToxicityModel(stems, *_linear(votes, posterior), accuracies)
+    posterior, accuracies = _label_model(votes, labels, docs)
+    return ToxicityModel(stems, *_linear(votes, posterior, docs), accuracies)
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel, id_col: str = "doc_id",
