@@ -11,6 +11,7 @@ from math import log
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, functions as F
 
 from clickweave.llm.texthash import small_batches
@@ -315,13 +316,35 @@ def encode(docs: DataFrame, model: PieceModel, nbest: int = 4, id_col: str = "do
     return rows.mapInArrow(run, f"doc_id {kind}, ids array<int>, nbest {_NBEST}")
 
 
+def decoded_texts(ids: pa.Array, content: list[bytes]) -> pa.Array:
+    """The texts behind lists of ids, without the blank that encoding puts in front."""
+    pool = np.frombuffer(b"".join(content), np.uint8)
+    sizes = np.array(list(map(len, content)))
+    starts = np.cumsum(sizes) - sizes
+    flat = ids.flatten().to_numpy(zero_copy_only=False)
+    counts = np.diff(ids.offsets.to_numpy())
+    after = np.concatenate(([0], np.cumsum(sizes[flat])))
+    data = pool[np.arange(after[-1]) + np.repeat(starts[flat] - after[:-1], sizes[flat])]
+    bounds = after[np.concatenate(([0], np.cumsum(counts)))]
+    full = np.diff(bounds) > 0
+    data = np.delete(data, bounds[:-1][full])
+    bounds = bounds - np.concatenate(([0], np.cumsum(full)))
+    raw = pa.LargeBinaryArray.from_buffers(
+        pa.large_binary(), len(ids), [None, pa.py_buffer(bounds.astype(np.int64)), pa.py_buffer(data)])
+    try:
+        texts = raw.cast(pa.string())
+    except pa.ArrowInvalid:  # ids whose bytes are no whole characters
+        texts = pa.array([x.decode("utf-8", "replace") for x in raw.to_pylist()], pa.string())
+    return pc.if_else(ids.is_valid(), texts, None)
+
+
 def decode(encoded: DataFrame, model: PieceModel, ids_col: str = "ids") -> DataFrame:
-    """Adds ``text``: the exact text behind the ids. Null ids give a null text; unknown ids add nothing."""
-    @F.pandas_udf("string")
-    def text_of(ids):
-        table = model.content
-        texts = (None if own is None else b"".join(map(table.__getitem__, own.tolist())) for own in ids)
-        return ids.__class__([None if t is None else t[1:].decode("utf-8", "replace") for t in texts], dtype=object)
+    """Adds ``text``: the exact text behind the ids. Null ids give a null text, control pieces add nothing."""
+    content = model.content
+
+    @F.arrow_udf("string")
+    def text_of(ids: pa.Array) -> pa.Array:
+        return decoded_texts(ids, content)
 
     return encoded.withColumn("text", text_of(F.col(ids_col)))
 
