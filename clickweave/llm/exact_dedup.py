@@ -125,6 +125,8 @@ def drop_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     """The rows of ``docs``, all columns, that stay by :func:`exact_duplicates`; of a repeated row, one."""
     kept = exact_duplicates(docs, id_col, text_col).where("kept").select(
         F.col("doc_id").alias(id_col), F.col("text_sha256").alias("_digest"))
-    rows = docs.withColumn("_digest", F.sha2(_normal(text_col), 256)).join(kept, [id_col, "_digest"], "left_semi")
-    copy = F.row_number().over(Window.partitionBy(id_col, "_digest").orderBy(F.desc(F.char_length(text_col))))
-    return rows.withColumn("_copy", copy).where("_copy = 1").select(*(F.col(f"`{c}`") for c in docs.columns))
+    rows = docs.select(F.col(f"`{id_col}`").alias(id_col), F.sha2(_normal(text_col), 256).alias("_digest"),
+                       F.char_length(text_col).alias("_chars"), F.struct(*(F.col(f"`{c}`") for c in docs.columns)).alias("_row"))
+    copy = F.row_number().over(Window.partitionBy(id_col, "_digest").orderBy(F.desc("_chars")))
+    return (rows.join(kept, [id_col, "_digest"], "left_semi").withColumn("_copy", copy).where("_copy = 1")
+            .select("_row.*"))
