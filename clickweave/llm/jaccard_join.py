@@ -15,7 +15,8 @@ from clickweave.session import stored
 
 COUNT_PARTS = 8
 SIZE_STEP = 1.5
-_SETS = "doc_id long, n long, set_hash binary, keys array<long>"
+PARITY_WORDS = 8
+_SETS = "doc_id long, n long, set_hash binary, keys array<long>, parity array<long>"
 
 
 def _fragments(n: float, percent: int) -> int:
@@ -52,6 +53,16 @@ def _segment_keys(grams: np.ndarray, percent: int) -> np.ndarray:
     return np.concatenate(out).view(np.int64)
 
 
+def _parity(grams: np.ndarray) -> np.ndarray:
+    """512 bits: whether the number of members in each of 512 hash ranges is odd.
+
+    Each member that only one of two sets has flips one bit, so the sets differ
+    in at least as many members as their parities differ in bits.
+    """
+    odd = np.bincount((grams >> np.uint64(55)).astype(np.int64), minlength=64 * PARITY_WORDS) & 1
+    return np.packbits(odd.astype(bool)).view(np.int64)
+
+
 def _set_rows(batches: Iterator[pa.RecordBatch], width: int, percent: int) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for at in range(0, batch.num_rows, 1000):
@@ -61,8 +72,9 @@ def _set_rows(batches: Iterator[pa.RecordBatch], width: int, percent: int) -> It
                       if len(s) else None for s in sets]
             yield pa.record_batch([
                 part["doc_id"], pa.array([len(s) for s in sets], pa.int64()), pa.array(hashes, pa.binary()),
-                pa.array([_segment_keys(s, percent) for s in sets], pa.list_(pa.int64()))],
-                names=["doc_id", "n", "set_hash", "keys"])
+                pa.array([_segment_keys(s, percent) for s in sets], pa.list_(pa.int64())),
+                pa.array([_parity(s) for s in sets], pa.list_(pa.int64()))],
+                names=["doc_id", "n", "set_hash", "keys", "parity"])
 
 
 def _gram_parts(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[pa.RecordBatch]:
@@ -81,8 +93,11 @@ def _gram_parts(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[pa.Re
 
 def _may_link(a: str, b: str, percent: int) -> str:
     """Whether two sets can still reach the threshold: at most the members that
-    also occur elsewhere (``core``) can be common to both."""
-    return f"{100 + percent} * least({a}.core, {b}.core) >= {percent} * ({a}.n + {b}.n)"
+    also occur elsewhere (``core``) can be common to both, and at least as many
+    differ as their parities do."""
+    apart = " + ".join(f"bit_count({a}.parity[{i}] ^ {b}.parity[{i}])" for i in range(PARITY_WORDS))
+    return (f"{100 + percent} * least({a}.core, {b}.core) >= {percent} * ({a}.n + {b}.n) "
+            f"and {100 + percent} * ({apart}) <= {100 - percent} * ({a}.n + {b}.n)")
 
 
 def _overlaps(pairs: DataFrame, grams: DataFrame) -> DataFrame:
@@ -133,8 +148,10 @@ def similar_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
     single = (grams.select("doc_id", F.explode("grams").alias("gram")).groupBy("gram")
               .agg(F.min("doc_id").alias("doc_id"), F.max("doc_id").alias("other")).where("doc_id = other")
               .groupBy("doc_id").agg(F.count("*").alias("single")))
-    open_keys = members.join(single, "doc_id", "left").select(
-        "key", "doc_id", "n", (F.col("n") - F.coalesce("single", F.lit(0))).alias("core"),
+    known = (sets.join(ids, "doc_id", "left_semi").groupBy("doc_id").agg(F.min("parity").alias("parity"))
+             .join(single, "doc_id", "left"))
+    open_keys = members.join(known, "doc_id").select(
+        "key", "doc_id", "n", (F.col("n") - F.coalesce("single", F.lit(0))).alias("core"), "parity",
         F.col("doc_id").alias("component"))
     links = None
     pivots_per_key = 1
@@ -144,10 +161,10 @@ def similar_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
         open_keys = stored(
             open_keys.join(useful.where("one < other"), "key")
             .where(f"{100 + percent} * core >= {percent} * (n + least_n)")
-            .select("key", "doc_id", "n", "core", "component"), "open_keys")
+            .select("key", "doc_id", "n", "core", "parity", "component"), "open_keys")
         if open_keys.isEmpty():
             break
-        nearest = F.min(F.struct((F.col("n") - F.col("core")).alias("apart"), "doc_id", "n", "core", "component"))
+        nearest = F.min(F.struct((F.col("n") - F.col("core")).alias("apart"), "doc_id", "n", "core", "parity", "component"))
         pivots = stored(open_keys.groupBy("key", F.pmod(F.xxhash64("doc_id"), F.lit(pivots_per_key)).alias("share"))
                         .agg(nearest.alias("p")).select("key", "p.*"), "pivots")
         pairs = (open_keys.alias("m").join(pivots.alias("p"), F.expr(
