@@ -15,7 +15,7 @@ def cents(value: Column) -> Column:
     binary 35.42499..), then rounded half up. Infinite, NaN or out-of-range
     values give NULL instead of failing the job.
     """
-    return F.round(value.try_cast("decimal(38,10)"), 2).cast(CENTS_TYPE)
+    return F.coalesce(F.round(value.try_cast("decimal(38,10)"), 2).cast(CENTS_TYPE), value.try_cast(CENTS_TYPE))
 
 
 def cents_to_double(total: Column) -> Column:

@@ -9,8 +9,6 @@ _EDGE_CHARS = " \t\r\n"
 # A JSON number or numeric text: optional sign, digits with an optional
 # fraction, optional exponent.
 NUMBER_PATTERN = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
-# A whole number: up to 18 digits, optionally followed by a point and zeros.
-WHOLE_PATTERN = r"^[+-]?[0-9]{1,18}(\.0*)?$"
 
 
 def trim_ws(col: Column) -> Column:
@@ -18,9 +16,17 @@ def trim_ws(col: Column) -> Column:
     return F.btrim(col, F.lit(_EDGE_CHARS))
 
 
-def is_json_object(text: Column) -> Column:
-    """True when the text parses as a JSON object (not an array or scalar)."""
-    return F.json_object_keys(text).isNotNull()
+def json_object_sql(text: str, kind: str = "MAP<STRING, STRING>") -> str:
+    """SQL for a text parsed as exactly one JSON object, or NULL.
+
+    Spaces and line breaks around the object are allowed. The parser alone would
+    accept single quotes and ignore whatever follows the object; read as the
+    only element of an array, such texts are refused.
+    """
+    body = f"btrim({text}, ' \\t\\r\\n')"
+    parsed = f"from_json(concat('[', {body}, ']'), 'ARRAY<{kind}>', map('allowSingleQuotes', 'false'))"
+    one = f"get(filter(array({parsed}), found -> size(found) = 1), 0)[0]"
+    return f"CASE WHEN startswith({body}, '{{') AND endswith({body}, '}}') THEN {one} END"
 
 
 def is_number_text(text: Column) -> Column:
@@ -28,17 +34,6 @@ def is_number_text(text: Column) -> Column:
     return F.trim(text).rlike(NUMBER_PATTERN)
 
 
-def is_whole_text(text: Column) -> Column:
-    """True when a leaf's text is a whole number of at most 18 digits
-    (``12`` or ``12.0``), so it fits in a BIGINT."""
-    return F.trim(text).rlike(WHOLE_PATTERN)
-
-
 def number_value(text: Column) -> Column:
     """The double a numeric leaf holds; NULL when absent or not a number."""
     return F.when(is_number_text(text), F.trim(text).try_cast("double"))
-
-
-def whole_value(text: Column) -> Column:
-    """The BIGINT a whole-number leaf holds; NULL when absent or not whole."""
-    return F.when(is_whole_text(text), F.regexp_extract(F.trim(text), r"^[+-]?[0-9]+", 0).cast("bigint"))

@@ -6,7 +6,7 @@ from __future__ import annotations
 from pyspark.sql import Column, functions as F
 
 # year-month-day hour:minute:second; four-digit year, one or two digits elsewhere.
-_WIRE_TIME = r"^([0-9]{4})-([0-9]{1,2})-([0-9]{1,2}) ([0-9]{1,2}):([0-9]{1,2}):([0-9]{1,2})$"
+_WIRE_TIME = r"^([0-9]{4})-([0-9]{1,2})-([0-9]{1,2}) ([0-9]{1,2}):([0-9]{1,2}):([0-5]?[0-9])$"
 
 
 def _parts(text: Column) -> list[Column]:

@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, functions as F
 
 from clickweave.functions import parse_event_time, weekday_name
-from clickweave.functions.text import NUMBER_PATTERN, WHOLE_PATTERN
+from clickweave.functions.text import NUMBER_PATTERN, json_object_sql
 from clickweave.operators.messages import WIRE_COLUMNS, with_wire
 from clickweave.schemas import (
     ECOMMERCE_FIELDS, EVENT_FIELDS, PURCHASE_FIELDS, PURCHASE_ITEM_FIELDS, VIEW_ITEM_FIELDS,
@@ -28,7 +28,7 @@ TYPED_COLUMNS = ["event_datetime", "event", "user_id", "client_id", "page", "pag
 
 _RAW_ECOMMERCE = "items ARRAY<STRING>, purchase STRING"
 _RAW_PURCHASE = "items ARRAY<STRING>"
-_WIRE_TIME = r"^([0-9]{4})-([0-9]{1,2})-([0-9]{1,2}) ([0-9]{1,2}):([0-9]{1,2}):([0-9]{1,2})$"
+_WIRE_TIME = r"^([0-9]{4})-([0-9]{1,2})-([0-9]{1,2}) ([0-9]{1,2}):([0-9]{1,2}):([0-5]?[0-9])$"
 
 
 def _q(name: str) -> str:
@@ -40,7 +40,9 @@ def _is_number(x: str) -> str:
 
 
 def _is_whole(x: str) -> str:
-    return f"(trim({x}) RLIKE r'{WHOLE_PATTERN}')"
+    """A number without a fraction, however it is written, that fits a BIGINT."""
+    exact = f"try_cast(trim({x}) AS DECIMAL(38, 18))"
+    return f"({_is_number(x)} AND {exact} = floor({exact}) AND try_cast({exact} AS BIGINT) IS NOT NULL)"
 
 
 def _number_value(x: str) -> str:
@@ -48,7 +50,7 @@ def _number_value(x: str) -> str:
 
 
 def _whole_value(x: str) -> str:
-    return f"CASE WHEN {_is_whole(x)} THEN CAST(regexp_extract(trim({x}), r'^[+-]?[0-9]+', 0) AS BIGINT) END"
+    return f"CASE WHEN {_is_whole(x)} THEN CAST(CAST(trim({x}) AS DECIMAL(38, 18)) AS BIGINT) END"
 
 
 def _bad_whole(x: str) -> str:
@@ -159,7 +161,7 @@ def _steps(keep: list[str], text_col: str, prefix: str) -> list[list[str]]:
         "ecommerce": _typed_ecommerce("wire.ecommerce"),
     }
     return [
-        cols + [_once({"_top": f"from_json(btrim({_q(text_col)}, ' \\t\\r\\n'), 'MAP<STRING, STRING>')"})],
+        cols + [_once({"_top": json_object_sql(_q(text_col))})],
         cols + [_once({"_keys": "map_keys(_top)", "wire": _wire("_top"), "_raw_ec": "_top['ecommerce']"})],
         cols + ["_keys", "wire", "_raw_ec",
                 _once({"_raw_parts": f"from_json(_raw_ec, '{_RAW_ECOMMERCE}')",

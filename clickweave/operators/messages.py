@@ -6,7 +6,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, functions as F
 
 from clickweave.functions import (
-    number_value, parse_event_time_ntz, trim_ws,
+    json_object_sql, number_value, parse_event_time_ntz,
 )
 from clickweave.functions.plan import select_once
 from clickweave.schemas import ITEM_VIEW_ITEM_FIELDS, WIRE_ECOMMERCE
@@ -15,8 +15,6 @@ WIRE_COLUMNS = ["event_datetime", "event", "user_id", "client_id", "page", "page
                 "weekday"]
 
 
-_TOP_LEVEL = "MAP<STRING, STRING>"
-
 
 def wire_from_top(top: Column) -> Column:
     """The wire struct (every leaf text) built from the top-level map."""
@@ -28,7 +26,7 @@ def wire_from_top(top: Column) -> Column:
 def with_wire(df: DataFrame, text_col: str = "data") -> DataFrame:
     """Adds ``is_object`` (the trimmed body is a JSON object) and ``wire``, the
     body parsed with every leaf as text (NULL unless it is an object)."""
-    top = select_once(df, df.columns, {"_top": F.from_json(trim_ws(F.col(text_col)), _TOP_LEVEL)})
+    top = select_once(df, df.columns, {"_top": F.expr(json_object_sql(f"`{text_col}`"))})
     return select_once(top, df.columns, {
         "is_object": F.col("_top").isNotNull(),
         "wire": wire_from_top(F.col("_top")),

@@ -155,12 +155,12 @@ def topic_quality_daily(messages: DataFrame) -> DataFrame:
     """Per UTC day of publish time: deliveries, distinct message ids, distinct
     bodies (client resends share a body under a new id) and bodies that are
     not JSON objects."""
-    from clickweave.functions import is_json_object, trim_ws
+    from clickweave.functions import json_object_sql
     return (messages.groupBy(utc_date(F.col("publish_time")).alias("publish_date"))
                     .agg(F.count(F.lit(1)).alias("n_rows"),
                          F.countDistinct("message_id").alias("n_messages"),
                          F.countDistinct(F.sha2(F.col("data"), 256)).alias("n_bodies"),
-                         F.count(F.when(~is_json_object(trim_ws(F.col("data"))), F.lit(1))).alias("n_not_object")))
+                         F.count(F.when(F.expr(json_object_sql("data")).isNull(), F.lit(1))).alias("n_not_object")))
 
 
 def cart_abandonment_daily(events: DataFrame) -> DataFrame:

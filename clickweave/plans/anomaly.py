@@ -14,7 +14,7 @@ from clickweave.operators.spend import purchase_features as stored_purchase_feat
 from clickweave.plans import common as c
 from clickweave.session import fresh_dir
 from clickweave.sources.sinks import read_current, write_new_version
-from clickweave.sources.tables import scan_events_by_day
+from clickweave.sources.tables import scan_days
 from clickweave.streaming import jobs
 from clickweave.streaming.common import run_stages
 
@@ -32,16 +32,11 @@ def _features_with(events: DataFrame, *extra: str) -> DataFrame:
 
 
 def clustering_model(spark: SparkSession, root: str) -> ClusterModel | None:
-    """The two-cluster model of the stored purchases, fitted once per
-    application and saved (standardisation, centres, numbering) under the
-    shared folder."""
-    hit, key = c.memo(spark, "kmeans", root)
-    if hit is not None:
-        return hit or None
+    """The two-cluster model of the purchases stored now, also saved
+    (standardisation, centres, numbering) under the shared folder."""
     model = fit_clusters(stored_purchase_features(c.stored(spark, root)))
     if model is not None:
         model.save(spark, f"{fresh_dir(spark, 'models')}/kmeans/current")
-    c.remember(key, model if model is not None else False)
     return model
 
 
@@ -157,13 +152,12 @@ def anomalous_users(spark: SparkSession, root: str) -> DataFrame:
 
 def kmeans_retrain_recent_days(spark: SparkSession, root: str, days: int = 7) -> DataFrame:
     """Refits the clustering on the last ``days`` UTC days of stored events,
-    reading only those days' partitions."""
-    path = c.events_by_day(spark, root)
-    latest = spark.read.parquet(path).agg(F.max("event_date").alias("d")).first()["d"]
+    reading only those days."""
+    latest = c.stored(spark, root).agg(utc_date(F.max("event_datetime")).alias("d")).first()["d"]
     if latest is None:
         return spark.createDataFrame([], FIT_SCHEMA)
     from datetime import timedelta
-    recent = scan_events_by_day(spark, path, latest - timedelta(days=days - 1), latest)
+    recent = scan_days(c.stored(spark, root), latest - timedelta(days=days - 1), latest)
     return _fit_rows(spark, fit_clusters(stored_purchase_features(recent)))
 
 
@@ -179,15 +173,12 @@ def _split_labels(spark: SparkSession, root: str) -> DataFrame:
 
 
 def anomaly_tree(spark: SparkSession, root: str):
-    """The tree fitted on the training side of the labelled table, once per
-    application, and saved under the shared folder."""
-    hit, key = c.memo(spark, "tree", root)
-    if hit is not None:
-        return hit
+    """The tree fitted on the training side of the labelled table as it is now,
+    also saved under the shared folder."""
     train = _split_labels(spark, root).where(F.col("split") == "train")
     model = tr.fit_tree(train)
     model.write().save(f"{fresh_dir(spark, 'models')}/tree/current")
-    return c.remember(key, model)
+    return model
 
 
 def tree_fit(spark: SparkSession, root: str) -> DataFrame:

@@ -6,25 +6,8 @@ import os
 
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
-from clickweave.session import fresh_dir
 from clickweave.sources.stream import envelope_source, stream_source
-from clickweave.sources.tables import read_table, table_path, write_events_by_day
-
-_memo: dict[tuple, object] = {}
-
-
-def memo(spark: SparkSession, *key):
-    """Per-application memo for values derived from a table (fitted models,
-    a day-partitioned copy), so several reports in one application reuse
-    them instead of recomputing."""
-    full = (spark.sparkContext.applicationId,) + key
-    return _memo.get(full), full
-
-
-def remember(full_key, value):
-    """Stores a value under a key made by :func:`memo`."""
-    _memo[full_key] = value
-    return value
+from clickweave.sources.tables import read_table, table_path
 
 
 def streamable(path: str) -> str:
@@ -78,27 +61,3 @@ EVENT_TEXT_COLUMNS = ["event_datetime", "event", "user_id", "client_id", "page",
 def events_with_json(df: DataFrame, extra: list[str] | None = None) -> DataFrame:
     """Events with nested ecommerce returned as JSON text."""
     return df.select(*EVENT_TEXT_COLUMNS, ecommerce_json(), *(extra or []))
-
-
-def _day_partitioned(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    if not fs.exists(hpath) or not fs.getFileStatus(hpath).isDirectory():
-        return False
-    return any(st.getPath().getName().startswith("event_date=") for st in fs.listStatus(hpath))
-
-
-def events_by_day(spark: SparkSession, root: str) -> str:
-    """Path of the stored events as a day-partitioned table. A table already
-    stored with ``event_date=`` folders is used as it is; a flat file is
-    rewritten once per application under the shared folder."""
-    hit, key = memo(spark, "events_by_day", root)
-    if hit:
-        return hit
-    stored_path = table_path(root, "stored_events")
-    if _day_partitioned(spark, stored_path):
-        return remember(key, stored_path)
-    path = fresh_dir(spark, "stored_events_by_day") + "/table"
-    write_events_by_day(stored(spark, root), path)
-    return remember(key, path)

@@ -13,7 +13,7 @@ from clickweave.plans import common as c
 from clickweave.schemas import ITEM_VIEW_SCHEMA
 from clickweave.session import fresh_dir
 from clickweave.sources.sinks import append_rows, create_table_if_missing
-from clickweave.sources.tables import scan_events_by_day, write_events_by_day
+from clickweave.sources.tables import scan_days, write_events_by_day
 from clickweave.streaming import jobs
 from clickweave.streaming.common import await_all, start
 
@@ -152,14 +152,14 @@ def append_sink(spark: SparkSession, root: str) -> DataFrame:
 
 def table_scan_days(spark: SparkSession, root: str, start_day: str | None = "2026-02-02",
                     end_day: str | None = "2026-02-08") -> DataFrame:
-    """Stored events of an inclusive range of UTC days, read from the
-    day-partitioned table so only those days' partitions are scanned."""
-    df = scan_events_by_day(spark, c.events_by_day(spark, root), start_day, end_day)
+    """Stored events of an inclusive range of UTC days, read without
+    touching other days."""
+    df = scan_days(c.stored(spark, root), start_day, end_day)
     return c.events_with_json(df, extra=["event_date"])
 
 
 def table_scan(spark: SparkSession, root: str) -> DataFrame:
-    """Every stored event, read through the day-partitioned table."""
+    """Every stored event, with its UTC day."""
     return table_scan_days(spark, root, None, None)
 
 

@@ -43,6 +43,12 @@ def table_versions(spark: SparkSession, table_dir: str) -> list[int]:
     return sorted(out)
 
 
+def finished_versions(spark: SparkSession, table_dir: str) -> list[int]:
+    """The versions whose write ended well."""
+    marker = lambda n: _fs(spark, f"{table_dir}/version={n}/_SUCCESS")
+    return [n for n in table_versions(spark, table_dir) if (lambda path, fs: fs.exists(path))(*marker(n))]
+
+
 def write_new_version(df: DataFrame, table_dir: str) -> str:
     """Writes a table as a new version that replaces the previous one for
     readers, without deleting anything; returns the version's path."""
@@ -54,8 +60,8 @@ def write_new_version(df: DataFrame, table_dir: str) -> str:
 
 
 def read_current(spark: SparkSession, table_dir: str) -> DataFrame:
-    """The newest version of a table written with :func:`write_new_version`."""
-    versions = table_versions(spark, table_dir)
+    """The newest finished version of a table written with :func:`write_new_version`."""
+    versions = finished_versions(spark, table_dir)
     if not versions:
         raise FileNotFoundError(f"no version of {table_dir}")
     return spark.read.parquet(f"{table_dir}/version={versions[-1]}")

@@ -15,21 +15,8 @@ def table_path(root: str, name: str) -> str:
 
 
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
-    """A table stored as ``<root>/<name>.parquet``, spread over the cluster."""
-    return spread(spark.read.parquet(table_path(root, name)))
-
-
-def spread(df: DataFrame) -> DataFrame:
-    """Spreads an input that arrives in fewer splits than there are cores
-    (a small file with one row group) round-robin over all cores, so parsing
-    runs in parallel. A large table already has many splits and is left
-    alone, so no shuffle is added at scale."""
-    try:
-        cores = df.sparkSession.sparkContext.defaultParallelism
-        splits = df.rdd.getNumPartitions()
-    except Exception:
-        return df
-    return df.repartition(cores) if splits < cores else df
+    """A table stored as ``<root>/<name>.parquet``."""
+    return spark.read.parquet(table_path(root, name))
 
 
 def with_event_date(events: DataFrame) -> DataFrame:
@@ -50,16 +37,19 @@ def write_events_by_day(events: DataFrame, path: str, mode: str = "append") -> N
        .write.mode(mode).partitionBy("event_date").parquet(path))
 
 
-def scan_events_by_day(spark: SparkSession, path: str, start_day: date | str | None = None,
-                       end_day: date | str | None = None) -> DataFrame:
-    """Reads a day-partitioned events table for an inclusive range of UTC days.
+def scan_days(events: DataFrame, start_day: date | str | None = None, end_day: date | str | None = None) -> DataFrame:
+    """The events of an inclusive range of UTC days, with their ``event_date``.
 
-    The range is a filter on the partition column, so only those days'
-    folders are listed and read. With no range every row is read.
+    A table partitioned by ``event_date`` is pruned to those days' folders. Of a
+    flat table, only the parts whose event times overlap the range are read.
     """
-    df = spark.read.parquet(path)
+    day = lambda value, more=0: F.lit(str(value)).cast("date") + F.lit(more)
+    midnight = lambda value: F.timestamp_micros(F.unix_date(value).cast("long") * F.lit(86_400_000_000))
+    by_day = "event_date" in events.columns
     if start_day is not None:
-        df = df.where(F.col("event_date") >= F.lit(str(start_day)).cast("date"))
+        events = events.where(F.col("event_date") >= day(start_day) if by_day
+                              else F.col("event_datetime") >= midnight(day(start_day)))
     if end_day is not None:
-        df = df.where(F.col("event_date") <= F.lit(str(end_day)).cast("date"))
-    return df
+        events = events.where(F.col("event_date") <= day(end_day) if by_day
+                              else F.col("event_datetime") < midnight(day(end_day, 1)))
+    return events if by_day else with_event_date(events)

@@ -8,19 +8,20 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame, functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-# How long after its publish time a redelivery can still arrive. Dedupe
-# state for a message id is dropped once the stream's watermark passes this.
+# How long after a message's first arrival a redelivery is still recognised.
 REDELIVERY_HORIZON = "7 days"
 
 
 def drop_redeliveries(messages: DataFrame, horizon: str = REDELIVERY_HORIZON,
-                      time_col: str = "publish_time", key: str = "message_id") -> DataFrame:
+                      key: str = "message_id") -> DataFrame:
     """Streaming: skips deliveries whose message id was already seen.
 
-    A redelivery repeats its message's publish time, so the dedupe state is
-    bounded by a watermark on that time instead of growing forever.
+    The state is bounded by arrival time, so a message is never late however
+    long ago it was published. A redelivery that arrives more than ``horizon``
+    after the first copy counts as a new message.
     """
-    return messages.withWatermark(time_col, horizon).dropDuplicatesWithinWatermark([key])
+    arrived = messages.withColumn("_arrived", F.current_timestamp()).withWatermark("_arrived", horizon)
+    return arrived.dropDuplicatesWithinWatermark([key]).drop("_arrived")
 
 
 def start(df: DataFrame, checkpoint: str, trigger: dict | None = None, *, path: str | None = None,

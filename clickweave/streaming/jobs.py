@@ -4,6 +4,7 @@ and totals, per-minute sales, push-handler enrichment and anomaly scoring."""
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import accumulate
 
 import numpy as np
 import pandas as pd
@@ -20,10 +21,6 @@ from clickweave.schemas import (
 )
 from clickweave.streaming.common import drop_redeliveries, start, versioned_writer
 
-# Events may arrive this late (event time behind the latest seen) and still
-# count in their own minute; older per-minute state is dropped.
-LATENESS = "4 days"
-
 
 # ---------------------------------------------------------------- raw landing
 
@@ -49,18 +46,20 @@ def item_views_queries(messages: DataFrame, views_table: str, rejects_table: str
 
 def valid_purchases(messages: DataFrame) -> DataFrame:
     """Purchase messages with a user id and a numeric value: seq, message_id,
-    publish_time, user_id, value, the parsed event time and the value in cents."""
+    publish_time, user_id, value, the parsed event time and the exact amount.
+    A user id must be a JSON string."""
     w = with_wire(messages)
+    user = F.try_variant_get(F.try_parse_json("data"), "$.user_id", "variant")
     value_text = F.col("wire.ecommerce.purchase.value")
     return (w.where(F.col("is_object") & (F.col("wire.event") == "purchase")
-                    & F.col("wire.user_id").isNotNull()
+                    & (F.schema_of_variant(user) == "STRING")
                     & F.coalesce(is_number_text(value_text), F.lit(False)))
              .select("seq", "message_id", "publish_time",
                      F.col("wire.user_id").alias("user_id"),
                      number_value(value_text).alias("value"),
                      parse_event_time(F.col("wire.event_datetime")).alias("event_ts"))
-             .withColumn("cents", (cents(F.col("value")) * 100).cast("bigint"))
-             .where(F.col("cents").isNotNull()))
+             .withColumn("amount", cents(F.col("value")))
+             .where(F.col("amount").isNotNull()))
 
 
 def _pane_emitter(every: int):
@@ -68,11 +67,11 @@ def _pane_emitter(every: int):
         n0, c0 = state.get if state.exists else (0, 0)
         rows = pd.concat(list(batches), ignore_index=True).sort_values("seq", kind="stable")
         counts = n0 + np.arange(1, len(rows) + 1, dtype=np.int64)
-        totals = c0 + np.cumsum(rows["cents"].to_numpy(dtype=np.int64))
-        state.update((int(counts[-1]), int(totals[-1])))
+        totals = np.array(list(accumulate(map(int, rows["cents"]), initial=int(c0)))[1:], dtype=object)
+        state.update((int(counts[-1]), str(totals[-1])))
         hit = counts % every == 0
         yield pd.DataFrame({"user_id": [key[0]] * int(hit.sum()), "n_purchases": counts[hit],
-                            "summed_value": totals[hit] / 100.0})
+                            "summed_value": [t / 100 for t in totals[hit]]})
     return emit
 
 
@@ -83,9 +82,10 @@ def spend_panes_stream(messages: DataFrame, every: int = 10) -> DataFrame:
     crosses several multiples emits each of them, and a remainder is never
     flushed. Purchases are taken in seq order.
     """
-    p = valid_purchases(drop_redeliveries(messages)).select("seq", "user_id", "cents")
+    p = valid_purchases(drop_redeliveries(messages)).select(
+        "seq", "user_id", (F.col("amount") * 100).cast("decimal(38,0)").cast("string").alias("cents"))
     return p.groupBy("user_id").applyInPandasWithState(
-        _pane_emitter(every), SPEND_PANE_SCHEMA, "n long, cents long", "append",
+        _pane_emitter(every), SPEND_PANE_SCHEMA, "n long, cents string", "append",
         GroupStateTimeout.NoTimeout)
 
 
@@ -101,23 +101,25 @@ def user_spend_query(messages: DataFrame, table: str, checkpoint: str,
     as changed rows per micro-batch (read back with ``latest_versions``)."""
     p = valid_purchases(drop_redeliveries(messages))
     totals = p.groupBy("user_id").agg(F.count(F.lit(1)).alias("n_purchases"),
-                                      F.sum("cents").alias("cents"))
-    out = totals.select("user_id", "n_purchases", (F.col("cents") / 100.0).alias("summed_value"))
+                                      F.sum("amount").alias("amount"))
+    out = totals.select("user_id", "n_purchases", F.col("amount").cast("double").alias("summed_value"))
     return start(out, checkpoint, trigger, mode="update",
                  foreach_batch=versioned_writer(table))
 
 
 def purchases_per_minute_query(messages: DataFrame, table: str, checkpoint: str,
-                               lateness: str = LATENESS, trigger: dict | None = None) -> StreamingQuery:
-    """Per-minute purchase count and value by event time. A minute's state is
-    kept until the watermark (latest event time minus ``lateness``) passes it,
-    so late purchases still count in their own minute."""
-    p = (valid_purchases(messages).where(F.col("event_ts").isNotNull())
-         .withWatermark("event_ts", lateness).dropDuplicatesWithinWatermark(["message_id"]))
+                               trigger: dict | None = None) -> StreamingQuery:
+    """Per-minute purchase count and value by event time.
+
+    Every purchase counts in its own minute, however late it comes. The state
+    is two numbers per minute with sales, half a million minutes a year, and is
+    never dropped: a client clock far ahead could otherwise end every minute
+    before it."""
+    p = drop_redeliveries(valid_purchases(messages).where(F.col("event_ts").isNotNull()))
     per_minute = (p.groupBy(F.window("event_ts", "1 minute"))
-                   .agg(F.count(F.lit(1)).alias("n_purchases"), F.sum("cents").alias("cents"))
+                   .agg(F.count(F.lit(1)).alias("n_purchases"), F.sum("amount").alias("amount"))
                    .select(F.col("window.start").alias("window_start"), "n_purchases",
-                           (F.col("cents") / 100.0).alias("summed_value")))
+                           F.col("amount").cast("double").alias("summed_value")))
     return start(per_minute, checkpoint, trigger, mode="update",
                  foreach_batch=versioned_writer(table))
 

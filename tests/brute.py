@@ -8,6 +8,7 @@ import binascii
 import datetime as dt
 import json
 import re
+from decimal import Decimal
 
 WS = " \t\r\n"
 TIME_RE = re.compile(r"^(\d{4})-(\d{1,2})-(\d{1,2}) (\d{1,2}):(\d{1,2}):(\d{1,2})$", re.ASCII)
@@ -51,15 +52,12 @@ def is_number(v):
     return v is None or _num_text(v) is not None
 
 
-WHOLE_RE = re.compile(r"^[+-]?\d{1,18}(\.0*)?$", re.ASCII)
-
-
 def is_whole(v):
-    """A whole number of at most 18 digits, written with or without '.0'."""
+    """A number without a fraction that fits 64 bits, however it is written."""
     if v is None:
         return True
     t = _num_text(v)
-    return t is not None and WHOLE_RE.match(t) is not None
+    return t is not None and Decimal(t) % 1 == 0 and -2**63 <= Decimal(t) < 2**63
 
 
 def load_object(data):
@@ -168,7 +166,7 @@ def first_deliveries(rows):
 
 
 def cents(v):
-    from decimal import ROUND_HALF_UP, Decimal
+    from decimal import ROUND_HALF_UP
     return int(Decimal(repr(float(v))).quantize(Decimal("0.01"), rounding=ROUND_HALF_UP) * 100)
 
 

@@ -169,3 +169,17 @@ def test_envelope_edge_cases(spark):
     got = {r.seq: r.reject_reason for r in dec.decode_envelopes(df).collect()}
     assert got == {i: want for i, (_, want) in enumerate(cases)}
     assert [brute.decode_body(b)[2] for b, _ in cases] == [w for _, w in cases]
+
+
+def test_only_whole_json_objects_and_real_numbers_pass(spark):
+    """Bodies made up for the test: hand-written JSON is refused, unusual but valid values pass."""
+    good = '{"event_datetime": "2026-03-02 10:00:%s", "event": "view_item", "user_id": "U", "ecommerce": {"items": [%s]}}'
+    bodies = [good % ("00", '{"item_id": 9007199254740993123, "quantity": 10000000.0}'), "\n" + good % ("59", "") + " ",
+              (good % ("00", "")).replace('"', "'"),
+              good % ("00", "") + " trailing", good % ("00", "") + good % ("00", ""), good % ("00", "") + "," + good % ("00", ""),
+              "[" + good % ("00", "") + "]", good % ("60", "")]
+    df = spark.createDataFrame(list(enumerate(bodies)), "seq long, data string")
+    got = {r.seq: r for r in cf.conform_events(df).collect()}
+    assert [got[i].reject_reason for i in range(8)] == [None, None, *["bad_json"] * 5, "bad_datetime"]
+    assert '"item_id":9007199254740993123' in got[0].ecommerce_json and '"quantity":10000000' in got[0].ecommerce_json
+    assert [r.seq for r in msg.parse_events(df).where("event is not null").collect()] == [0, 1, 7]

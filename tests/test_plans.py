@@ -44,10 +44,10 @@ def test_scan_prunes_columns_and_pushes_filters(spark, sf001):
     assert "ReadSchema: struct<event:string,user_id:string,ecommerce:struct<purchase:struct<value:double>>>" in text
 
 
-def test_day_range_prunes_partitions(spark, sf001):
+def test_day_range_reads_only_those_days(spark, sf001):
     df = ingest.table_scan_days(spark, sf001, "2026-02-02", "2026-02-08")
     text = plan_text(df)
-    assert "PartitionFilters: [isnotnull(event_date" in text
+    assert "GreaterThanOrEqual(event_datetime" in text and "Exchange" not in text
     days = {r.event_date.isoformat() for r in df.select("event_date").distinct().collect()}
     assert days and all("2026-02-02" <= d <= "2026-02-08" for d in days)
     everything = ingest.table_scan_days(spark, sf001, None, None)

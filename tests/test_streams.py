@@ -262,3 +262,38 @@ def test_pane_counts_whatever_the_batches(spark, n, cuts):
     got = sorted((r.n_purchases, round(r.summed_value, 2)) for r in spark.read.parquet(f"{out}/t").collect())
     want = [(m, round(sum(i + 1.1 for i in range(m)), 2)) for m in range(10, n + 1, 10)]
     assert got == want
+
+
+def _purchases_made_up(spark, rows):
+    """A topic of purchases made up for the test: (event time, user, value, publish time)."""
+    import datetime as dt
+    import json
+    folder = tempfile.mkdtemp(prefix="stream-src-")
+    for k, (at, user, value, published) in enumerate(rows):
+        body = json.dumps({"event_datetime": at, "event": "purchase", "user_id": user,
+                           "ecommerce": {"purchase": {"value": value}}})
+        row = (k, f"m{k}", dt.datetime.fromisoformat(published), body)
+        spark.createDataFrame([row], MESSAGE_SCHEMA).coalesce(1).write.parquet(f"{folder}/part-{k:03d}")
+    return folder
+
+
+def test_no_purchase_is_lost_to_time_size_or_type(spark):
+    """Late publishing, a client clock in 2099 and huge values cost no purchase;
+    a user id that is no string doesn't count."""
+    folder = _purchases_made_up(spark, [
+        ("2026-03-02 10:00:10", "U1", 1.1, "2026-03-12 10:00:00"),
+        ("2099-01-01 00:00:00", "U1", 2.0, "2026-03-12 10:00:01"),
+        ("2026-03-02 10:00:20", "U1", 1e17, "2026-03-01 10:00:00"),
+        ("2026-03-02 10:00:30", 42, 5.0, "2026-03-12 10:00:02"),
+        ("2026-03-02 10:00:40", "U2", 3.0, "2026-02-01 10:00:00"),
+    ])
+    one_by_one = lambda: stream_source(spark, f"{folder}/*", max_files_per_trigger=1)
+    out = _out()
+    await_all([jobs.user_spend_query(one_by_one(), f"{out}/spend", f"{out}/ck1"),
+               jobs.purchases_per_minute_query(one_by_one(), f"{out}/minutes", f"{out}/ck2"),
+               jobs.land_raw(one_by_one(), f"{out}/raw", f"{out}/ck3")])
+    spend = latest_versions(read_versions(spark, f"{out}/spend"), ["user_id"]).collect()
+    assert {(r.user_id, r.n_purchases, r.summed_value) for r in spend} == {("U1", 3, 1e17 + 3.1), ("U2", 1, 3.0)}
+    minutes = latest_versions(read_versions(spark, f"{out}/minutes"), ["window_start"]).collect()
+    assert sorted(r.n_purchases for r in minutes) == [1, 3]
+    assert spark.read.parquet(f"{out}/raw").count() == 5
