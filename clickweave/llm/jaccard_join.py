@@ -92,11 +92,10 @@ def _gram_parts(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[pa.Re
 
 
 def _may_link(a: str, b: str, percent: int) -> str:
-    """Whether two sets can still reach the threshold: at most the members that
-    also occur elsewhere (``core``) can be common to both, and at least as many
-    differ as their parities do."""
+    """Whether two sets can reach the threshold: by their sizes, and because at
+    least as many members differ as their parities do."""
     apart = " + ".join(f"bit_count({a}.parity[{i}] ^ {b}.parity[{i}])" for i in range(PARITY_WORDS))
-    return (f"{100 + percent} * least({a}.core, {b}.core) >= {percent} * ({a}.n + {b}.n) "
+    return (f"100 * least({a}.n, {b}.n) >= {percent} * greatest({a}.n, {b}.n) "
             f"and {100 + percent} * ({apart}) <= {100 - percent} * ({a}.n + {b}.n)")
 
 
@@ -128,8 +127,8 @@ def similar_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
     Representatives that agree in a fragment of the global n-gram order are
     candidates (see :func:`_segment_keys`; no linked pair is missed). Within the
     documents of one fragment key, which may be very many near copies, not all
-    pairs are made: the document closest to the others is compared with each of
-    them, documents found linked need no comparison among themselves, and what
+    pairs are made: the document with the most shared fragments is compared with
+    each of them, documents found linked need no comparison among themselves, and what
     remains goes on with eight times as many pivots, until nothing can link.
     """
     docs = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).alias("text"))
@@ -142,44 +141,42 @@ def similar_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
     members = stored(heads.join(shared.select("key"), "key", "left_semi").distinct(), "shared_keys")
 
     ids = members.select("doc_id").distinct()
-    grams = stored(docs.join(ids, "doc_id", "left_semi").mapInArrow(partial(_gram_parts, width=width),
-                                                                  "doc_id long, part int, grams array<long>")
-                   .dropDuplicates(["doc_id", "part"]), "grams")
-    single = (grams.select("doc_id", F.explode("grams").alias("gram")).groupBy("gram")
-              .agg(F.min("doc_id").alias("doc_id"), F.max("doc_id").alias("other")).where("doc_id = other")
-              .groupBy("doc_id").agg(F.count("*").alias("single")))
     known = (sets.join(ids, "doc_id", "left_semi").groupBy("doc_id").agg(F.min("parity").alias("parity"))
-             .join(single, "doc_id", "left"))
+             .join(members.groupBy("doc_id").agg(F.count("*").alias("shared")), "doc_id"))
     open_keys = members.join(known, "doc_id").select(
-        "key", "doc_id", "n", (F.col("n") - F.coalesce("single", F.lit(0))).alias("core"), "parity",
-        F.col("doc_id").alias("component"))
+        "key", "doc_id", "n", "shared", "parity", F.col("doc_id").alias("component"))
     links = None
     pivots_per_key = 1
     while True:
         useful = open_keys.groupBy("key").agg(
-            F.min("n").alias("least_n"), F.min("component").alias("one"), F.max("component").alias("other"))
+            F.min("component").alias("one"), F.max("component").alias("other"))
         open_keys = stored(
             open_keys.join(useful.where("one < other"), "key")
-            .where(f"{100 + percent} * core >= {percent} * (n + least_n)")
-            .select("key", "doc_id", "n", "core", "parity", "component"), "open_keys")
+            .select("key", "doc_id", "n", "shared", "parity", "component"), "open_keys")
         if open_keys.isEmpty():
             break
-        nearest = F.min(F.struct((F.col("n") - F.col("core")).alias("apart"), "doc_id", "n", "core", "parity", "component"))
+        nearest = F.min(F.struct((-F.col("shared")).alias("alone"), "doc_id", "n", "parity", "component"))
         pivots = stored(open_keys.groupBy("key", F.pmod(F.xxhash64("doc_id"), F.lit(pivots_per_key)).alias("share"))
                         .agg(nearest.alias("p")).select("key", "p.*"), "pivots")
-        pairs = (open_keys.alias("m").join(pivots.alias("p"), F.expr(
+        pairs = stored(open_keys.alias("m").join(pivots.alias("p"), F.expr(
             f"m.key = p.key and m.component <> p.component and {_may_link('m', 'p', percent)}"))
             .select(F.least("m.doc_id", "p.doc_id").alias("a"), F.greatest("m.doc_id", "p.doc_id").alias("b"),
                     F.when(F.col("m.doc_id") < F.col("p.doc_id"), F.col("m.n")).otherwise(F.col("p.n")).alias("na"),
                     F.when(F.col("m.doc_id") < F.col("p.doc_id"), F.col("p.n")).otherwise(F.col("m.n")).alias("nb"))
-            .distinct())
-        found = stored(_overlaps(pairs, grams)
-                       .where(f"{100 + percent} * common >= {percent} * (na + nb)").select("a", "b"), "links")
-        links = found if links is None else links.union(found)
-        groups = stored(connected_components(links), "groups")
-        open_keys = (open_keys.join(pivots.select("key", "doc_id"), ["key", "doc_id"], "left_anti").drop("component")
-                     .join(groups.withColumnRenamed("id", "doc_id"), "doc_id", "left")
-                     .withColumn("component", F.coalesce("component", "doc_id")))
+            .distinct(), "pairs")
+        open_keys = open_keys.join(pivots.select("key", "doc_id"), ["key", "doc_id"], "left_anti")
+        if not pairs.isEmpty():
+            compared = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
+            grams = stored(docs.join(compared, "doc_id", "left_semi").mapInArrow(
+                partial(_gram_parts, width=width), "doc_id long, part int, grams array<long>")
+                .dropDuplicates(["doc_id", "part"]), "grams")
+            found = stored(_overlaps(pairs, grams)
+                           .where(f"{100 + percent} * common >= {percent} * (na + nb)").select("a", "b"), "links")
+            links = found if links is None else links.union(found)
+            groups = stored(connected_components(links), "groups")
+            open_keys = (open_keys.drop("component")
+                         .join(groups.withColumnRenamed("id", "doc_id"), "doc_id", "left")
+                         .withColumn("component", F.coalesce("component", "doc_id")))
         pivots_per_key *= 8
     named = classes.select("set_hash", "class_id")
     if links is not None:
