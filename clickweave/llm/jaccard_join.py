@@ -13,7 +13,7 @@ from clickweave.llm.texthash import mix, shingle_sets
 from clickweave.operators.graph import connected_components
 from clickweave.session import stored
 
-COUNT_PARTS = 8
+COUNT_PARTS = 4
 SIZE_STEP = 1.5
 PARITY_WORDS = 8
 _SETS = "doc_id long, n long, set_hash binary, keys array<long>, parity array<long>"
@@ -84,7 +84,7 @@ def _gram_parts(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[pa.Re
             part = batch.slice(at, 500)
             ids, parts, grams = [], [], []
             for doc_id, found in zip(part["doc_id"].to_pylist(), shingle_sets(part["text"], width)):
-                where = (found >> np.uint64(61)).astype(np.int64)
+                where = (found >> np.uint64(62)).astype(np.int64)
                 for k, own in enumerate(np.split(found.view(np.int64), np.searchsorted(where, range(1, COUNT_PARTS)))):
                     ids.append(doc_id), parts.append(k), grams.append(own)
             yield pa.record_batch([pa.array(ids, pa.int64()), pa.array(parts, pa.int32()),
@@ -99,13 +99,28 @@ def _may_link(a: str, b: str, percent: int) -> str:
             f"and {100 + percent} * ({apart}) <= {100 - percent} * ({a}.n + {b}.n)")
 
 
+def _stored(df: DataFrame, name: str) -> DataFrame:
+    """Stores a step and lets go of its shuffle files, which Spark keeps until
+    the driver collects the objects behind them."""
+    out = stored(df, name)
+    df.sparkSession.sparkContext._jvm.System.gc()
+    return out
+
+
 def _overlaps(pairs: DataFrame, grams: DataFrame) -> DataFrame:
-    """Common members of each pair: counted in each vertical part, then summed."""
-    left = grams.select(F.col("doc_id").alias("a"), "part", F.col("grams").alias("x"))
-    right = grams.select(F.col("doc_id").alias("b"), "part", F.col("grams").alias("y"))
-    return (pairs.join(left, "a").join(right, ["b", "part"])
-            .withColumn("common", F.size(F.array_intersect("x", "y")))
-            .groupBy("a", "b", "na", "nb").agg(F.sum("common").alias("common")))
+    """Common members of each pair: counted in one vertical part after the other, then summed.
+
+    Only one part of the sets is on the move at a time.
+    """
+    counts = None
+    for part in range(COUNT_PARTS):
+        own = grams.where(F.col("part") == part)
+        both = (pairs.join(own.select(F.col("doc_id").alias("a"), F.col("grams").alias("x")), "a")
+                .join(own.select(F.col("doc_id").alias("b"), F.col("grams").alias("y")), "b")
+                .select("a", "b", "na", "nb", F.size(F.array_intersect("x", "y")).alias("common")))
+        both = _stored(both, "overlaps")
+        counts = both if counts is None else counts.union(both)
+    return counts.groupBy("a", "b", "na", "nb").agg(F.sum("common").alias("common"))
 
 
 def similar_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
@@ -132,13 +147,13 @@ def similar_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
     remains goes on with eight times as many pivots, until nothing can link.
     """
     docs = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).alias("text"))
-    sets = stored(docs.mapInArrow(partial(_set_rows, width=width, percent=percent), _SETS), "gram_sets")
-    classes = stored(sets.where("set_hash is not null").groupBy("set_hash")
+    sets = _stored(docs.mapInArrow(partial(_set_rows, width=width, percent=percent), _SETS), "gram_sets")
+    classes = _stored(sets.where("set_hash is not null").groupBy("set_hash")
                      .agg(F.min("doc_id").alias("class_id"), F.count("*").alias("copies")), "set_classes")
     heads = (sets.join(classes.select("set_hash", F.col("class_id").alias("doc_id")), ["set_hash", "doc_id"], "left_semi")
              .select("doc_id", "n", F.explode("keys").alias("key")))
     shared = heads.groupBy("key").agg(F.min("doc_id").alias("low"), F.max("doc_id").alias("high")).where("low < high")
-    members = stored(heads.join(shared.select("key"), "key", "left_semi").distinct(), "shared_keys")
+    members = _stored(heads.join(shared.select("key"), "key", "left_semi").distinct(), "shared_keys")
 
     ids = members.select("doc_id").distinct()
     known = (sets.join(ids, "doc_id", "left_semi").groupBy("doc_id").agg(F.min("parity").alias("parity"))
@@ -150,15 +165,15 @@ def similar_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
     while True:
         useful = open_keys.groupBy("key").agg(
             F.min("component").alias("one"), F.max("component").alias("other"))
-        open_keys = stored(
+        open_keys = _stored(
             open_keys.join(useful.where("one < other"), "key")
             .select("key", "doc_id", "n", "shared", "parity", "component"), "open_keys")
         if open_keys.isEmpty():
             break
         nearest = F.min(F.struct((-F.col("shared")).alias("alone"), "doc_id", "n", "parity", "component"))
-        pivots = stored(open_keys.groupBy("key", F.pmod(F.xxhash64("doc_id"), F.lit(pivots_per_key)).alias("share"))
+        pivots = _stored(open_keys.groupBy("key", F.pmod(F.xxhash64("doc_id"), F.lit(pivots_per_key)).alias("share"))
                         .agg(nearest.alias("p")).select("key", "p.*"), "pivots")
-        pairs = stored(open_keys.alias("m").join(pivots.alias("p"), F.expr(
+        pairs = _stored(open_keys.alias("m").join(pivots.alias("p"), F.expr(
             f"m.key = p.key and m.component <> p.component and {_may_link('m', 'p', percent)}"))
             .select(F.least("m.doc_id", "p.doc_id").alias("a"), F.greatest("m.doc_id", "p.doc_id").alias("b"),
                     F.when(F.col("m.doc_id") < F.col("p.doc_id"), F.col("m.n")).otherwise(F.col("p.n")).alias("na"),
@@ -167,10 +182,10 @@ def similar_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
         open_keys = open_keys.join(pivots.select("key", "doc_id"), ["key", "doc_id"], "left_anti")
         if not pairs.isEmpty():
             compared = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
-            grams = stored(docs.join(compared, "doc_id", "left_semi").mapInArrow(
+            grams = _stored(docs.join(compared, "doc_id", "left_semi").mapInArrow(
                 partial(_gram_parts, width=width), "doc_id long, part int, grams array<long>")
                 .dropDuplicates(["doc_id", "part"]), "grams")
-            found = stored(_overlaps(pairs, grams)
+            found = _stored(_overlaps(pairs, grams)
                            .where(f"{100 + percent} * common >= {percent} * (na + nb)").select("a", "b"), "links")
             links = found if links is None else links.union(found)
             groups = stored(connected_components(links), "groups")
