@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import gc
 from collections.abc import Iterator
 from functools import partial
 
@@ -103,6 +104,7 @@ def _stored(df: DataFrame, name: str) -> DataFrame:
     """Stores a step and lets go of its shuffle files, which Spark keeps until
     the driver collects the objects behind them."""
     out = stored(df, name)
+    gc.collect()
     df.sparkSession.sparkContext._jvm.System.gc()
     return out
 
@@ -182,9 +184,8 @@ def similar_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
         open_keys = open_keys.join(pivots.select("key", "doc_id"), ["key", "doc_id"], "left_anti")
         if not pairs.isEmpty():
             compared = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
-            grams = _stored(docs.join(compared, "doc_id", "left_semi").mapInArrow(
-                partial(_gram_parts, width=width), "doc_id long, part int, grams array<long>")
-                .dropDuplicates(["doc_id", "part"]), "grams")
+            grams = _stored(docs.join(compared, "doc_id", "left_semi").dropDuplicates(["doc_id"]).mapInArrow(
+                partial(_gram_parts, width=width), "doc_id long, part int, grams array<long>"), "grams")
             found = _stored(_overlaps(pairs, grams)
                            .where(f"{100 + percent} * common >= {percent} * (na + nb)").select("a", "b"), "links")
             links = found if links is None else links.union(found)
