@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import gc
 from collections.abc import Iterator
-from functools import partial
+from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
@@ -12,9 +12,10 @@ from pyspark.sql import DataFrame, functions as F
 
 from clickweave.llm.texthash import mix, shingle_sets
 from clickweave.operators.graph import connected_components
-from clickweave.session import stored
+from clickweave.session import discard, stored
 
 COUNT_PARTS = 4
+KEY_PARTS = 4
 SIZE_STEP = 1.5
 PARITY_WORDS = 8
 _SETS = "doc_id long, n long, set_hash binary, keys array<long>, parity array<long>"
@@ -109,20 +110,36 @@ def _stored(df: DataFrame, name: str) -> DataFrame:
     return out
 
 
-def _overlaps(pairs: DataFrame, grams: DataFrame) -> DataFrame:
-    """Common members of each pair: counted in one vertical part after the other, then summed.
+def _shared_keys(heads: DataFrame) -> list[DataFrame]:
+    """The rows of ``heads`` whose key more than one document has, as stored tables.
 
-    Only one part of the sets is on the move at a time.
+    Only one part of the keys is on the move at a time.
     """
-    counts = None
+    found = []
+    for part in range(KEY_PARTS):
+        own = heads.where(F.pmod("key", F.lit(KEY_PARTS)) == part)
+        shared = own.groupBy("key").agg(F.min("doc_id").alias("low"), F.max("doc_id").alias("high")).where("low < high")
+        found.append(_stored(own.join(shared.select("key"), "key", "left_semi").distinct(), "shared_keys"))
+    return found
+
+
+def _linked(pairs: DataFrame, grams: DataFrame, percent: int) -> DataFrame:
+    """The pairs that reach the threshold.
+
+    Common members are counted in one vertical part after the other, then
+    summed, so only one part of the sets is on the move at a time.
+    """
+    counts = []
     for part in range(COUNT_PARTS):
         own = grams.where(F.col("part") == part)
         both = (pairs.join(own.select(F.col("doc_id").alias("a"), F.col("grams").alias("x")), "a")
                 .join(own.select(F.col("doc_id").alias("b"), F.col("grams").alias("y")), "b")
                 .select("a", "b", "na", "nb", F.size(F.array_intersect("x", "y")).alias("common")))
-        both = _stored(both, "overlaps")
-        counts = both if counts is None else counts.union(both)
-    return counts.groupBy("a", "b", "na", "nb").agg(F.sum("common").alias("common"))
+        counts.append(_stored(both, "overlaps"))
+    total = reduce(DataFrame.union, counts).groupBy("a", "b", "na", "nb").agg(F.sum("common").alias("common"))
+    links = _stored(total.where(f"{100 + percent} * common >= {percent} * (na + nb)").select("a", "b"), "links")
+    discard(*counts)
+    return links
 
 
 def similar_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
@@ -154,8 +171,10 @@ def similar_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
                      .agg(F.min("doc_id").alias("class_id"), F.count("*").alias("copies")), "set_classes")
     heads = (sets.join(classes.select("set_hash", F.col("class_id").alias("doc_id")), ["set_hash", "doc_id"], "left_semi")
              .select("doc_id", "n", F.explode("keys").alias("key")))
-    shared = heads.groupBy("key").agg(F.min("doc_id").alias("low"), F.max("doc_id").alias("high")).where("low < high")
-    members = _stored(heads.join(shared.select("key"), "key", "left_semi").distinct(), "shared_keys")
+    shared = _shared_keys(heads)
+    members = reduce(DataFrame.union, shared)
+    with_keys, sets = sets, _stored(sets.drop("keys"), "sets")
+    discard(with_keys)
 
     ids = members.select("doc_id").distinct()
     known = (sets.join(ids, "doc_id", "left_semi").groupBy("doc_id").agg(F.min("parity").alias("parity"))
@@ -163,6 +182,7 @@ def similar_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
     open_keys = members.join(known, "doc_id").select(
         "key", "doc_id", "n", "shared", "parity", F.col("doc_id").alias("component"))
     links = None
+    read = shared
     pivots_per_key = 1
     while True:
         useful = open_keys.groupBy("key").agg(
@@ -170,6 +190,7 @@ def similar_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
         open_keys = _stored(
             open_keys.join(useful.where("one < other"), "key")
             .select("key", "doc_id", "n", "shared", "parity", "component"), "open_keys")
+        discard(*read)
         if open_keys.isEmpty():
             break
         nearest = F.min(F.struct((-F.col("shared")).alias("alone"), "doc_id", "n", "parity", "component"))
@@ -181,18 +202,20 @@ def similar_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
                     F.when(F.col("m.doc_id") < F.col("p.doc_id"), F.col("m.n")).otherwise(F.col("p.n")).alias("na"),
                     F.when(F.col("m.doc_id") < F.col("p.doc_id"), F.col("p.n")).otherwise(F.col("m.n")).alias("nb"))
             .distinct(), "pairs")
+        read = [open_keys, pivots]
         open_keys = open_keys.join(pivots.select("key", "doc_id"), ["key", "doc_id"], "left_anti")
         if not pairs.isEmpty():
             compared = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
             grams = _stored(docs.join(compared, "doc_id", "left_semi").dropDuplicates(["doc_id"]).mapInArrow(
                 partial(_gram_parts, width=width), "doc_id long, part int, grams array<long>"), "grams")
-            found = _stored(_overlaps(pairs, grams)
-                           .where(f"{100 + percent} * common >= {percent} * (na + nb)").select("a", "b"), "links")
+            found = _linked(pairs, grams, percent)
+            discard(grams)
             links = found if links is None else links.union(found)
             groups = stored(connected_components(links), "groups")
             open_keys = (open_keys.drop("component")
                          .join(groups.withColumnRenamed("id", "doc_id"), "doc_id", "left")
                          .withColumn("component", F.coalesce("component", "doc_id")))
+        discard(pairs)
         pivots_per_key *= 8
     named = classes.select("set_hash", "class_id")
     if links is not None:
