@@ -14,7 +14,7 @@ from clickweave.llm.texthash import mix, shingle_sets
 from clickweave.operators.graph import connected_components
 from clickweave.session import discard, stored
 
-COUNT_PARTS = 4
+COUNT_CUTS = (1, 4, 7, 10, 13)  # sixteenths of the global order; the first part is small, as most pairs end there
 KEY_PARTS = 4
 SIZE_STEP = 1.5
 PARITY_WORDS = 8
@@ -86,8 +86,8 @@ def _gram_parts(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[pa.Re
             part = batch.slice(at, 500)
             ids, parts, grams = [], [], []
             for doc_id, found in zip(part["doc_id"].to_pylist(), shingle_sets(part["text"], width)):
-                where = (found >> np.uint64(62)).astype(np.int64)
-                for k, own in enumerate(np.split(found.view(np.int64), np.searchsorted(where, range(1, COUNT_PARTS)))):
+                where = (found >> np.uint64(60)).astype(np.int64)
+                for k, own in enumerate(np.split(found.view(np.int64), np.searchsorted(where, COUNT_CUTS))):
                     ids.append(doc_id), parts.append(k), grams.append(own)
             yield pa.record_batch([pa.array(ids, pa.int64()), pa.array(parts, pa.int32()),
                                    pa.array(grams, pa.list_(pa.int64()))], names=["doc_id", "part", "grams"])
@@ -110,14 +110,16 @@ def _stored(df: DataFrame, name: str) -> DataFrame:
     return out
 
 
-def _shared_keys(heads: DataFrame) -> list[DataFrame]:
-    """The rows of ``heads`` whose key more than one document has, as stored tables.
+def _shared_keys(sets: DataFrame, heads: DataFrame) -> list[DataFrame]:
+    """One row per key and document of ``heads``, for keys that more than one of them has, as stored tables.
 
     Only one part of the keys is on the move at a time.
     """
     found = []
     for part in range(KEY_PARTS):
-        own = heads.where(F.pmod("key", F.lit(KEY_PARTS)) == part)
+        in_part = F.filter("keys", lambda key: F.pmod(key, F.lit(KEY_PARTS)) == part)
+        own = (sets.select("doc_id", "n", "set_hash", in_part.alias("keys"))
+               .join(heads, ["set_hash", "doc_id"], "left_semi").select("doc_id", "n", F.explode("keys").alias("key")))
         shared = own.groupBy("key").agg(F.min("doc_id").alias("low"), F.max("doc_id").alias("high")).where("low < high")
         found.append(_stored(own.join(shared.select("key"), "key", "left_semi").distinct(), "shared_keys"))
     return found
@@ -126,20 +128,22 @@ def _shared_keys(heads: DataFrame) -> list[DataFrame]:
 def _linked(pairs: DataFrame, grams: DataFrame, percent: int) -> DataFrame:
     """The pairs that reach the threshold.
 
-    Common members are counted in one vertical part after the other, then
-    summed, so only one part of the sets is on the move at a time.
+    Overlaps are counted in one vertical part after the other, and summed per
+    pair as the members that only one of the two has. A pair goes on to the next part
+    only while that sum is no larger than linked sets allow.
     """
-    counts = []
-    for part in range(COUNT_PARTS):
+    left = pairs.withColumn("apart", F.lit(0).cast("long"))
+    for part in range(len(COUNT_CUTS) + 1):
         own = grams.where(F.col("part") == part)
-        both = (pairs.join(own.select(F.col("doc_id").alias("a"), F.col("grams").alias("x")), "a")
-                .join(own.select(F.col("doc_id").alias("b"), F.col("grams").alias("y")), "b")
-                .select("a", "b", "na", "nb", F.size(F.array_intersect("x", "y")).alias("common")))
-        counts.append(_stored(both, "overlaps"))
-    total = reduce(DataFrame.union, counts).groupBy("a", "b", "na", "nb").agg(F.sum("common").alias("common"))
-    links = _stored(total.where(f"{100 + percent} * common >= {percent} * (na + nb)").select("a", "b"), "links")
-    discard(*counts)
-    return links
+        overlap = F.size(F.array_intersect("x", "y"))
+        counted = (left.join(own.select(F.col("doc_id").alias("a"), F.col("grams").alias("x")), "a")
+                   .join(own.select(F.col("doc_id").alias("b"), F.col("grams").alias("y")), "b")
+                   .select("a", "b", "na", "nb", (F.col("apart") + F.size("x") + F.size("y") - 2 * overlap).alias("apart")))
+        before, left = left, _stored(
+            counted.where(f"{100 + percent} * apart <= {100 - percent} * (na + nb)"), "overlaps")
+        if part:
+            discard(before)
+    return left.select("a", "b")
 
 
 def similar_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
@@ -169,9 +173,7 @@ def similar_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
     sets = _stored(docs.mapInArrow(partial(_set_rows, width=width, percent=percent), _SETS), "gram_sets")
     classes = _stored(sets.where("set_hash is not null").groupBy("set_hash")
                      .agg(F.min("doc_id").alias("class_id"), F.count("*").alias("copies")), "set_classes")
-    heads = (sets.join(classes.select("set_hash", F.col("class_id").alias("doc_id")), ["set_hash", "doc_id"], "left_semi")
-             .select("doc_id", "n", F.explode("keys").alias("key")))
-    shared = _shared_keys(heads)
+    shared = _shared_keys(sets, classes.select("set_hash", F.col("class_id").alias("doc_id")))
     members = reduce(DataFrame.union, shared)
     with_keys, sets = sets, _stored(sets.drop("keys"), "sets")
     discard(with_keys)
