@@ -21,10 +21,15 @@ PARITY_WORDS = 8
 _SETS = "doc_id long, n long, set_hash binary, keys array<long>, parity array<long>"
 
 
+def _most_apart(total: float, percent: int) -> int:
+    """In how many members two linked sets of ``total`` members together can differ."""
+    return int(total * (100 - percent) / (100 + percent) + 1e-6)
+
+
 def _fragments(n: float, percent: int) -> int:
-    """How many fragments sets of up to ``n`` members need: one more than the
-    members in which two linked sets can differ, and one spare."""
-    return int(2 * n * (100 - percent) // (100 + percent)) + 2
+    """How many fragments sets of up to ``n`` members need: more than the
+    members in which two linked sets can differ, and a tenth to spare for empty ones."""
+    return _most_apart(2 * n, percent) * 11 // 10 + 2
 
 
 def _segment_keys(grams: np.ndarray, percent: int) -> np.ndarray:
@@ -35,8 +40,8 @@ def _segment_keys(grams: np.ndarray, percent: int) -> np.ndarray:
     in fewer members than there are ranges, so they agree in some range
     entirely. How many ranges there are depends on the size class; a set that can
     link to larger ones of the next class has keys for that class too. Ranges in which a
-    set has no member are no evidence and have a key only where more than the
-    spare one are empty.
+    set has no member are no evidence, and many unrelated sets share them. They have
+    a key only where the others are too few for one of them to agree for certain.
     """
     n, ratio = len(grams), percent / 100
     if _fragments(n, percent) <= 2 and n * (1 - ratio) < ratio:
@@ -51,7 +56,8 @@ def _segment_keys(grams: np.ndarray, percent: int) -> np.ndarray:
         keys = mix((sums[cuts[1:]] - sums[cuts[:-1]]) 
                    + mix(np.arange(parts, dtype=np.uint64) + np.uint64(k << 32)))
         full = cuts[1:] > cuts[:-1]
-        out.append(keys if parts - full.sum() > 1 else keys[full])
+        largest = min(n / ratio, SIZE_STEP ** (k + 1))
+        out.append(keys[full] if full.sum() > _most_apart(n + largest, percent) else keys)
     return np.concatenate(out).view(np.int64)
 
 
