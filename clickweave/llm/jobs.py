@@ -32,16 +32,16 @@ def encode_documents(spark: SparkSession, root: str) -> DataFrame:
     return encoded_and_checked(table(spark, root, "documents"), piece_model_path())
 
 
-def encoded_and_checked(docs: DataFrame, model_path: str, nbest: int = 4) -> DataFrame:
+def encoded_and_checked(docs: DataFrame, model_path: str, nbest: int = 4, carry: tuple[str, ...] = ()) -> DataFrame:
     """Encodes all documents, decodes the ids again and keeps the digest of what comes out.
 
-    Returns ``doc_id``, ``n_pieces``, ``ids``, ``nbest`` and ``decoded_sha256``. A null
-    text has nulls but for its id.
+    Returns ``doc_id``, ``n_pieces``, ``ids``, ``nbest``, ``decoded_sha256`` and the columns in
+    ``carry``. A null text has nulls but for its id and those columns.
     """
     model = pieces.load_pieces(model_path)
-    encoded = pieces.decode(pieces.encode(docs, model, nbest), model)
+    encoded = pieces.decode(pieces.encode(docs, model, nbest, carry=carry), model)
     return encoded.select("doc_id", F.array_size("ids").alias("n_pieces"), "ids", "nbest",
-                          F.sha2("text", 256).alias("decoded_sha256"))
+                          F.sha2("text", 256).alias("decoded_sha256"), *carry)
 
 
 def exact_duplicates(spark: SparkSession, root: str) -> DataFrame:

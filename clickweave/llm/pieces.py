@@ -292,17 +292,19 @@ class _Encoder:
 
 
 def encode(docs: DataFrame, model: PieceModel, nbest: int = 4, id_col: str = "doc_id",
-           text_col: str = "text") -> DataFrame:
+           text_col: str = "text", carry: tuple[str, ...] = ()) -> DataFrame:
     """Every whole text as piece ids: ``doc_id``, ``ids`` and ``nbest``.
 
     ``ids`` is the best segmentation. ``nbest`` lists the best ``nbest`` ones with
     their log probabilities, each as its changes to ``ids``: from piece ``at``
     on, ``drop`` pieces are replaced by others. The first has no changes. Like
     SentencePiece, the text is given a blank in front. A null text has null in
-    both columns, an empty one no ids.
+    both columns, an empty one no ids. The columns in ``carry`` follow unchanged,
+    and rows stay in their order.
     """
-    rows = docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).alias("text"))
+    rows = docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).alias("text"), *carry)
     kind = rows.schema["doc_id"].dataType.simpleString()
+    more = "".join(f", {c} {rows.schema[c].dataType.simpleString()}" for c in carry)
     best = pa.list_(pa.struct([("score", pa.float64()), ("changes", pa.list_(pa.struct(
         [("at", pa.int32()), ("drop", pa.int32()), ("ids", pa.list_(pa.int32()))])))]))
 
@@ -311,9 +313,10 @@ def encode(docs: DataFrame, model: PieceModel, nbest: int = 4, id_col: str = "do
         for batch in small_batches(batches):
             ids, bounds, paths = encoder(batch["text"].to_pylist())
             own = pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), ids, mask=batch["text"].is_null())
-            yield pa.record_batch([batch["doc_id"], own, pa.array(paths, best)], names=["doc_id", "ids", "nbest"])
+            yield pa.record_batch([batch["doc_id"], own, pa.array(paths, best), *(batch[c] for c in carry)],
+                                  names=["doc_id", "ids", "nbest", *carry])
 
-    return rows.mapInArrow(run, f"doc_id {kind}, ids array<int>, nbest {_NBEST}")
+    return rows.mapInArrow(run, f"doc_id {kind}, ids array<int>, nbest {_NBEST}{more}")
 
 
 def decoded_texts(ids: pa.Array, content: list[bytes]) -> pa.Array:

@@ -31,13 +31,22 @@ def distinct_content(spark: SparkSession, docs: DataFrame, folder: str) -> DataF
 
 def mixed(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Puts all documents into the order of the mixture; the files written from it follow that order."""
-    placed = mixing.mix_sources(docs, mixing.target_weights(docs), carry=docs.columns)
-    return mixing.in_mixture_order(placed).select("row.*")
+    return _in_mixture(docs).select("row.*")
+
+
+def _in_mixture(docs: DataFrame) -> DataFrame:
+    return mixing.in_mixture_order(mixing.mix_sources(docs, mixing.target_weights(docs), carry=docs.columns))
 
 
 def encoded(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Every document as piece ids, checked by decoding them again."""
-    return jobs.encoded_and_checked(docs, jobs.piece_model_path())
+    """Every document as piece ids, checked by decoding them again, in the order of the mixture.
+
+    A table read from several files has no order of its own, so each row also
+    has its place: ``source``, ``slot`` and ``start``. They depend only on which
+    documents there are, not on the order in which they come.
+    """
+    placed = _in_mixture(docs).select("doc_id", "row.text", "source", "slot", "start")
+    return jobs.encoded_and_checked(placed, jobs.piece_model_path(), carry=("source", "slot", "start"))
 
 
 STAGES = [

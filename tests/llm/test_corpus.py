@@ -8,6 +8,7 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from clickweave.llm import exact_dedup, jaccard_join, mixing, topk
 
 DOCS = "doc_id long, text string, source string, keep_id string, edge long, prefix string"
@@ -76,6 +77,12 @@ def test_mixture_keeps_every_source_within_a_block(spark, docs):
     assert all(r.release <= r.slot < r.deadline for r in mixed)
 
 
+def test_encoded_documents_have_their_place_in_the_mixture(spark, docs):
+    place = lambda r: (r.slot, r.source, r.start, r.doc_id)
+    expected = sorted(map(place, mixing.mix_sources(docs, mixing.target_weights(docs)).collect()))
+    assert list(map(place, corpus_pipeline.encoded(spark, docs, "").collect())) == expected
+
+
 def test_top_k_matches_all_products(spark):
     rng = random.Random(5)
     rows = [(i, [rng.gauss(0, 1) for _ in range(6)]) for i in range(300)]
