@@ -44,7 +44,7 @@ def _segment_keys(grams: np.ndarray, percent: int) -> np.ndarray:
     a key only where the others are too few for one of them to agree for certain.
     """
     n, ratio = len(grams), percent / 100
-    if _fragments(n, percent) <= 2 and n * (1 - ratio) < ratio:
+    if _fragments(n, percent) <= 2 and n * (100 - percent) < percent:
         return np.zeros(0, dtype=np.int64)
     level = lambda size: int(np.floor(np.log(size) / np.log(SIZE_STEP) + 1e-9))
     sums = np.concatenate((np.zeros(1, np.uint64), np.cumsum(mix(grams))))

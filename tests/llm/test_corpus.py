@@ -27,6 +27,9 @@ def docs(spark):
             for _ in range(changes):
                 near[rng.randrange(len(near))] = rng.choice(words)
             rows.append(" ".join(near))
+    for n in (8, 11):  # the longer text has all shingles of the shorter: 4 of 5 in fives, 9 of 10 in threes
+        base = [f"edge{n}x{i}" for i in range(n + 1)]
+        rows += [" ".join(base[:n]), " ".join(base)]
     rows = [(i, t, rng.choice(["web", "web", "web", "books", None]), "x", 7, "p") for i, t in enumerate(rows)]
     return spark.createDataFrame(rows + [rows[3], rows[0]], DOCS).repartition(5)
 
