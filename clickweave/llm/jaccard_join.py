@@ -39,7 +39,7 @@ def _segment_keys(grams: np.ndarray, percent: int) -> np.ndarray:
     ranges, and a key sums up the members in one range. Two linked sets differ
     in fewer members than there are ranges, so they agree in some range
     entirely. How many ranges there are depends on the size class; a set that can
-    link to larger ones of the next class has keys for that class too. Ranges in which a
+    link to larger ones of other classes has keys for all those classes too. Ranges in which a
     set has no member are no evidence, and many unrelated sets share them. They have
     a key only where the others are too few for one of them to agree for certain.
     """
@@ -49,7 +49,7 @@ def _segment_keys(grams: np.ndarray, percent: int) -> np.ndarray:
     level = lambda size: int(np.floor(np.log(size) / np.log(SIZE_STEP) + 1e-9))
     sums = np.concatenate((np.zeros(1, np.uint64), np.cumsum(mix(grams))))
     out = []
-    for k in sorted({level(n), level(n / ratio)}):
+    for k in range(level(n), level(n / ratio) + 1):
         parts = _fragments(SIZE_STEP ** (k + 1), percent)
         where = ((grams >> np.uint64(32)) * np.uint64(parts)) >> np.uint64(32)
         cuts = np.searchsorted(where, np.arange(parts + 1))

@@ -5,6 +5,7 @@ import random
 import re
 from collections import Counter
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -68,6 +69,17 @@ def test_similar_documents_match_all_pairs(docs, width, percent):
     assert {r.doc_id: (r.n_shingles, r.component_id) for r in found} == {i: (len(sets[i]), group[i]) for i in sets}
 
 
+@pytest.mark.parametrize("percent", [30, 50, 66, 80, 90])
+def test_linked_sets_share_a_fragment(percent):
+    rng = np.random.default_rng(percent)
+    for large in range(2, 60):
+        grams = np.sort(rng.integers(0, 2**64, large, dtype=np.uint64))
+        for small in range(-(-large * percent // 100), large):
+            part = np.sort(rng.choice(grams, small, replace=False))
+            keys = [jaccard_join._segment_keys(x, percent) for x in (part, grams)]
+            assert np.intersect1d(*keys).size, (small, large)
+
+
 def test_mixture_keeps_every_source_within_a_block(spark, docs):
     weights = spark.createDataFrame([("web", 5), ("books", 3), ("", 2), ("absent", 0)], "source string, weight long")
     slots = {r.slot: r.source for r in mixing.slot_cycle(weights).collect()}
