@@ -85,7 +85,8 @@ def exact_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
 
     Texts are equal when identical without their ASCII white space; a null text
     counts as empty, and all empty texts are one group. Of equal texts the row
-    with the most characters in its original text stays, then the smallest id.
+    with the most characters in its original text stays, then the smallest id;
+    a missing id counts as smaller than any other.
     Returns one row per input row: ``doc_id``, ``keep_id``, ``group_size``,
     ``kept`` and ``text_sha256`` (of the text without white space). A repeated
     row counts in ``group_size`` and only one of its copies is ``kept``. Other
@@ -115,18 +116,22 @@ def exact_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
              .select(F.explode("edges").alias("edge"), F.col("best.keep_id").alias("edge_keep"),
                      F.col("best.edge").alias("edge_best"), "total"))
     return runs.join(F.broadcast(edges), "edge", "left").select(
-        "doc_id", F.coalesce("edge_keep", "keep_id").alias("keep_id"),
+        "doc_id", F.when(F.col("edge_best").isNull(), F.col("keep_id")).otherwise(F.col("edge_keep")).alias("keep_id"),
         F.coalesce("total", "group_size").alias("group_size"),
         (F.col("head") & F.coalesce(F.col("edge") == F.col("edge_best"), F.lit(True))).alias("kept"),
         "text_sha256")
 
 
 def drop_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """The rows of ``docs``, all columns, that stay by :func:`exact_duplicates`; of a repeated row, one."""
+    """The rows of ``docs``, all columns, that stay by :func:`exact_duplicates`; of a repeated row, one.
+
+    Rows without an id are judged by their text like all others.
+    """
     kept = exact_duplicates(docs, id_col, text_col).where("kept").select(
-        F.col("doc_id").alias(id_col), F.col("text_sha256").alias("_digest"))
+        F.col("doc_id").alias("_kept_id"), F.col("text_sha256").alias("_kept_digest"))
     rows = docs.select(F.col(f"`{id_col}`").alias(id_col), F.sha2(_normal(text_col), 256).alias("_digest"),
                        F.char_length(text_col).alias("_chars"), F.struct(*(F.col(f"`{c}`") for c in docs.columns)).alias("_row"))
     copy = F.row_number().over(Window.partitionBy(id_col, "_digest").orderBy(F.desc("_chars")))
-    return (rows.join(kept, [id_col, "_digest"], "left_semi").withColumn("_copy", copy).where("_copy = 1")
+    same = F.col(f"`{id_col}`").eqNullSafe(F.col("_kept_id")) & (F.col("_digest") == F.col("_kept_digest"))
+    return (rows.join(kept, same, "left_semi").withColumn("_copy", copy).where("_copy = 1")
             .select("_row.*"))

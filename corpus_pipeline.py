@@ -24,9 +24,13 @@ def distinct_texts(spark: SparkSession, docs: DataFrame, folder: str) -> DataFra
 
 
 def distinct_content(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Keeps one document of each group of near copies: five-word shingles that agree to 80 percent."""
+    """Keeps one document of each group of near copies: five-word shingles that agree to 80 percent.
+
+    Groups are named by ids, so rows without an id all stay.
+    """
     first = jaccard_join.similar_documents(docs, width=5, percent=80).where("doc_id = component_id")
-    return docs.join(first.select("doc_id"), "doc_id", "left_semi").select(*docs.columns)
+    kept = docs.join(first.select("doc_id"), "doc_id", "left_semi").select(*docs.columns)
+    return kept.union(docs.where("doc_id is null"))
 
 
 def mixed(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

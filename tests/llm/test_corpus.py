@@ -115,6 +115,15 @@ def test_top_k_matches_all_products(spark):
                                key=lambda x: (-x[1], x[0]))[:7] for q in whole if q % 20 == 0}
 
 
+def test_rows_without_an_id_stay(spark):
+    rows = [(None, "a b"), (None, "a  b"), (None, "c d"), (1, "a b"), (2, "c d"), (3, "e f"), (3, "e f")]
+    table = spark.createDataFrame(rows, "doc_id long, text string").repartition(3)
+    left = exact_dedup.drop_duplicates(table)
+    assert sorted(map(tuple, left.collect()), key=str) == [(3, "e f"), (None, "a  b"), (None, "c d")]
+    assert sorted(map(tuple, corpus_pipeline.distinct_content(spark, left, "").collect()), key=str) == [
+        (3, "e f"), (None, "a  b"), (None, "c d")]
+
+
 def test_empty_tables_give_empty_results(docs, spark):
     none = docs.limit(0)
     assert exact_dedup.exact_duplicates(none).count() == 0
