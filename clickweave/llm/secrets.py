@@ -36,7 +36,7 @@ BASE_RULES = (
 MORE_RULES = (
     Rule("private_key", "-----BEGIN [A-Z ]{0,24}PRIVATE KEY-----"),
     Rule("web_token", r"eyJ[A-Za-z0-9_-]{8,}\.eyJ[A-Za-z0-9_-]{8,}\.[A-Za-z0-9_-]{8,}"),
-    Rule("url_login", r"://[^\s/:@]{1,64}:[^\s/:@]{3,64}@[A-Za-z0-9]"),
+    Rule("url_login", r"://[^\s/:@]+:[^\s/:@]{3,}@[A-Za-z0-9]"),
 )
 
 
