@@ -6,15 +6,19 @@ whole table.
 
 from __future__ import annotations
 
+import hashlib
 import os
 
-from pyspark.sql import DataFrame, SparkSession, functions as F
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame, SparkSession, functions as F, types as T
 
 from clickweave.llm import (
-    exact_dedup, jaccard_join, language, mixing, pieces, quality, secrets, topk, toxicity, urls)
+    byte_pairs, exact_dedup, jaccard_join, language, mixing, pieces, quality, secrets, topk, toxicity, urls)
 from clickweave.llm.labelled import fold, labelled_sample
 
 PIECE_MODEL = "piece_bpe_32k.model"
+BYTE_RANKS = "byte_bpe_multi_50k.tiktoken"
 
 
 def table(spark: SparkSession, root: str, name: str) -> DataFrame:
@@ -22,9 +26,14 @@ def table(spark: SparkSession, root: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{root}/{name}.parquet")
 
 
+def tokenizer_path(name: str) -> str:
+    """A vocabulary file in the folder named by TOKENIZER_DIR."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], name)
+
+
 def piece_model_path() -> str:
-    """The default vocabulary: a file in the folder named by TOKENIZER_DIR."""
-    return os.path.join(os.environ["TOKENIZER_DIR"], PIECE_MODEL)
+    """The default vocabulary of pieces."""
+    return tokenizer_path(PIECE_MODEL)
 
 
 def encode_documents(spark: SparkSession, root: str) -> DataFrame:
@@ -44,6 +53,22 @@ def encoded_and_checked(docs: DataFrame, model_path: str, nbest: int = 4, carry:
                           F.sha2("text", 256).alias("decoded_sha256"), *carry)
 
 
+@F.arrow_udf(T.StringType())
+def ids_digest(ids: pa.Array) -> pa.Array:
+    """SHA-256 of each list of ids, written as little-endian 32-bit numbers."""
+    return pa.array([hashlib.sha256(own.values.to_numpy().astype(np.dtype("<u4")).tobytes()).hexdigest() for own in ids],
+                    pa.string())
+
+
+def byte_encoded_documents(spark: SparkSession, root: str) -> DataFrame:
+    """Every text as byte-level tokens for many languages: how many, and digests of the ids and of the bytes behind them."""
+    vocabulary = byte_pairs.load_ranks(tokenizer_path(BYTE_RANKS))
+    encoded = byte_pairs.encode(table(spark, root, "documents"), vocabulary)
+    return byte_pairs.decode(encoded.withColumn("ids_sha256", ids_digest("ids")), vocabulary).select(
+        "doc_id", F.array_size("ids").cast("long").alias("n_tokens"), "ids_sha256",
+        F.sha2("content", 256).alias("decoded_sha256"))
+
+
 def exact_duplicates(spark: SparkSession, root: str) -> DataFrame:
     """For every document, which one stays among those of the same text."""
     return exact_dedup.exact_duplicates(table(spark, root, "documents"))
