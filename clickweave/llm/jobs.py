@@ -14,10 +14,11 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, functions as F, types as T
 
 from clickweave.llm import (
-    byte_pairs, exact_dedup, jaccard_join, language, mixing, pieces, quality, secrets, topk, toxicity, urls)
+    alignment, byte_pairs, exact_dedup, jaccard_join, language, mixing, pieces, quality, secrets, topk, toxicity, urls)
 from clickweave.llm.labelled import fold, labelled_sample
 
 PIECE_MODEL = "piece_bpe_32k.model"
+BYTE_TOKENS = "byte_bpe_50k.json"
 BYTE_RANKS = "byte_bpe_multi_50k.tiktoken"
 
 
@@ -69,6 +70,13 @@ def byte_encoded_documents(spark: SparkSession, root: str) -> DataFrame:
         F.sha2("content", 256).alias("decoded_sha256"))
 
 
+def aligned_tokens(spark: SparkSession, root: str) -> DataFrame:
+    """How the tokens of a byte-level and of a piece vocabulary match in every text, weighed by all texts."""
+    return alignment.align_tokenizers(
+        table(spark, root, "documents"), alignment.load_byte_tokens(tokenizer_path(BYTE_TOKENS)),
+        alignment.load_piece_tokens(piece_model_path()))
+
+
 def exact_duplicates(spark: SparkSession, root: str) -> DataFrame:
     """For every document, which one stays among those of the same text."""
     return exact_dedup.exact_duplicates(table(spark, root, "documents"))
