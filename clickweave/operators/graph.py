@@ -10,7 +10,7 @@ from clickweave.session import stored
 def connected_components(links: DataFrame, a: str = "a", b: str = "b") -> DataFrame:
     """The smallest id reachable from every id that has a link.
 
-    ``links`` holds one row per undirected link between two bigint ids; loops,
+    ``links`` holds one row per undirected link between two ids of one type, numbers or texts; loops,
     repeats and nulls are ignored. Returns (``id``, ``component``). Each pass
     points every id's larger neighbours at its smallest neighbour and then its
     smaller neighbours too, which halves long chains, so the passes grow with

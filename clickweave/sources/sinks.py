@@ -4,6 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, functions as F, types as T
 
+from clickweave.sources.tables import write_events_by_day
+
 
 def table_exists(spark: SparkSession, path: str) -> bool:
     """True when a table folder exists at ``path``."""
@@ -49,13 +51,16 @@ def finished_versions(spark: SparkSession, table_dir: str) -> list[int]:
     return [n for n in table_versions(spark, table_dir) if (lambda path, fs: fs.exists(path))(*marker(n))]
 
 
-def write_new_version(df: DataFrame, table_dir: str) -> str:
+def write_new_version(df: DataFrame, table_dir: str, by_day: bool = False) -> str:
     """Writes a table as a new version that replaces the previous one for
-    readers, without deleting anything; returns the version's path."""
+    readers, without deleting anything; returns the version's path. Events may be partitioned ``by_day``."""
     spark = df.sparkSession
     versions = table_versions(spark, table_dir)
     path = f"{table_dir}/version={(versions[-1] + 1) if versions else 1}"
-    df.write.mode("errorifexists").parquet(path)
+    if by_day:
+        write_events_by_day(df, path, mode="errorifexists")
+    else:
+        df.write.mode("errorifexists").parquet(path)
     return path
 
 

@@ -28,12 +28,11 @@ def write_events_by_day(events: DataFrame, path: str, mode: str = "append") -> N
     """Writes events partitioned by ``event_date`` (one folder per UTC day).
 
     Appends add files to a day's folder and never rewrite existing ones.
-    Rows are range-partitioned by day and time first, so each task writes
-    few day folders and a busy day is split over several tasks instead of
-    landing in one.
+    Rows are brought together by day first, so each task writes few day
+    folders; adaptive execution splits a busy day over several tasks.
     """
     df = events if "event_date" in events.columns else with_event_date(events)
-    (df.repartitionByRange("event_date", "event_datetime")
+    (df.hint("rebalance", "event_date")
        .write.mode(mode).partitionBy("event_date").parquet(path))
 
 
