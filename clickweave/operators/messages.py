@@ -111,12 +111,12 @@ def flatten_item_views(wired: DataFrame, keep: list[str] | None = None) -> DataF
     return views.select(*cols)
 
 
-def item_views_without_items(wired: DataFrame) -> DataFrame:
+def item_views_without_items(wired: DataFrame, keep: list[str] | None = None) -> DataFrame:
     """Product views whose item list is absent, null or empty: seq, data and
     the reason 'no_items'."""
     return (wired.where(F.col("is_object") & (F.col("wire.event") == "view_item")
                         & ~_has_items(F.col("wire.ecommerce.items")))
-                 .select("seq", "data", F.lit("no_items").alias("reject_reason")))
+                 .select("seq", "data", F.lit("no_items").alias("reject_reason"), *(keep or [])))
 
 
 def purchase_values(wired: DataFrame) -> DataFrame:

@@ -3,7 +3,7 @@ their latest values. Money is summed exactly in cents."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window, functions as F
+from pyspark.sql import Column, DataFrame, Window, functions as F
 
 from clickweave.functions import cents, cents_to_double
 
@@ -38,43 +38,50 @@ def spend_by_currency(events: DataFrame) -> DataFrame:
 
 
 def spend_panes(purchases: DataFrame, every: int = 10, order_by: tuple[str, ...] = ("event_datetime", "value"),
-                chunk_seconds: int = 3600) -> DataFrame:
+                chunk: Column | None = None, before: DataFrame | None = None, keep: tuple[str, ...] = ()) -> DataFrame:
     """Each user's lifetime total at the every-th, 2*every-th ... purchase.
 
-    ``purchases`` has user_id, value and the ``order_by`` columns, the first
-    of which is a timestamp. A user may hold a large share of all rows, so
-    the running count is not one window over the whole user: rows are cut
-    into (user, time chunk) groups, the groups' counts and sums are turned
-    into per-user offsets over the much smaller chunk table, and the running
-    totals are then computed inside each chunk. Only chunks that contain a
-    multiple of ``every`` take part in the second pass.
+    ``purchases`` has user_id, value and the ``order_by`` columns. ``before`` may
+    hold what each user had bought earlier: user_id, n_purchases and amount. Columns in ``keep`` are those of the
+    purchase that completes a pane.
+
+    A user may hold a large share of all rows, so the running count is not one
+    window over the whole user: rows are cut into (user, ``chunk``) groups, the
+    groups' counts and sums are turned into per-user offsets over the much
+    smaller chunk table, and the running totals are then computed inside each
+    chunk. Only chunks that contain a multiple of ``every`` take part in the
+    second pass. A chunk must hold neighbours in the order; by default it is an hour of its first column.
     """
-    time_col = order_by[0]
-    chunk = F.floor(F.unix_micros(F.col(time_col)) / F.lit(chunk_seconds * 1_000_000)).cast("bigint")
-    p = (purchases.select("user_id", *order_by, "value")
+    if chunk is None:
+        chunk = F.floor(F.unix_micros(F.col(order_by[0])) / F.lit(3_600_000_000)).cast("bigint")
+    p = (purchases.select("user_id", *dict.fromkeys((*order_by, "value", *keep)))
                   .withColumn("chunk", chunk)
                   .withColumn("cents", cents(F.col("value"))))
 
     per_chunk = p.groupBy("user_id", "chunk").agg(F.count(F.lit(1)).alias("n_chunk"),
                                                   F.sum("cents").alias("cents_chunk"))
-    before = Window.partitionBy("user_id").orderBy("chunk").rowsBetween(Window.unboundedPreceding, -1)
+    nothing = F.lit(0).cast("decimal(38,2)")
+    if before is None:
+        per_chunk = per_chunk.withColumns({"n_purchases": F.lit(0), "amount": nothing})
+    else:
+        per_chunk = per_chunk.join(before.select("user_id", "n_purchases", "amount"), "user_id", "left")
+    earlier = Window.partitionBy("user_id").orderBy("chunk").rowsBetween(Window.unboundedPreceding, -1)
+    sum_before = lambda part, start, zero: F.coalesce(F.sum(part).over(earlier), zero) + F.coalesce(start, zero)
     offsets = (per_chunk
-               .withColumn("n_before", F.coalesce(F.sum("n_chunk").over(before), F.lit(0)))
-               .withColumn("cents_before", F.coalesce(F.sum("cents_chunk").over(before),
-                                                      F.lit(0).cast("decimal(38,2)")))
+               .withColumn("n_before", sum_before("n_chunk", "n_purchases", F.lit(0)))
+               .withColumn("cents_before", sum_before("cents_chunk", "amount", nothing))
                .where(F.floor((F.col("n_before") + F.col("n_chunk")) / every)
                       > F.floor(F.col("n_before") / every))
                .select("user_id", "chunk", "n_before", "cents_before"))
 
-    running = Window.partitionBy("user_id", "chunk").orderBy(*order_by).rowsBetween(
-        Window.unboundedPreceding, Window.currentRow)
+    in_order = Window.partitionBy("user_id", "chunk").orderBy(*order_by)
+    running = in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     return (p.join(offsets, ["user_id", "chunk"])
-             .withColumn("n_purchases", F.col("n_before") + F.row_number().over(
-                 Window.partitionBy("user_id", "chunk").orderBy(*order_by)))
+             .withColumn("n_purchases", F.col("n_before") + F.row_number().over(in_order))
              .withColumn("total", F.col("cents_before") + F.sum("cents").over(running))
              .where(F.col("n_purchases") % every == 0)
              .select("user_id", F.col("n_purchases").cast("bigint").alias("n_purchases"),
-                     cents_to_double(F.col("total")).alias("summed_value")))
+                     cents_to_double(F.col("total")).alias("summed_value"), *keep))
 
 
 def spend_panes_batch(events: DataFrame, every: int = 10) -> DataFrame:

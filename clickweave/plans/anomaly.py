@@ -119,8 +119,7 @@ def score_stream_kmeans(spark: SparkSession, root: str) -> DataFrame:
     """Runs the push scoring job with the clustering model and returns the scored table."""
     out = fresh_dir(spark, "score_kmeans")
     model = clustering_model(spark, root)
-    run_stages(jobs.score_queries(c.envelope_stream(spark, root), _kmeans_flag(model), f"{out}/events",
-                                 f"{out}/scored", f"{out}/rejects", f"{out}/_checkpoints"))
+    run_stages(jobs.push_stages(c.envelope_stream(spark, root), out, anomaly_flag=_kmeans_flag(model)))
     return spark.read.parquet(f"{out}/scored")
 
 
@@ -247,8 +246,7 @@ def score_stream_tree(spark: SparkSession, root: str) -> DataFrame:
     """Runs the push scoring job with the tree and returns its own scored table."""
     out = fresh_dir(spark, "score_tree")
     model = anomaly_tree(spark, root)
-    run_stages(jobs.score_queries(c.envelope_stream(spark, root), _tree_flag(model), f"{out}/events",
-                                 f"{out}/scored", f"{out}/rejects", f"{out}/_checkpoints"))
+    run_stages(jobs.push_stages(c.envelope_stream(spark, root), out, anomaly_flag=_tree_flag(model)))
     return spark.read.parquet(f"{out}/scored")
 
 

@@ -15,7 +15,7 @@ from clickweave.session import fresh_dir
 from clickweave.sources.sinks import append_rows, create_table_if_missing
 from clickweave.sources.tables import scan_days, write_events_by_day
 from clickweave.streaming import jobs
-from clickweave.streaming.common import await_all, start
+from clickweave.streaming.common import await_all, run_stages, start
 
 
 def stream_source(spark: SparkSession, root: str) -> DataFrame:
@@ -105,22 +105,16 @@ def purchase_values(spark: SparkSession, root: str) -> DataFrame:
     return msg.purchase_values(msg.with_wire(c.messages(spark, root)))
 
 
-def _run_enrich(spark: SparkSession, root: str) -> tuple[str, str]:
-    out = fresh_dir(spark, "push_enrich")
-    events, rejects = f"{out}/events", f"{out}/rejects"
-    await_all(jobs.enrich_queries(c.envelope_stream(spark, root), events, rejects, f"{out}/_checkpoints"))
-    return events, rejects
-
-
 def enrich_events_stream(spark: SparkSession, root: str) -> DataFrame:
     """The push handler as a stream; returns the day-partitioned events table."""
-    events, _ = _run_enrich(spark, root)
-    return c.events_with_json(spark.read.parquet(events), extra=["event_date"])
+    out = fresh_dir(spark, "push_enrich")
+    run_stages(jobs.push_stages(c.envelope_stream(spark, root), out))
+    return c.events_with_json(spark.read.parquet(f"{out}/events"), extra=["event_date"])
 
 
 def enrich_rejects(spark: SparkSession, root: str) -> DataFrame:
     """Refused push deliveries with the first reason each failed."""
-    return jobs.refused_deliveries(jobs.decode_and_conform(c.envelopes(spark, root)))
+    return jobs.refused_deliveries(jobs.check_deliveries(c.envelopes(spark, root)))
 
 
 def item_views_stream(spark: SparkSession, root: str) -> DataFrame:
@@ -169,14 +163,13 @@ def stream_fan_out(spark: SparkSession, root: str) -> DataFrame:
     out = fresh_dir(spark, "fan_out")
     source = c.message_stream(spark, root)
     ck = f"{out}/_checkpoints"
-    views = msg.flatten_item_views(msg.with_wire(jobs.drop_redeliveries(source)))
-    views = views.select(*[F.col(f.name).cast(f.dataType) for f in ITEM_VIEW_SCHEMA])
     await_all([
         jobs.land_raw(source, f"{out}/raw", f"{ck}/raw"),
-        start(views, f"{ck}/item_views", path=f"{out}/item_views"),
+        start(jobs.item_views(source), f"{ck}/item_views", path=f"{out}/item_views"),
         jobs.spend_panes_query(source, f"{out}/spend", f"{ck}/spend"),
     ])
-    counts = [spark.read.parquet(f"{out}/{name}").agg(F.count(F.lit(1)).alias("n_rows"))
-              .select(F.lit(label).alias("sink"), "n_rows")
-              for name, label in (("raw", "raw"), ("item_views", "item_views"), ("spend", "spend"))]
+    sinks = {"raw": spark.read.parquet(f"{out}/raw"), "item_views": spark.read.parquet(f"{out}/item_views"),
+             "spend": jobs.read_panes(spark, f"{out}/spend")}
+    counts = [rows.agg(F.count(F.lit(1)).alias("n_rows")).select(F.lit(name).alias("sink"), "n_rows")
+              for name, rows in sinks.items()]
     return counts[0].unionByName(counts[1]).unionByName(counts[2])

@@ -102,13 +102,6 @@ ITEM_VIEW_SCHEMA = T.StructType(
        ["event", "user_id", "client_id", "page", "page_previous"] + ITEM_VIEW_ITEM_FIELDS]
 )
 
-# Running spend panes appended every tenth purchase of a user.
-SPEND_PANE_SCHEMA = T.StructType([
-    T.StructField("user_id", T.StringType()),
-    T.StructField("n_purchases", T.LongType()),
-    T.StructField("summed_value", T.DoubleType()),
-])
-
 # Scored purchases, as the anomaly tables hold them.
 SCORED_SCHEMA = T.StructType([
     T.StructField("tax", T.DoubleType()),

@@ -40,10 +40,16 @@ def start(df: DataFrame, checkpoint: str, trigger: dict | None = None, *, path:
 
 
 def run_stages(stages) -> None:
-    """Runs a staged job: each stage is a list of started queries or a
-    callable that starts them; a stage starts after the previous drained."""
+    """Drains a chain of streams: each stage is a function that starts queries,
+    and begins when the one before has read all there is and stopped."""
     for stage in stages:
-        await_all(stage() if callable(stage) else stage)
+        await_all(stage())
+
+
+def start_stages(stages) -> list[StreamingQuery]:
+    """Starts a chain of streams for good: all stages run side by side, each
+    taking up what the one before has committed."""
+    return [query for stage in stages for query in stage()]
 
 
 def await_all(queries: Iterable[StreamingQuery]) -> None:
@@ -108,6 +114,11 @@ def _latest_snapshot(spark, path: str) -> tuple[int, str] | None:
     return None
 
 
+def batch_written(spark, path: str, batch_id: int) -> bool:
+    """Whether :func:`versioned_writer` has finished a batch."""
+    return _finished_attempt(spark, f"{path}/batch_id={batch_id}") is not None
+
+
 def versioned_writer(path: str):
     """A foreachBatch writer for update-mode aggregations: each micro-batch's
     changed rows go to ``batch_id=N/attempt=<id>``. A batch replayed after a
@@ -115,21 +126,21 @@ def versioned_writer(path: str):
     is left in place and ignored by readers. Nothing is overwritten."""
     def write(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        if _finished_attempt(spark, f"{path}/batch_id={batch_id}"):
+        if batch_written(spark, path, batch_id):
             return
         attempt = uuid.uuid4().hex[:12]
         batch.write.mode("errorifexists").parquet(f"{path}/batch_id={batch_id}/attempt={attempt}")
     return write
 
 
-def read_versions(spark, path: str) -> DataFrame:
+def read_versions(spark, path: str, before: int | None = None) -> DataFrame:
     """Every row written by :func:`versioned_writer` that readers still need,
     with its ``batch_id``: the latest snapshot (see :func:`compact_versions`)
-    and the finished batches after it."""
+    and the finished batches after it, or only those ``before`` a batch."""
     snap = _latest_snapshot(spark, path)
     upto = snap[0] if snap else -1
     parts = []
-    done = _complete_attempts(spark, path, after=upto)
+    done = {b: folder for b, folder in _complete_attempts(spark, path, after=upto).items() if before is None or b < before}
     if done:
         batches = spark.read.option("basePath", path).parquet(*done.values()).drop("attempt")
         parts.append(batches.withColumn("batch_id", F.col("batch_id").cast("bigint")))

@@ -13,7 +13,7 @@ from clickweave.schemas import ENVELOPE_SCHEMA, ITEM_VIEW_SCHEMA, MESSAGE_SCHEMA
 from clickweave.sources.stream import envelope_source, stream_source
 from clickweave.sources.tables import read_table
 from clickweave.streaming import jobs
-from clickweave.streaming.common import await_all, latest_versions, read_versions
+from clickweave.streaming.common import await_all, latest_versions, read_versions, run_stages
 
 N_FILES = 4
 
@@ -52,7 +52,7 @@ def test_spend_panes_stream_equals_rules(spark, topic):
     out = _out()
     await_all([jobs.spend_panes_query(_src(spark, folder), f"{out}/t", f"{out}/ck")])
     got = collections.Counter((r.user_id, r.n_purchases, round(r.summed_value, 2))
-                              for r in spark.read.parquet(f"{out}/t").collect())
+                              for r in jobs.read_panes(spark, f"{out}/t").collect())
     state, want = {}, collections.Counter()
     for seq, _, data in _first(rows):
         p = brute.purchase_of(data)
@@ -80,8 +80,7 @@ def test_spend_panes_survive_restart(spark, topic):
         os.symlink(f"{folder}/{name}", f"{partial_src}/{name}")
         if i in (0, len(names) - 1):
             await_all([jobs.spend_panes_query(_src(spark, partial_src), f"{out}/t", f"{out}/ck")])
-    a = spark.read.parquet(f"{full}/t")
-    b = spark.read.parquet(f"{out}/t")
+    a, b = jobs.read_panes(spark, f"{full}/t"), jobs.read_panes(spark, f"{out}/t")
     assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
 
 
@@ -146,7 +145,7 @@ def test_enrich_stream_once_per_message(spark, data_root, folder):
     folder = _split(spark, env, "seq", 3)
     out = _out()
     src = envelope_source(spark, folder + "/*", max_files_per_trigger=1)
-    await_all(jobs.enrich_queries(src, f"{out}/events", f"{out}/rejects", f"{out}/ck"))
+    run_stages(jobs.push_stages(src, out))
     kept, refused = set(), 0
     for r in sorted(env.collect()):
         mid, text, reason = brute.decode_body(r.body)
@@ -182,18 +181,18 @@ def test_spend_panes_stream_odd_rows(spark, odd):
     assert got == want
 
 
-def _restart_equals_full(spark, folder, make_queries, read):
+def _restart_equals_full(spark, folder, run, read):
     """Runs the job over all files at once, and again file by file with a
     stop after the first and the last file; both must write the same rows."""
     full = _out()
-    await_all(make_queries(folder + "/*", full))
+    run(folder + "/*", full)
     partial_src = tempfile.mkdtemp(prefix="stream-src-")
     out = _out()
     names = sorted(os.listdir(folder))
     for i, name in enumerate(names):
         os.symlink(f"{folder}/{name}", f"{partial_src}/{name}")
         if i in (0, len(names) - 1):
-            await_all(make_queries(partial_src + "/*", out))
+            run(partial_src + "/*", out)
     a, b = read(full), read(out)
     assert a.count() == b.count()
     assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
@@ -203,7 +202,7 @@ def test_item_views_restart(spark, topic):
     folder, _ = topic
     _restart_equals_full(
         spark, folder,
-        lambda src, out: jobs.item_views_queries(stream_source(spark, src, 1), f"{out}/t", f"{out}/r", f"{out}/ck"),
+        lambda src, out: await_all(jobs.item_views_queries(stream_source(spark, src, 1), f"{out}/t", f"{out}/r", f"{out}/ck")),
         lambda out: spark.read.schema(ITEM_VIEW_SCHEMA).parquet(f"{out}/t"))
 
 
@@ -212,8 +211,8 @@ def test_enrich_restart(spark, sf001):
     folder = _split(spark, env, "seq", 3)
     _restart_equals_full(
         spark, folder,
-        lambda src, out: jobs.enrich_queries(envelope_source(spark, src, 1), f"{out}/e", f"{out}/r", f"{out}/ck"),
-        lambda out: spark.read.parquet(f"{out}/e").select("event_datetime", "event", "user_id",
+        lambda src, out: run_stages(jobs.push_stages(envelope_source(spark, src, 1), out)),
+        lambda out: spark.read.parquet(f"{out}/events").select("event_datetime", "event", "user_id",
                                                           F.to_json("ecommerce").alias("e")))
 
 
@@ -259,7 +258,7 @@ def test_pane_counts_whatever_the_batches(spark, n, cuts):
         spark.createDataFrame(part, MESSAGE_SCHEMA).coalesce(1).write.parquet(f"{folder}/part-{k:03d}")
     out = _out()
     await_all([jobs.spend_panes_query(_src(spark, folder), f"{out}/t", f"{out}/ck")])
-    got = sorted((r.n_purchases, round(r.summed_value, 2)) for r in spark.read.parquet(f"{out}/t").collect())
+    got = sorted((r.n_purchases, round(r.summed_value, 2)) for r in jobs.read_panes(spark, f"{out}/t").collect())
     want = [(m, round(sum(i + 1.1 for i in range(m)), 2)) for m in range(10, n + 1, 10)]
     assert got == want
 
