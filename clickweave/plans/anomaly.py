@@ -4,6 +4,7 @@ learning the labels with a decision tree, and scoring batches and streams."""
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from clickweave.functions import cents, cents_to_double, utc_date
 from clickweave.operators import conform as cf
@@ -16,7 +17,7 @@ from clickweave.session import fresh_dir
 from clickweave.sources.sinks import read_current, write_new_version
 from clickweave.sources.tables import scan_days
 from clickweave.streaming import jobs
-from clickweave.streaming.common import run_stages
+from clickweave.streaming.common import run_stages, start_stages
 
 FIT_SCHEMA = "centroid_id bigint, n_rows bigint, tax double, shipping double, value double"
 SEED = 42
@@ -123,6 +124,17 @@ def score_stream_kmeans(spark: SparkSession, root: str) -> DataFrame:
     return spark.read.parquet(f"{out}/scored")
 
 
+def start_live_scoring(messages: DataFrame, history: DataFrame, folder: str, trigger: dict | None = None) -> list[StreamingQuery]:
+    """The always-on job: stores every message of an endless stream and scores each purchase as it arrives.
+
+    The clustering model is fitted on ``history``, stored events, before the stream starts. Accepted events go to
+    ``<folder>/events``, refused messages to ``<folder>/rejects`` and scored purchases to ``<folder>/scored``. The
+    queries run until they are stopped, and go on where they were when started again on the same folder.
+    """
+    model = fit_clusters(stored_purchase_features(history))
+    return start_stages(jobs.topic_stages(messages, folder, trigger or {"processingTime": "0 seconds"}, _kmeans_flag(model)))
+
+
 def anomaly_rate_daily(spark: SparkSession, root: str) -> DataFrame:
     """Share of stored purchases in the anomaly cluster, per UTC day."""
     model = clustering_model(spark, root)

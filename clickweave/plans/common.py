@@ -6,6 +6,7 @@ import os
 
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
+from clickweave.schemas import BATCHED_SCHEMA
 from clickweave.sources.stream import envelope_source, stream_source
 from clickweave.sources.tables import read_table, table_path
 
@@ -44,6 +45,16 @@ def message_stream(spark: SparkSession, root: str) -> DataFrame:
     return stream_source(spark, streamable(table_path(root, "event_messages")))
 
 
+def batched(spark: SparkSession, root: str) -> DataFrame:
+    """The messages whose micro-batches arrive out of turn."""
+    return read_table(spark, root, "batched_messages")
+
+
+def batched_stream(spark: SparkSession, root: str) -> DataFrame:
+    """The same messages read as a stream, with the number of their ``batch``."""
+    return stream_source(spark, streamable(table_path(root, "batched_messages")), schema=BATCHED_SCHEMA)
+
+
 def envelope_stream(spark: SparkSession, root: str) -> DataFrame:
     """The push deliveries table read as a stream."""
     return envelope_source(spark, streamable(table_path(root, "push_envelopes")))

@@ -9,6 +9,7 @@ from clickweave.operators import conform as cf
 from clickweave.operators import decode as dec
 from clickweave.operators import messages as msg
 from clickweave.operators.serialize import events_to_messages as serialize_events
+from clickweave.operators.strict import conform_strict_json
 from clickweave.plans import common as c
 from clickweave.schemas import ITEM_VIEW_SCHEMA
 from clickweave.session import fresh_dir
@@ -70,6 +71,11 @@ def conform_events(spark: SparkSession, root: str) -> DataFrame:
     return cf.conform_events(c.messages(spark, root))
 
 
+def conform_events_strict_json(spark: SparkSession, root: str) -> DataFrame:
+    """Messages of clients that write JSON by hand, validated by the letter of the standard."""
+    return conform_strict_json(c.batched(spark, root))
+
+
 def enrich_weekday(spark: SparkSession, root: str) -> DataFrame:
     """For each JSON-object body, the sent time and its English day name."""
     return cf.enrich_weekday(c.messages(spark, root))

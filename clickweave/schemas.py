@@ -13,6 +13,18 @@ MESSAGE_SCHEMA = T.StructType([
     T.StructField("data", T.StringType()),
 ])
 
+# The same, with the number of the micro-batch that brings each row.
+BATCHED_SCHEMA = T.StructType([MESSAGE_SCHEMA["seq"], T.StructField("batch", T.LongType()), *MESSAGE_SCHEMA.fields[1:]])
+
+# Records as a partitioned broker hands them over.
+BROKER_SCHEMA = T.StructType([
+    T.StructField("partition", T.IntegerType()),
+    T.StructField("offset", T.LongType()),
+    T.StructField("timestamp", T.TimestampType()),
+    T.StructField("key", T.StringType()),
+    T.StructField("value", T.BinaryType()),
+])
+
 # Requests received by the push endpoint.
 ENVELOPE_SCHEMA = T.StructType([
     T.StructField("seq", T.LongType()),

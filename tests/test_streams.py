@@ -296,3 +296,124 @@ def test_no_purchase_is_lost_to_time_size_or_type(spark):
     minutes = latest_versions(read_versions(spark, f"{out}/minutes"), ["window_start"]).collect()
     assert sorted(r.n_purchases for r in minutes) == [1, 3]
     assert spark.read.parquet(f"{out}/raw").count() == 5
+
+
+def _messages_made_up(spark, batches, schema=MESSAGE_SCHEMA):
+    """A topic of purchases made up for the test, one file a batch: (seq, message id, user, value)."""
+    import datetime as dt
+    import json
+    folder = tempfile.mkdtemp(prefix="stream-src-")
+    for k, rows in enumerate(batches):
+        made = [(seq, f"m{mid}", dt.datetime(2026, 3, 2), json.dumps(
+            {"event": "purchase", "user_id": user, "ecommerce": {"purchase": {"value": value}}})) for seq, mid, user, value in rows]
+        if "batch" in schema.fieldNames():
+            made = [(r[0], k, *r[1:]) for r in made]
+        spark.createDataFrame(made, schema).coalesce(1).write.parquet(f"{folder}/part-{k:03d}")
+    return folder
+
+
+@pytest.mark.parametrize("later_copy_at", [0, 11])
+def test_a_copy_counts_at_its_smaller_seq(spark, later_copy_at):
+    """Purchases 1 to 12; the first comes twice in one batch, its later copy standing before or behind the others."""
+    rows = [(i, i, "u", i) for i in range(1, 13)]
+    rows.insert(later_copy_at, (20, 1, "u", 1))
+    folder, out = _messages_made_up(spark, [rows, [(30, 2, "u", 2)]]), _out()
+    await_all([jobs.spend_panes_query(_src(spark, folder), f"{out}/t", f"{out}/ck")])
+    assert [tuple(r) for r in jobs.read_panes(spark, f"{out}/t").collect()] == [("u", 10, 55.0)]
+
+
+def test_panes_of_one_heavy_user_over_many_batches(spark, monkeypatch):
+    """Totals are carried on through chunks, batches and snapshots of the totals."""
+    monkeypatch.setattr(jobs, "TOTALS_KEPT", 2)
+    batches = [[(b * 25_000 + i * 900, b * 27 + i, "u" if i % 9 else "v", 1.25) for i in range(27)] for b in range(5)]
+    folder, out = _messages_made_up(spark, batches), _out()
+    await_all([jobs.spend_panes_query(_src(spark, folder), f"{out}/t", f"{out}/ck")])
+    got = sorted(tuple(r) for r in jobs.read_panes(spark, f"{out}/t").collect())
+    assert got == [("u", n, 1.25 * n) for n in range(10, 121, 10)] + [("v", 10, 12.5)]
+    assert os.path.isdir(f"{out}/t/_totals/_snapshots")
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "sf0.1", "odd"])
+def test_panes_out_of_order(spark, data_root, folder):
+    """Batches count in the order in which they come, whether they arrive one by one or together."""
+    from clickweave.operators.strict import with_standard_json
+    from clickweave.plans import spend
+    from clickweave.schemas import BATCHED_SCHEMA
+    table = read_table(spark, f"{data_root}/{folder}", "batched_messages").select(*BATCHED_SCHEMA.fieldNames())
+    seen, state, want = set(), {}, set()
+    for r in with_standard_json(table).orderBy("batch", "seq").collect():
+        p = brute.purchase_of(r.data)
+        if p is None or r.message_id in seen:
+            continue
+        seen.add(r.message_id)
+        n, c = state.get(p[0], (0, 0))
+        state[p[0]] = n, c = n + 1, c + brute.cents(p[1])
+        if n % 10 == 0:
+            want.add((p[0], n, round(c / 100, 2), r.batch))
+    rounded = lambda panes: sorted((r.user_id, r.n_purchases, round(r.summed_value, 2), r.batch) for r in panes.collect())
+    assert rounded(spend.spend_panes_stream_out_of_order(spark, f"{data_root}/{folder}")) == sorted(want)
+    if folder == "sf0.01":
+        one_by_one, out = tempfile.mkdtemp(prefix="stream-src-"), _out()
+        for (batch,) in table.select("batch").distinct().orderBy("batch").collect():
+            table.where(F.col("batch") == batch).coalesce(1).write.parquet(f"{one_by_one}/{batch:05}")
+        source = with_standard_json(stream_source(spark, f"{one_by_one}/*", 1, BATCHED_SCHEMA))
+        await_all([jobs.spend_panes_query(source, f"{out}/t", f"{out}/ck", order_by=("batch", "seq"), keep=("batch",))])
+        assert rounded(jobs.read_panes(spark, f"{out}/t")) == sorted(want)
+
+
+def test_late_deliveries_are_kept(spark):
+    """Deliveries made up for the test: one was received weeks before the others, one is a copy of it, one is refused."""
+    import base64
+    import datetime as dt
+    import json
+    event = {"event_datetime": "2026-03-02 10:00:00", "event": "view_item", "user_id": "u"}
+    body = lambda mid: json.dumps({"message": {"data": base64.b64encode(json.dumps(event).encode()).decode(), "messageId": mid}})
+    rows = [(1, dt.datetime(2026, 3, 25), 1, body("a")), (2, dt.datetime(2026, 3, 2), 1, body("b")),
+            (3, dt.datetime(2026, 3, 26), 1, body("b")), (4, dt.datetime(2026, 1, 1), 1, "{}"), (5, dt.datetime(2026, 3, 1), 1, body(None))]
+    folder, out = tempfile.mkdtemp(prefix="stream-src-"), _out()
+    for k, row in enumerate(rows):
+        spark.createDataFrame([row], ENVELOPE_SCHEMA).coalesce(1).write.parquet(f"{folder}/part-{k}")
+    run_stages(jobs.push_stages(envelope_source(spark, f"{folder}/*", 1), out))
+    assert spark.read.parquet(f"{out}/events").count() == 3
+    assert [(r.seq, r.body, r.reject_reason) for r in spark.read.parquet(f"{out}/rejects").collect()] == [(4, "{}", "bad_envelope")]
+
+
+def test_live_scoring_takes_what_arrives_later(spark, sf001):
+    """Messages that arrive while the job runs, and after a restart, are stored and scored once."""
+    from clickweave.operators import conform, messages
+    from clickweave.plans import anomaly
+    topic, history, out = read_table(spark, sf001, "event_messages"), read_table(spark, sf001, "stored_events"), _out()
+    source = lambda: stream_source(spark, f"{out}/topic")
+    parts = [topic.where(f"seq % 3 = {k}") for k in range(3)]
+    parts[0].write.parquet(f"{out}/topic")
+    queries = anomaly.start_live_scoring(source(), history, f"{out}/tables")
+    for k in range(3):
+        if k:
+            parts[k].write.mode("append").parquet(f"{out}/topic")
+        if k == 2:
+            for q in queries:
+                q.stop()
+            queries = anomaly.start_live_scoring(source(), history, f"{out}/tables")
+        for q in queries:
+            q.processAllAvailable()
+    for q in queries:
+        q.stop()
+    checked = conform.with_conformed(messages.first_deliveries(topic), "data")
+    scored = spark.read.parquet(f"{out}/tables/scored")
+    bought = checked.where("event = 'purchase'")
+    assert {r.message_id for r in scored.collect()} == {r.message_id for r in bought.collect()}
+    assert scored.count() == bought.count() and scored.where("anomaly").count() > 0
+    assert spark.read.parquet(f"{out}/tables/events").count() == checked.where("reject_reason is null").count()
+    assert spark.read.parquet(f"{out}/tables/rejects").count() == checked.where("reject_reason is not null").count()
+
+
+def test_broker_records_become_messages(spark):
+    import datetime as dt
+    from clickweave.schemas import BROKER_SCHEMA
+    from clickweave.sources.stream import broker_messages
+    at = dt.datetime(2026, 3, 2, 1, 2, 3, 456000)
+    rows = [(0, 0, at, "a", " {é} ".encode()), (1023, 0, at, "a", b""), (0, 1, at, None, None)]
+    got = broker_messages(spark.createDataFrame(rows, BROKER_SCHEMA)).collect()
+    assert [tuple(r) for r in got] == [(0, "a", at, " {é} "), (1023, "a", at, ""), (1024, None, at, None)]
+    with pytest.raises(Exception, match="partition 1024 is not below 1024"):
+        broker_messages(spark.createDataFrame([(1024, 0, at, "a", b"")], BROKER_SCHEMA)).collect()
