@@ -1,8 +1,8 @@
 """Two-cluster purchase clustering on tax, shipping and value.
 
 Features are standardised (minus mean, divided by standard deviation; a
-constant feature becomes 0) and split into two clusters with MLlib's k-means,
-keeping the lowest-cost of several seeded runs. Clusters are numbered from
+constant feature becomes 0) and split into two clusters from many starts, each
+followed until its cost no longer falls. Clusters are numbered from
 1: cluster 1 has fewer rows (on a tie, the larger value centre) and is the
 anomaly cluster. Scoring is a plain column expression (squared distance to
 each centre, ties to the smaller id), so it runs inside generated code on
@@ -13,12 +13,14 @@ from __future__ import annotations
 
 import json
 from dataclasses import dataclass, field
+from itertools import product
 
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
 FEATURES = ("tax", "shipping", "value")
+START_QUANTILES = (0.02, 0.1, 0.25, 0.5, 0.75, 0.9, 0.95, 0.98, 0.99, 0.995, 0.999)
 
 
 @dataclass
@@ -104,32 +106,79 @@ def _standardisation(rows: DataFrame, features: tuple[str, ...]):
     return mean, std, bool(varied)
 
 
-def fit_clusters(features_df: DataFrame, k: int = 2, seeds: tuple[int, ...] = (42, 7, 1234),
-                 features: tuple[str, ...] = FEATURES, max_iter: int = 50) -> ClusterModel | None:
-    """Fits k clusters on the rows whose features are all non-NULL.
+Plane = tuple[list[float], float]
 
-    Returns None when there are fewer than two distinct feature rows.
+
+def _split_means(rows: DataFrame, planes: list[Plane]) -> list[tuple[float, list[list[float]]] | None]:
+    """For each plane the cost and the two centres of the weighted rows on its sides, None where one side is empty.
+
+    A plane is a direction and how far along it the rows are cut.
+    """
+    z = [c for c in rows.columns if c != "weight"]
+    all_planes = F.array(*(F.struct(*map(F.lit, direction), F.lit(cut).alias("cut")) for direction, cut in planes))
+    along = sum((F.col(f"plane.col{i + 1}") * F.col(c) for i, c in enumerate(z)), F.lit(0.0))
+    squares = sum((F.col(c) * F.col(c) for c in z), F.lit(0.0))
+    sums = rows.select(*rows.columns, F.posexplode(all_planes).alias("split", "plane")).groupBy(
+        "split", (along > F.col("plane.cut")).alias("second")).agg(
+        F.sum("weight").alias("n"), F.sum(F.col("weight") * squares).alias("square"),
+        *(F.sum(F.col("weight") * F.col(c)).alias(c) for c in z)).collect()
+    found = {(r["split"], r["second"]): r for r in sums}
+    out = []
+    for i in range(len(planes)):
+        two = [found.get((i, side)) for side in (False, True)]
+        if None in two:
+            out.append(None)
+            continue
+        centres = [[r[c] / r["n"] for c in z] for r in two]
+        out.append((sum(r["square"] - r["n"] * sum(x * x for x in c) for r, c in zip(two, centres)), centres))
+    return out
+
+
+def _best_split(rows: DataFrame) -> list[list[float]]:
+    """The two centres of the cheapest split found from many starts.
+
+    Each start cuts the rows along one feature, or along all of them taken with either sign, in the
+    middle or at a quantile from the lowest to the highest. All starts are moved on together, one pass over the rows a round, each until its cost
+    no longer falls; starts that have come together go on as one.
+    """
+    z = [c for c in rows.columns if c != "weight"]
+    directions = [[float(i == k) for i in range(len(z))] for k in range(len(z))]
+    directions += [[1.0, *signs] for signs in product((1.0, -1.0), repeat=len(z) - 1)] * (len(z) > 1)
+    along = [sum((F.col(c) * w for c, w in zip(z, direction)), F.lit(0.0)) for direction in directions]
+    cuts = rows.agg(*(F.percentile_approx(x, list(START_QUANTILES), 10_000) for x in along),
+                    *(F.min(x) / 2 + F.max(x) / 2 for x in along)).first()
+    planes = [(w, cut) for i, w in enumerate(directions) for cut in sorted({*cuts[i], cuts[i + len(along)]})]
+    costs, best = [float("inf")] * len(planes), None
+    while planes:
+        moved = {}
+        for before, found in zip(costs, _split_means(rows, planes)):
+            if found is not None:
+                best = min(best or found, found)
+                if found[0] < before * (1 - 1e-12):
+                    moved[str([[round(x, 9) for x in centre] for centre in found[1]])] = found
+        costs = [cost for cost, _ in moved.values()]
+        # The rows nearer to the second centre lie beyond the plane halfway between both.
+        planes = [([y - x for x, y in zip(a, b)], sum(y * y - x * x for x, y in zip(a, b)) / 2) for _, (a, b) in moved.values()]
+    return best[1]
+
+
+def fit_clusters(features_df: DataFrame, features: tuple[str, ...] = FEATURES) -> ClusterModel | None:
+    """Splits the rows whose features are all non-NULL into the two clusters of the least total squared distance.
+
+    Equal rows are counted and then treated as one. Returns None when there are fewer than two distinct feature rows.
     """
     rows = complete_rows(features_df.select(*features), features)
     mean, std, varied = _standardisation(rows, features)
     if not varied:
         return None
     proto = ClusterModel(features, mean, std, [])
-    z = rows.select(*[c.alias(f"z_{n}") for c, n in zip(proto.standardised(), features)])
-    vec = VectorAssembler(inputCols=[f"z_{n}" for n in features], outputCol="features").transform(z)
-    vec = vec.select("features").persist()
+    distinct = rows.groupBy(*features).agg(F.count(F.lit(1)).alias("weight"))
+    z = distinct.select(*[c.alias(f"z_{n}") for c, n in zip(proto.standardised(), features)], "weight").persist()
     try:
-        best = None
-        for seed in seeds:
-            m = KMeans(k=k, seed=seed, maxIter=max_iter, tol=1e-9, featuresCol="features").fit(vec)
-            cost = m.summary.trainingCost
-            if best is None or cost < best[0] - 1e-9:
-                best = (cost, m)
-        centres = [list(map(float, c)) for c in best[1].clusterCenters()]
+        centres = _best_split(z)
     finally:
-        vec.unpersist()
-    model = ClusterModel(features, mean, std, centres)
-    return _renumber(model, rows)
+        z.unpersist()
+    return _renumber(ClusterModel(features, mean, std, centres), rows)
 
 
 def _renumber(model: ClusterModel, rows: DataFrame) -> ClusterModel:

@@ -6,7 +6,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, functions as F
 
 from clickweave.functions import (
-    json_object_sql, number_value, parse_event_time_ntz,
+    json_object_sql, number_value, parse_event_time_ntz, plain_number,
+    plain_numbers,
 )
 from clickweave.functions.plan import select_once
 from clickweave.schemas import ITEM_VIEW_ITEM_FIELDS, WIRE_ECOMMERCE
@@ -15,11 +16,11 @@ WIRE_COLUMNS = ["event_datetime", "event", "user_id", "client_id", "page", "page
                 "weekday"]
 
 
-
 def wire_from_top(top: Column) -> Column:
     """The wire struct (every leaf text) built from the top-level map."""
-    fields = [top[c].alias(c) for c in WIRE_COLUMNS]
-    fields.append(F.from_json(top["ecommerce"], WIRE_ECOMMERCE).alias("ecommerce"))
+    fields = [plain_number(top[c]).alias(c) for c in WIRE_COLUMNS]
+    shop = plain_numbers(F.from_json(top["ecommerce"], WIRE_ECOMMERCE), WIRE_ECOMMERCE, top["ecommerce"])
+    fields.append(shop.alias("ecommerce"))
     return F.when(top.isNotNull(), F.struct(*fields))
 
 

@@ -14,7 +14,7 @@ from clickweave.operators.kmeans import FEATURES, ClusterModel, clustering_cost,
 from clickweave.operators.spend import purchase_features as stored_purchase_features
 from clickweave.plans import common as c
 from clickweave.session import fresh_dir
-from clickweave.sources.sinks import read_current, write_new_version
+from clickweave.sources.sinks import name_current, read_current, write_new_version
 from clickweave.sources.tables import scan_days
 from clickweave.streaming import jobs
 from clickweave.streaming.common import run_stages, start_stages
@@ -68,11 +68,13 @@ def labelled_purchases(spark: SparkSession, root: str) -> DataFrame:
                     "tax", "shipping", "value"))
 
 
-def label_anomalies(spark: SparkSession, root: str, table_dir: str | None = None) -> DataFrame:
-    """Stores the labelled training table as a new version that replaces the
-    older one for readers, and returns the stored rows."""
-    table_dir = table_dir or fresh_dir(spark, "labelled_purchases")
+def label_anomalies(spark: SparkSession, root: str, table_dir: str | None = None,
+                    name: str = "labelled_purchases") -> DataFrame:
+    """Stores the labelled training table as a new version, lets ``name`` mean it
+    instead of an older one, and returns the stored rows."""
+    table_dir = table_dir or fresh_dir(spark, name)
     write_new_version(labelled_purchases(spark, root), table_dir)
+    name_current(spark, table_dir, name)
     return read_current(spark, table_dir)
 
 

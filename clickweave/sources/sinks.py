@@ -32,9 +32,14 @@ def _fs(spark: SparkSession, path: str):
     return hpath, hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
 
 
+def _version_path(table_dir: str, version: int) -> str:
+    """Where a version lies: in a folder that readers of ``table_dir`` itself pass over, so versions never mix."""
+    return f"{table_dir}/_versions/version={version}"
+
+
 def table_versions(spark: SparkSession, table_dir: str) -> list[int]:
-    """Version numbers written under ``table_dir`` (``version=<n>`` folders)."""
-    hpath, fs = _fs(spark, table_dir)
+    """Version numbers written under ``table_dir`` (``_versions/version=<n>`` folders)."""
+    hpath, fs = _fs(spark, f"{table_dir}/_versions")
     if not fs.exists(hpath):
         return []
     out = []
@@ -47,7 +52,7 @@ def table_versions(spark: SparkSession, table_dir: str) -> list[int]:
 
 def finished_versions(spark: SparkSession, table_dir: str) -> list[int]:
     """The versions whose write ended well."""
-    marker = lambda n: _fs(spark, f"{table_dir}/version={n}/_SUCCESS")
+    marker = lambda n: _fs(spark, f"{_version_path(table_dir, n)}/_SUCCESS")
     return [n for n in table_versions(spark, table_dir) if (lambda path, fs: fs.exists(path))(*marker(n))]
 
 
@@ -56,7 +61,7 @@ def write_new_version(df: DataFrame, table_dir: str, by_day: bool = False) -> st
     readers, without deleting anything; returns the version's path. Events may be partitioned ``by_day``."""
     spark = df.sparkSession
     versions = table_versions(spark, table_dir)
-    path = f"{table_dir}/version={(versions[-1] + 1) if versions else 1}"
+    path = _version_path(table_dir, versions[-1] + 1 if versions else 1)
     if by_day:
         write_events_by_day(df, path, mode="errorifexists")
     else:
@@ -69,4 +74,9 @@ def read_current(spark: SparkSession, table_dir: str) -> DataFrame:
     versions = finished_versions(spark, table_dir)
     if not versions:
         raise FileNotFoundError(f"no version of {table_dir}")
-    return spark.read.parquet(f"{table_dir}/version={versions[-1]}")
+    return spark.read.parquet(_version_path(table_dir, versions[-1]))
+
+
+def name_current(spark: SparkSession, table_dir: str, name: str) -> None:
+    """Lets the session read the newest finished version as ``name``, which until then may have meant an older one."""
+    read_current(spark, table_dir).createOrReplaceTempView(name)

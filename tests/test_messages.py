@@ -183,3 +183,15 @@ def test_only_whole_json_objects_and_real_numbers_pass(spark):
     assert [got[i].reject_reason for i in range(8)] == [None, None, *["bad_json"] * 5, "bad_datetime"]
     assert '"item_id":9007199254740993123' in got[0].ecommerce_json and '"quantity":10000000' in got[0].ecommerce_json
     assert [r.seq for r in msg.parse_events(df).where("event is not null").collect()] == [0, 1, 7]
+
+
+def test_numbers_are_written_out(spark):
+    """Numbers of a made-up body come out as they were sent; text that looks like one stays."""
+    sent = {"page": "/1.5E7", "user_id": 12345678.5, "ecommerce": {
+        "items": [{"price": 12345678.5, "item_id": 0.0001, "quantity": 4.9, "item_name": "2E5"}, None],
+        "purchase": {"value": 1e17, "tax": 12.0, "items": [{"item_price": -0.00025}]}}}
+    (got,) = msg.parse_events(spark.createDataFrame([(1, json.dumps(sent))], "seq long, data string")).collect()
+    assert (got.user_id, got.page) == ("12345678.5", "/1.5E7")
+    assert json.loads(got.ecommerce_json) == {
+        "items": [{"price": "12345678.5", "item_id": "0.0001", "quantity": "4.9", "item_name": "2E5"}, None],
+        "purchase": {"value": "100000000000000000.0", "tax": "12.0", "items": [{"item_price": "-0.00025"}]}}

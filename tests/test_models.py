@@ -57,6 +57,19 @@ def test_kmeans_split_is_best(spark, data_root, folder):
     assert fit[1].value == pytest.approx(x[labels == 0][:, 2].mean())
 
 
+def test_small_splits_match_all_splits(spark):
+    """Of all ways to split eleven random rows, some of them repeated, the cheapest is found."""
+    rng = np.random.default_rng(4)
+    for _ in range(3):
+        x = rng.normal(size=(11, 3)) * rng.choice([1, 3], size=(11, 1))
+        x = x[[*range(11), 3, 3, 5]]
+        model = fit_clusters(spark.createDataFrame(x.tolist(), "tax double, shipping double, value double"))
+        z = (x - x.mean(axis=0)) / x.std(axis=0)
+        nearest = np.argmin(((z[:, None, :] - np.array(model.centres)[None, :, :]) ** 2).sum(axis=2), axis=1)
+        splits = ((m >> np.array([*range(11), 3, 3, 5])) & 1 for m in range(1, 1024))
+        assert _sse(z, nearest) == pytest.approx(min(_sse(z, s) for s in splits))
+
+
 def test_assign_label_and_rate_laws(spark, sf001):
     fit = {r.centroid_id: r.n_rows for r in anomaly.kmeans_fit(spark, sf001).collect()}
     assign = anomaly.kmeans_assign(spark, sf001)
@@ -122,4 +135,4 @@ def test_labelled_table_is_replaced(spark, sf001):
     table = tempfile.mkdtemp(prefix="labelled-") + "/t"
     first = anomaly.label_anomalies(spark, sf001, table).count()
     second = anomaly.label_anomalies(spark, sf001, table)
-    assert second.count() == first
+    assert second.count() == first == spark.table("labelled_purchases").count()
