@@ -10,6 +10,7 @@ from clickweave.functions import cents, cents_to_double, utc_date
 from clickweave.operators import conform as cf
 from clickweave.operators import messages as msg
 from clickweave.operators import tree as tr
+from clickweave.operators.drift import daily_drift
 from clickweave.operators.kmeans import FEATURES, ClusterModel, clustering_cost, complete_rows, fit_clusters
 from clickweave.operators.spend import purchase_features as stored_purchase_features
 from clickweave.plans import common as c
@@ -174,6 +175,13 @@ def kmeans_retrain_recent_days(spark: SparkSession, root: str, days: int = 7) ->
     return _fit_rows(spark, fit_clusters(stored_purchase_features(recent)))
 
 
+def feature_drift_daily(spark: SparkSession, root: str) -> DataFrame:
+    """How far each day's incoming purchases lie from the stored history, to tell when the models need retraining."""
+    accepted = cf.accepted_events(c.messages(spark, root), keep=["seq", "message_id", "publish_time"])
+    incoming = msg.first_by_message(_features_with(accepted, "seq", "message_id", utc_date(F.col("publish_time")).alias("day")))
+    return daily_drift(incoming, stored_purchase_features(c.stored(spark, root)), FEATURES)
+
+
 # --------------------------------------------------------------------- tree
 
 def train_test_split(spark: SparkSession, root: str) -> DataFrame:

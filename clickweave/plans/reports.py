@@ -8,6 +8,7 @@ from clickweave.operators import conform as cf
 from clickweave.operators import messages as msg
 from clickweave.operators import reports as rp
 from clickweave.operators import spend as sp
+from clickweave.operators.profile import field_profile
 from clickweave.plans import common as c
 from clickweave.session import fresh_dir
 from clickweave.streaming import jobs
@@ -84,6 +85,11 @@ def rejects_by_reason(spark: SparkSession, root: str) -> DataFrame:
     return rp.rejects_by_reason(cf.conform_events(c.messages(spark, root)))
 
 
+def raw_field_profile(spark: SparkSession, root: str) -> DataFrame:
+    """Every field that the raw messages hold, with its types and how often it occurs."""
+    return field_profile(c.messages(spark, root))
+
+
 def user_daily_activity(spark: SparkSession, root: str) -> DataFrame:
     """Per user and UTC day: events, purchases and spend."""
     return rp.user_daily_activity(c.stored(spark, root))

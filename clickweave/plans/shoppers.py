@@ -1,11 +1,15 @@
-"""What shoppers buy together, what led them to it, and which accounts are one shopper."""
+"""What shoppers buy together, what led them to it, who buys next, and which accounts are one shopper."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from datetime import date
 
-from clickweave.operators import accounts, attribution, baskets
+from pyspark.ml import PipelineModel
+from pyspark.sql import DataFrame, SparkSession, functions as F
+
+from clickweave.operators import accounts, attribution, baskets, buyers
 from clickweave.plans import common as c
+from clickweave.session import fresh_dir
 
 
 def related_items(spark: SparkSession, root: str) -> DataFrame:
@@ -23,6 +27,21 @@ def linked_accounts(spark: SparkSession, root: str) -> DataFrame:
     return accounts.linked_accounts(c.stored(spark, root))
 
 
+def next_week_buyers(spark: SparkSession, root: str, cutoff: date = date(2026, 2, 23), model_path: str | None = None) -> DataFrame:
+    """For every shopper seen before the cutoff the chance to buy in the week from then on, and whether they did.
+
+    The model is saved, and can be loaded again to score later weeks.
+    """
+    events = c.stored(spark, root)
+    model = buyers.fit_buyers(events, cutoff)
+    if model is not None:
+        path = model_path or f"{fresh_dir(spark, 'models')}/next_week_buyers"
+        model.write().save(path)
+        model = PipelineModel.load(path)
+    bought = buyers.buyers(events, cutoff).withColumn("bought", F.lit(True))
+    return buyers.score_buyers(events, cutoff, model).join(bought, "user_id", "left").fillna(False, ["bought"])
+
+
 # Expected-result SQL (DuckDB dialect, tables as views under their names).
 RELATED_ITEMS_SQL = """
 WITH basket AS (
