@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+from array import array
 from collections.abc import Iterator
 from dataclasses import dataclass
 from heapq import heappop, heappush, nsmallest
@@ -14,10 +15,14 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame, functions as F
 
+from clickweave.llm.byte_pairs import joined_bytes
 from clickweave.llm.texthash import small_batches
 
 SCALE = 10**6
 _KEPT = 300_000  # segments whose result a worker remembers
+_CELLS = 1 << 17  # characters of segments that are solved together
+_LONG = 1000  # characters of a segment that is solved on its own
+_BATCH = 1 << 20  # bytes of text that are worked on at a time
 _NBEST = "array<struct<score double, changes array<struct<at int, drop int, ids array<int>>>>>"
 
 
@@ -192,6 +197,26 @@ def best_segmentations(texts: list[str], table: _Table) -> tuple[np.ndarray, np.
     return ids.astype(np.int32), counts, cost[size, rows], gap
 
 
+def long_segmentation(text: str, model: PieceModel) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """The same for one long text: a few numbers for each of its characters are held, not one for each piece that might fit."""
+    cost, second = (array("d", [float("inf")]) * (len(text) + 1) for _ in range(2))
+    step, cost[0] = array("i", [0]) * (len(text) + 1), 0
+    for i, j, own, _ in _edges(text, model):
+        total = cost[i] + own
+        if total <= cost[j]:
+            cost[j], second[j], step[j] = total, cost[j], j - i
+        else:
+            second[j] = min(second[j], total)
+    ids, at, gap = array("i"), len(text), float("inf")
+    while at:
+        gap = min(gap, second[at] - cost[at])
+        part = text[at - step[at]: at]
+        ids.extend(reversed(model.pieces[part][:1] if part in model.pieces else model.fallback(part)))
+        at -= step[at]
+    ids.reverse()
+    return np.array(ids, np.int32), np.array([len(ids)]), np.array([cost[-1]]), np.array([gap])
+
+
 def nbest_segmentations(text: str, model: PieceModel, n: int) -> list[tuple[int, tuple[int, ...]]]:
     """The ``n`` cheapest paths through the lattice as (cost, ids), fewer if there are no more.
 
@@ -245,9 +270,10 @@ class _Encoder:
         self.place.update(zip(new, range(len(self.place), len(self.place) + len(new))))
         while at < len(new):
             to, most = at + 1, max(8, len(new[at]) * 5 // 4)
-            while to < len(new) and to - at < 20000 and len(new[to]) <= most:
+            while to < len(new) and (to - at) * most < _CELLS and len(new[to]) <= most:
                 to += 1
-            parts.append(best_segmentations(new[at:to], self.table))
+            parts.append(best_segmentations(new[at:to], self.table) if most < _LONG else long_segmentation(new[at], self.model))
+            to = to if most < _LONG else at + 1
             at = to
         self.ids, self.counts, self.costs, self.gaps = map(np.concatenate, zip(*parts))
 
@@ -310,7 +336,7 @@ def encode(docs: DataFrame, model: PieceModel, nbest: int = 4, id_col: str = "do
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = _Encoder(model, nbest)
-        for batch in small_batches(batches):
+        for batch in small_batches(batches, limit=_BATCH):
             ids, bounds, paths = encoder(batch["text"].to_pylist())
             own = pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), ids, mask=batch["text"].is_null())
             yield pa.record_batch([batch["doc_id"], own, pa.array(paths, best), *(batch[c] for c in carry)],
@@ -327,7 +353,7 @@ def decoded_texts(ids: pa.Array, content: list[bytes]) -> pa.Array:
     flat = ids.flatten().to_numpy(zero_copy_only=False)
     counts = np.diff(ids.offsets.to_numpy())
     after = np.concatenate(([0], np.cumsum(sizes[flat])))
-    data = pool[np.arange(after[-1]) + np.repeat(starts[flat] - after[:-1], sizes[flat])]
+    data = np.frombuffer(b"".join(joined_bytes(flat, pool, starts, sizes)), np.uint8)
     bounds = after[np.concatenate(([0], np.cumsum(counts)))]
     full = np.diff(bounds) > 0
     data = np.delete(data, bounds[:-1][full])
