@@ -162,3 +162,26 @@ def test_retrain_recent_days(spark, sf001):
         "AND ecommerce.purchase.shipping IS NOT NULL AND ecommerce.purchase.value IS NOT NULL "
         f"AND CAST(timezone('UTC', event_datetime) AS DATE) > DATE '{last}' - INTERVAL 7 DAY").fetchall()[0][0]
     assert sum(r.n_rows for r in fit) == n
+
+
+def test_stream_source_archives_every_delivery(spark, odd):
+    got, want = ingest.stream_source(spark, odd), read_table(spark, odd, "event_messages")
+    assert got.columns == ["seq", "message_id", "publish_time", "data"]
+    assert got.exceptAll(want.select(*got.columns)).count() == 0 and got.count() == want.count()
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_rejects_by_reason_rules(spark, data_root, folder):
+    from collections import Counter
+    root = f"{data_root}/{folder}"
+    want = Counter(brute.reject_reason(r.data) for r in read_table(spark, root, "event_messages").collect())
+    assert {tuple(r) for r in reports.rejects_by_reason(spark, root).collect()} == set(want.items())
+
+
+def test_score_batch_tree_flags_every_purchase(spark, sf001):
+    got = anomaly.score_batch_tree(spark, sf001)
+    stored = reports.purchase_features(spark, sf001)
+    features = got.select("tax", "shipping", "value")
+    assert features.exceptAll(stored).count() == 0 and stored.count() == got.count()
+    assert got.where("(anomaly is null) <> (tax is null or shipping is null or value is null)").count() == 0
+    assert got.where("anomaly and value < 100000").count() == 0 and got.where("value > 800000 and not anomaly").count() == 0
