@@ -10,14 +10,15 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, functions as F
 
-from clickweave.llm.texthash import mix, shingle_sets
+from clickweave.llm.texthash import mix, shingle_sets, small_batches
 from clickweave.operators.graph import connected_components
 from clickweave.session import discard, stored
 
 COUNT_CUTS = (1, 4, 7, 10, 13)  # sixteenths of the global order; the first part is small, as most pairs end there
 KEY_PARTS = 4
 SIZE_STEP = 1.5
-PARITY_WORDS = 8
+PARITY_WORDS = 4
+BATCH_BYTES = 1 << 20  # of text, cut into n-grams at a time
 _SETS = "doc_id long, n long, set_hash binary, keys array<long>, parity array<long>"
 
 
@@ -62,41 +63,37 @@ def _segment_keys(grams: np.ndarray, percent: int) -> np.ndarray:
 
 
 def _parity(grams: np.ndarray) -> np.ndarray:
-    """512 bits: whether the number of members in each of 512 hash ranges is odd.
+    """256 bits: whether the number of members in each of 256 hash ranges is odd.
 
     Each member that only one of two sets has flips one bit, so the sets differ
     in at least as many members as their parities differ in bits.
     """
-    odd = np.bincount((grams >> np.uint64(55)).astype(np.int64), minlength=64 * PARITY_WORDS) & 1
+    odd = np.bincount((grams >> np.uint64(56)).astype(np.int64), minlength=64 * PARITY_WORDS) & 1
     return np.packbits(odd.astype(bool)).view(np.int64)
 
 
 def _set_rows(batches: Iterator[pa.RecordBatch], width: int, percent: int) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        for at in range(0, batch.num_rows, 1000):
-            part = batch.slice(at, 1000)
-            sets = shingle_sets(part["text"], width)
-            hashes = [np.array([mix(s).sum(), mix(s ^ np.uint64(len(s) + 1)).sum()], dtype=np.uint64).tobytes()
-                      if len(s) else None for s in sets]
-            yield pa.record_batch([
-                part["doc_id"], pa.array([len(s) for s in sets], pa.int64()), pa.array(hashes, pa.binary()),
-                pa.array([_segment_keys(s, percent) for s in sets], pa.list_(pa.int64())),
-                pa.array([_parity(s) for s in sets], pa.list_(pa.int64()))],
-                names=["doc_id", "n", "set_hash", "keys", "parity"])
+    for part in small_batches(batches, limit=BATCH_BYTES):
+        sets = shingle_sets(part["text"], width)
+        hashes = [np.array([mix(s).sum(), mix(s ^ np.uint64(len(s) + 1)).sum()], dtype=np.uint64).tobytes()
+                  if len(s) else None for s in sets]
+        yield pa.record_batch([
+            part["doc_id"], pa.array([len(s) for s in sets], pa.int64()), pa.array(hashes, pa.binary()),
+            pa.array([_segment_keys(s, percent) for s in sets], pa.list_(pa.int64())),
+            pa.array([_parity(s) for s in sets], pa.list_(pa.int64()))],
+            names=["doc_id", "n", "set_hash", "keys", "parity"])
 
 
 def _gram_parts(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[pa.RecordBatch]:
     """The sets themselves, cut into a few vertical parts."""
-    for batch in batches:
-        for at in range(0, batch.num_rows, 500):
-            part = batch.slice(at, 500)
-            ids, parts, grams = [], [], []
-            for doc_id, found in zip(part["doc_id"].to_pylist(), shingle_sets(part["text"], width)):
-                where = (found >> np.uint64(60)).astype(np.int64)
-                for k, own in enumerate(np.split(found.view(np.int64), np.searchsorted(where, COUNT_CUTS))):
-                    ids.append(doc_id), parts.append(k), grams.append(own)
-            yield pa.record_batch([pa.array(ids, pa.int64()), pa.array(parts, pa.int32()),
-                                   pa.array(grams, pa.list_(pa.int64()))], names=["doc_id", "part", "grams"])
+    for part in small_batches(batches, limit=BATCH_BYTES):
+        ids, parts, grams = [], [], []
+        for doc_id, found in zip(part["doc_id"].to_pylist(), shingle_sets(part["text"], width)):
+            where = (found >> np.uint64(60)).astype(np.int64)
+            for k, own in enumerate(np.split(found.view(np.int64), np.searchsorted(where, COUNT_CUTS))):
+                ids.append(doc_id), parts.append(k), grams.append(own)
+        yield pa.record_batch([pa.array(ids, pa.int64()), pa.array(parts, pa.int32()),
+                               pa.array(grams, pa.list_(pa.int64()))], names=["doc_id", "part", "grams"])
 
 
 def _may_link(a: str, b: str, percent: int) -> str:

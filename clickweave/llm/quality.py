@@ -21,6 +21,8 @@ for _i, _bytes in enumerate(_KINDS):
     _KIND[list(_bytes)] = _i
 N_FEATURES = len(_KINDS) + 7
 
+BATCH_BYTES = 1 << 20  # of text, whose features take about 34 bytes each while they are found
+
 
 @dataclass(frozen=True)
 class QualityModel:
@@ -110,7 +112,7 @@ def fit_quality(sample: DataFrame, steps: int = 400, rate: float = 0.02, decay:
     A sample without rows gives a model that scores every text 0.5.
     """
     def features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in small_batches(batches):
+        for batch in small_batches(batches, limit=BATCH_BYTES):
             found, bounds = passage_features(batch["text"])
             yield pa.record_batch([
                 batch["label"], pa.array([found[a:b].tobytes() for a, b in zip(bounds[:-1], bounds[1:])], pa.binary())],
@@ -153,7 +155,7 @@ def score_quality(docs: DataFrame, model: QualityModel, id_col: str = "doc_id",
     rows = docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).alias("text"))
 
     def scores(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in small_batches(batches):
+        for batch in small_batches(batches, limit=BATCH_BYTES):
             x, bounds = passage_features(batch["text"])
             f = _forward(np.clip((x - model.mean) / model.scale, -8, 8), bounds, model.weights)
             parts = [f["a"][a:b] for a, b in zip(bounds[:-1], bounds[1:])]
@@ -174,7 +176,7 @@ def keep_good(docs: DataFrame, model: QualityModel, least: float = 0.5, text_col
     Null and empty texts are judged by the score of an empty representation.
     """
     def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in small_batches(batches, text_col):
+        for batch in small_batches(batches, text_col, BATCH_BYTES):
             x, bounds = passage_features(batch[text_col])
             logit = _forward(np.clip((x - model.mean) / model.scale, -8, 8), bounds, model.weights)["logit"]
             yield batch.filter(pa.array(logit >= np.log(least / (1 - least))))
