@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from clickweave.operators import conform, history, messages
 from clickweave.plans import common as c
-from clickweave.session import fresh_dir
+from clickweave.session import fresh_dir, stored
 from clickweave.sources.sinks import read_current, write_new_version
 from clickweave.sources.tables import write_events_by_day
 
@@ -21,8 +21,9 @@ def history_catch_up(spark: SparkSession, root: str) -> DataFrame:
     """After an outage: the stored history by day, with the topic's events that it lacked. The second run adds nothing."""
     table = fresh_dir(spark, "events_by_day")
     write_events_by_day(c.stored(spark, root), table)
+    wanted = stored(topic_events(spark, root), "topic_events")  # checking the bodies is most of the work
     for _ in range(2):
-        history.catch_up(topic_events(spark, root), table)
+        history.catch_up(wanted, table)
     return c.events_with_json(spark.read.parquet(table), extra=["event_date"])
 
 

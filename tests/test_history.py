@@ -41,6 +41,20 @@ def _events(spark, *rows):
     return spark.createDataFrame(made, EVENT_SCHEMA)
 
 
+def test_catch_up_job_checks_each_message_once(spark, monkeypatch):
+    seen, topic = spark.sparkContext.accumulator(0), _events(spark, ("a", 5, None, 2), ("b", 6, "/x", 3))
+
+    def counted(batches):
+        for batch in batches:
+            seen.add(batch.num_rows)
+            yield batch
+
+    monkeypatch.setattr(history, "topic_events", lambda *_: topic.mapInArrow(counted, topic.schema))
+    monkeypatch.setattr(history.c, "stored", lambda *_: _events(spark, ("a", 5, None, 1)))
+    assert history.history_catch_up(spark, "unused").count() == 5
+    assert seen.value == 5
+
+
 def test_catch_up_counts_repeats_and_nulls(spark):
     table = fresh_dir(spark, "history")
     write_events_by_day(_events(spark, ("a", 5, None, 2), ("b", 6, "/x", 1), ("c", 9, "/x", 1)), table)
