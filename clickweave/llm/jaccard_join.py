@@ -19,6 +19,7 @@ KEY_PARTS = 4
 SIZE_STEP = 1.5
 PARITY_WORDS = 4
 BATCH_BYTES = 1 << 20  # of text, cut into n-grams at a time
+MARKS = 1 << 25  # bits that tell which texts to move
 _SETS = "doc_id long, n long, set_hash binary, keys array<long>, parity array<long>"
 
 
@@ -128,6 +129,17 @@ def _shared_keys(sets: DataFrame, heads: DataFrame) -> list[DataFrame]:
     return found
 
 
+def _marked(docs: DataFrame, ids: DataFrame) -> DataFrame:
+    """The rows of ``docs`` with one of ``ids``, and few others, found without a shuffle of the texts.
+
+    The ids are marked by their hashes in a bitmap of MARKS bits, which every task gets.
+    """
+    place = F.pmod(F.xxhash64("doc_id"), F.lit(MARKS))
+    word, bit = F.shiftright(place, 6), F.expr(f"shiftleft(1L, cast(pmod(xxhash64(doc_id), {MARKS}) & 63 as int))")
+    marks = ids.groupBy(word.alias("word")).agg(F.bit_or(bit).alias("bits"))
+    return docs.join(F.broadcast(marks), (word == F.col("word")) & (F.col("bits").bitwiseAND(bit) != 0), "left_semi")
+
+
 def _linked(pairs: DataFrame, grams: DataFrame, percent: int) -> DataFrame:
     """The pairs that reach the threshold.
 
@@ -210,9 +222,10 @@ def similar_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
         read = [open_keys, pivots]
         open_keys = open_keys.join(pivots.select("key", "doc_id"), ["key", "doc_id"], "left_anti")
         if not pairs.isEmpty():
-            compared = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
-            grams = _stored(docs.join(compared, "doc_id", "left_semi").dropDuplicates(["doc_id"]).mapInArrow(
+            compared = stored(pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct(), "compared")
+            grams = _stored(_marked(docs, compared).join(compared, "doc_id", "left_semi").dropDuplicates(["doc_id"]).mapInArrow(
                 partial(_gram_parts, width=width), "doc_id long, part int, grams array<long>"), "grams")
+            discard(compared)
             found = _linked(pairs, grams, percent)
             discard(grams)
             links = found if links is None else links.union(found)

@@ -69,6 +69,14 @@ def test_similar_documents_match_all_pairs(docs, width, percent):
     assert {r.doc_id: (r.n_shingles, r.component_id) for r in found} == {i: (len(sets[i]), group[i]) for i in sets}
 
 
+def test_only_compared_texts_are_moved(spark):
+    docs = spark.range(3000).selectExpr("if(id = 0, null, id) as doc_id", "'text' as text")
+    ids = spark.range(7, 5000, 100).selectExpr("id as doc_id")
+    marked = jaccard_join._marked(docs.union(docs.where("doc_id = 7")), ids)
+    assert "hashpartitioning(doc_id" not in marked._jdf.queryExecution().executedPlan().toString()
+    assert sorted(r.doc_id for r in marked.collect()) == [7, *range(7, 3000, 100)]
+
+
 @pytest.mark.parametrize("percent", [30, 50, 66, 80, 90])
 def test_linked_sets_share_a_fragment(percent):
     rng = np.random.default_rng(percent)
