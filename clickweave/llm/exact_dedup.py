@@ -10,6 +10,7 @@ import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, Window, functions as F
 
+from clickweave.llm.memory import tidy
 from clickweave.session import stored
 
 WHITE_SPACE = r"[\x20\x09-\x0D]+"
@@ -18,6 +19,7 @@ _RUNS = ("doc_id long, text_sha256 string, head boolean, keep_id long, keep_char
          "group_size long, edge long, edge_text string")
 
 
+@tidy
 def _neighbour_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Groups a sorted partition into runs of equal text by comparing neighbours.
 

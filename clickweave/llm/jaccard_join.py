@@ -10,6 +10,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, functions as F
 
+from clickweave.llm.memory import tidy
 from clickweave.llm.texthash import mix, shingle_sets, small_batches
 from clickweave.operators.graph import connected_components
 from clickweave.session import discard, stored
@@ -73,6 +74,7 @@ def _parity(grams: np.ndarray) -> np.ndarray:
     return np.packbits(odd.astype(bool)).view(np.int64)
 
 
+@tidy
 def _set_rows(batches: Iterator[pa.RecordBatch], width: int, percent: int) -> Iterator[pa.RecordBatch]:
     for part in small_batches(batches, limit=BATCH_BYTES):
         sets = shingle_sets(part["text"], width)
@@ -85,6 +87,7 @@ def _set_rows(batches: Iterator[pa.RecordBatch], width: int, percent: int) -> It
             names=["doc_id", "n", "set_hash", "keys", "parity"])
 
 
+@tidy
 def _gram_parts(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[pa.RecordBatch]:
     """The sets themselves, cut into a few vertical parts."""
     for part in small_batches(batches, limit=BATCH_BYTES):

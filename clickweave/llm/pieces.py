@@ -16,6 +16,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, functions as F
 
 from clickweave.llm.byte_pairs import joined_bytes
+from clickweave.llm.memory import tidy
 from clickweave.llm.texthash import small_batches
 
 SCALE = 10**6
@@ -334,6 +335,7 @@ def encode(docs: DataFrame, model: PieceModel, nbest: int = 4, id_col: str = "do
     best = pa.list_(pa.struct([("score", pa.float64()), ("changes", pa.list_(pa.struct(
         [("at", pa.int32()), ("drop", pa.int32()), ("ids", pa.list_(pa.int32()))])))]))
 
+    @tidy
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = _Encoder(model, nbest)
         for batch in small_batches(batches, limit=_BATCH):
@@ -372,8 +374,10 @@ def decode(encoded: DataFrame, model: PieceModel, ids_col: str = "ids") -> DataF
     content = model.content
 
     @F.arrow_udf("string")
-    def text_of(ids: pa.Array) -> pa.Array:
-        return decoded_texts(ids, content)
+    @tidy
+    def text_of(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for ids in batches:
+            yield decoded_texts(ids, content)
 
     return encoded.withColumn("text", text_of(F.col(ids_col)))
 

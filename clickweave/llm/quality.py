@@ -9,6 +9,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, functions as F
 
+from clickweave.llm.memory import tidy
 from clickweave.llm.texthash import lower_ascii, mix, small_batches, span_hashes, text_buffer, word_bounds
 
 PASSAGE_WORDS = 64
@@ -111,6 +112,7 @@ def fit_quality(sample: DataFrame, steps: int = 400, rate: float = 0.02, decay:
     The tasks turn the texts into passage features; only those are gathered.
     A sample without rows gives a model that scores every text 0.5.
     """
+    @tidy
     def features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in small_batches(batches, limit=BATCH_BYTES):
             found, bounds = passage_features(batch["text"])
@@ -154,6 +156,7 @@ def score_quality(docs: DataFrame, model: QualityModel, id_col: str = "doc_id",
     """
     rows = docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).alias("text"))
 
+    @tidy
     def scores(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in small_batches(batches, limit=BATCH_BYTES):
             x, bounds = passage_features(batch["text"])
@@ -175,6 +178,7 @@ def keep_good(docs: DataFrame, model: QualityModel, least: float = 0.5, text_col
 
     Null and empty texts are judged by the score of an empty representation.
     """
+    @tidy
     def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in small_batches(batches, text_col, BATCH_BYTES):
             x, bounds = passage_features(batch[text_col])
