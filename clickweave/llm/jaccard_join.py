@@ -19,6 +19,7 @@ COUNT_CUTS = (1, 4, 7, 10, 13)  # sixteenths of the global order; the first part
 KEY_PARTS = 4
 SIZE_STEP = 1.5
 PARITY_WORDS = 4
+FINE_WORDS = 16  # parity of the few documents that are left after the first comparison
 BATCH_BYTES = 1 << 20  # of text, cut into n-grams at a time
 MARKS = 1 << 25  # bits that tell which texts to move
 _SETS = "doc_id long, n long, set_hash binary, keys array<long>, parity array<long>"
@@ -100,10 +101,10 @@ def _gram_parts(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[pa.Re
                                pa.array(grams, pa.list_(pa.int64()))], names=["doc_id", "part", "grams"])
 
 
-def _may_link(a: str, b: str, percent: int) -> str:
-    """Whether two sets can reach the threshold: by their sizes, and because at
-    least as many members differ as their parities do."""
-    apart = " + ".join(f"bit_count({a}.parity[{i}] ^ {b}.parity[{i}])" for i in range(PARITY_WORDS))
+def _may_link(a: str, b: str, percent: int, words: int) -> str:
+    """Whether two sets can reach the threshold: by their sizes, and because they
+    differ in all members that either has to itself and in at least as many others as their parities do."""
+    apart = " + ".join([f"{a}.own + {b}.own", *(f"bit_count({a}.parity[{i}] ^ {b}.parity[{i}])" for i in range(words))])
     return (f"100 * least({a}.n, {b}.n) >= {percent} * greatest({a}.n, {b}.n) "
             f"and {100 + percent} * ({apart}) <= {100 - percent} * ({a}.n + {b}.n)")
 
@@ -143,6 +144,59 @@ def _marked(docs: DataFrame, ids: DataFrame) -> DataFrame:
     return docs.join(F.broadcast(marks), (word == F.col("word")) & (F.col("bits").bitwiseAND(bit) != 0), "left_semi")
 
 
+def _grams_of(docs: DataFrame, ids: DataFrame, width: int) -> DataFrame:
+    """The sets of the documents with one of ``ids``, in vertical parts, as a stored table."""
+    return _stored(_marked(docs, ids).join(ids, "doc_id", "left_semi").dropDuplicates(["doc_id"]).mapInArrow(
+        partial(_gram_parts, width=width), "doc_id long, part int, grams array<long>"), "grams")
+
+
+def _own_members(grams: DataFrame, components: DataFrame) -> DataFrame:
+    """How many members of each document's set occur in no other component, and the parity of the rest, as a stored table.
+
+    ``components`` has one row per document (``doc_id``, ``component``). Sets of different components differ in all
+    of the former. Only one vertical part of the sets is on the move at a time.
+    """
+    words = [f"w{i}" for i in range(FINE_WORDS)]
+    place = F.shiftrightunsigned("gram", 20)  # bits that do not tell the vertical part
+    bit = F.expr("shiftleft(1L, cast(shiftrightunsigned(gram, 20) & 63 as int))")
+    word = F.pmod(F.shiftright(place, 6), F.lit(FINE_WORDS))
+    found = []
+    for part in range(len(COUNT_CUTS) + 1):
+        rows = (grams.where(F.col("part") == part).join(components, "doc_id")
+                .select("doc_id", "component", F.explode("grams").alias("gram")).repartition("gram"))
+        alone = rows.groupBy("gram").agg((F.min("component") == F.max("component")).alias("alone"))
+        odd = [F.bit_xor(F.when(~F.col("alone") & (word == i), bit).otherwise(F.lit(0).cast("long"))).alias(w)
+               for i, w in enumerate(words)]
+        found.append(_stored(rows.join(alone, "gram").groupBy("doc_id").agg(F.count_if("alone").alias("own"), *odd),
+                             "own_members"))
+    total = _stored(reduce(DataFrame.union, found).groupBy("doc_id").agg(
+        F.sum("own").alias("own"), F.array(*map(F.bit_xor, words)).alias("parity")), "own_members")
+    discard(*found)
+    return total
+
+
+def _still_open(keys: DataFrame) -> DataFrame:
+    """The rows whose key occurs in more than one component, as a stored table."""
+    useful = keys.groupBy("key").agg(F.min("component").alias("one"), F.max("component").alias("other"))
+    return _stored(keys.join(useful.where("one < other"), "key").select(
+        "key", "doc_id", "n", "shared", "parity", "own", "component"), "open_keys")
+
+
+def _linkable(docs: DataFrame, open_keys: DataFrame, width: int, percent: int) -> DataFrame:
+    """The open keys of documents that have enough in common with other components to link to one.
+
+    Documents around one passage or template share keys, however many there are, but
+    what each adds of its own rules most of them out without a comparison.
+    """
+    components = _stored(open_keys.select("doc_id", "component").distinct(), "components")
+    grams = _grams_of(docs, components.select("doc_id"), width)
+    own = _own_members(grams, components)
+    left = _still_open(open_keys.drop("own", "parity").join(own, "doc_id")
+                       .where(f"100 * (n - own) >= {percent} * n"))
+    discard(open_keys, components, grams, own)
+    return left
+
+
 def _linked(pairs: DataFrame, grams: DataFrame, percent: int) -> DataFrame:
     """The pairs that reach the threshold.
 
@@ -185,7 +239,8 @@ def similar_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
     documents of one fragment key, which may be very many near copies, not all
     pairs are made: the document with the most shared fragments is compared with
     each of them, documents found linked need no comparison among themselves, and what
-    remains goes on with eight times as many pivots, until nothing can link.
+    remains goes on with eight times as many pivots, until nothing can link. Before each such
+    step, documents leave that have too many n-grams which no other group has.
     """
     docs = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).alias("text"))
     sets = _stored(docs.mapInArrow(partial(_set_rows, width=width, percent=percent), _SETS), "gram_sets")
@@ -200,24 +255,23 @@ def similar_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
     known = (sets.join(ids, "doc_id", "left_semi").groupBy("doc_id").agg(F.min("parity").alias("parity"))
              .join(members.groupBy("doc_id").agg(F.count("*").alias("shared")), "doc_id"))
     open_keys = members.join(known, "doc_id").select(
-        "key", "doc_id", "n", "shared", "parity", F.col("doc_id").alias("component"))
+        "key", "doc_id", "n", "shared", "parity", F.lit(0).cast("long").alias("own"), F.col("doc_id").alias("component"))
     links = None
     read = shared
     pivots_per_key = 1
     while True:
-        useful = open_keys.groupBy("key").agg(
-            F.min("component").alias("one"), F.max("component").alias("other"))
-        open_keys = _stored(
-            open_keys.join(useful.where("one < other"), "key")
-            .select("key", "doc_id", "n", "shared", "parity", "component"), "open_keys")
+        open_keys = _still_open(open_keys)
         discard(*read)
+        if pivots_per_key > 1 and not open_keys.isEmpty():
+            open_keys = _linkable(docs, open_keys, width, percent)
         if open_keys.isEmpty():
             break
-        nearest = F.min(F.struct((-F.col("shared")).alias("alone"), "doc_id", "n", "parity", "component"))
+        words = PARITY_WORDS if pivots_per_key == 1 else FINE_WORDS
+        nearest = F.min(F.struct((-F.col("shared")).alias("alone"), "doc_id", "n", "parity", "own", "component"))
         pivots = _stored(open_keys.groupBy("key", F.pmod(F.xxhash64("doc_id"), F.lit(pivots_per_key)).alias("share"))
                         .agg(nearest.alias("p")).select("key", "p.*"), "pivots")
         pairs = _stored(open_keys.alias("m").join(pivots.alias("p"), F.expr(
-            f"m.key = p.key and m.component <> p.component and {_may_link('m', 'p', percent)}"))
+            f"m.key = p.key and m.component <> p.component and {_may_link('m', 'p', percent, words)}"))
             .select(F.least("m.doc_id", "p.doc_id").alias("a"), F.greatest("m.doc_id", "p.doc_id").alias("b"),
                     F.when(F.col("m.doc_id") < F.col("p.doc_id"), F.col("m.n")).otherwise(F.col("p.n")).alias("na"),
                     F.when(F.col("m.doc_id") < F.col("p.doc_id"), F.col("p.n")).otherwise(F.col("m.n")).alias("nb"))
@@ -226,8 +280,7 @@ def similar_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
         open_keys = open_keys.join(pivots.select("key", "doc_id"), ["key", "doc_id"], "left_anti")
         if not pairs.isEmpty():
             compared = stored(pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct(), "compared")
-            grams = _stored(_marked(docs, compared).join(compared, "doc_id", "left_semi").dropDuplicates(["doc_id"]).mapInArrow(
-                partial(_gram_parts, width=width), "doc_id long, part int, grams array<long>"), "grams")
+            grams = _grams_of(docs, compared, width)
             discard(compared)
             found = _linked(pairs, grams, percent)
             discard(grams)

@@ -69,6 +69,30 @@ def test_similar_documents_match_all_pairs(docs, width, percent):
     assert {r.doc_id: (r.n_shingles, r.component_id) for r in found} == {i: (len(sets[i]), group[i]) for i in sets}
 
 
+def test_large_groups_need_few_comparisons(spark, monkeypatch):
+    rng = random.Random(11)
+    base = [f"w{i}" for i in range(1000)]
+    texts = [base]
+    for edits in [6] * 25 + [30] * 25:  # close enough to the base to link, and too far
+        texts.append(list(base))
+        for _ in range(edits):
+            texts[-1][rng.randrange(1000)] = f"x{rng.random()}"
+    texts += [base[:600] + [f"y{i}x{k}" for k in range(400)] for i in range(25)]  # one passage, else different
+    docs = spark.createDataFrame([(i, " ".join(t)) for i, t in enumerate(texts)], "doc_id long, text string")
+    compared, stored = [], jaccard_join.stored
+
+    def counted(df, name):
+        table = stored(df, name)
+        if name == "pairs":
+            compared.append(table.count())
+        return table
+
+    monkeypatch.setattr(jaccard_join, "stored", counted)
+    found = {r.doc_id: r.component_id for r in jaccard_join.similar_documents(docs, width=5, percent=80).collect()}
+    assert found == {i: 0 if i <= 25 else i for i in range(len(texts))}
+    assert sum(compared[1:]) < len(texts), compared  # the first step takes one pivot for each key
+
+
 def test_only_compared_texts_are_moved(spark):
     docs = spark.range(3000).selectExpr("if(id = 0, null, id) as doc_id", "'text' as text")
     ids = spark.range(7, 5000, 100).selectExpr("id as doc_id")
